@@ -144,3 +144,11 @@ def regular_season(games: DataFrame) -> DataFrame:
 def team_averages_table(spark: SparkSession, root: str) -> DataFrame:
     """Each team's games played and means over all its regular-season games."""
     return team_averages(regular_season(load_games(spark, root)))
+
+
+# The ingested current team-game table.
+INGEST_TEAM_GAME_LOG_SQL = CURRENT_ROWS_SQL.replace(
+    "SELECT * EXCLUDE (rn, SEASON_ID) FROM (",
+    "SELECT GAME_ID, TEAM_ID, TEAM_ABBREVIATION, TEAM_NAME, GAME_DATE, MATCHUP, WL, SEASON,"
+    " SEASON_TYPE, LEAGUE_ID, MIN, FGM, FGA, FG_PCT, FG3M, FG3A, FG3_PCT, FTM, FTA, FT_PCT,"
+    " OREB, DREB, REB, AST, STL, BLK, TOV, PF, PTS, PLUS_MINUS, ingested_at FROM (")
