@@ -60,57 +60,105 @@ def zscore(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return apply_zscore(df, moments_of(df, cols))
 
 
+def _pair_names(cols: Sequence[str]) -> tuple[list[str], list[str]]:
+    a = [c for c in cols for _ in cols]
+    b = [c for _ in cols for c in cols]
+    return a, b
+
+
 def feature_gram(df: DataFrame, cols: Sequence[str], divisor: float | None = None,
                  fill_null: float = 0.0) -> DataFrame:
     """Long table of sum(x_a * x_b) / divisor over all rows, for every ordered pair.
 
-    The divisor defaults to the number of columns. Only the upper triangle is
-    aggregated (one pass); the mirror pairs are emitted from it.
+    Each task multiplies its own rows (XᵀX of one partition, in NumPy) and
+    emits one small partial matrix; a grouped sum over the pairs combines the
+    partials, so only (columns²) values per task cross the shuffle. The
+    divisor defaults to the number of columns.
     """
+    import numpy as np
+    import pandas as pd
+
+    cols = list(cols)
     divisor = float(len(cols) if divisor is None else divisor)
-    x = [F.coalesce(F.col(c).cast("double"), F.lit(fill_null)) for c in cols]
-    aggs, pairs = [], []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            k = len(pairs)
-            pairs.append((i, j))
-            aggs.append((F.sum(x[i] * x[j]) / F.lit(divisor)).alias(f"g{k}"))
-    row = df.agg(*aggs)
-    structs = []
-    for k, (i, j) in enumerate(pairs):
-        structs.append(F.struct(F.lit(cols[i]).alias("COL_A"), F.lit(cols[j]).alias("COL_B"),
-                                F.col(f"g{k}").alias("VALUE")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("COL_A"), F.lit(cols[i]).alias("COL_B"),
-                                    F.col(f"g{k}").alias("VALUE")))
-    return row.select(F.inline(F.array(*structs)))
+    names_a, names_b = _pair_names(cols)
+    k = len(cols)
+
+    def partial(batches):
+        acc = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            x = np.where(np.isnan(x), fill_null, x)
+            acc += x.T @ x
+        yield pd.DataFrame({"COL_A": names_a, "COL_B": names_b, "S": acc.reshape(-1)})
+
+    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
+        partial, "COL_A string, COL_B string, S double")
+    return parts.groupBy("COL_A", "COL_B").agg((F.sum("S") / F.lit(divisor)).alias("VALUE"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, with pairwise deletion.
 
-    For each unordered pair the rows where both values are present give N and
-    the centred sums (``regr_sxx``, ``regr_syy``, ``regr_sxy``); R is null when
-    N < 2 or either variable is constant over those rows.
+    For a pair, only rows where both values are present count: N is their
+    number and R their Pearson correlation, null when N < 2 or either value
+    is constant over those rows. A first aggregation finds each column's
+    mean, used as a shift so the partial sums stay well conditioned. Each
+    task then reduces its rows to per-pair sums, minima and maxima in NumPy,
+    and a grouped aggregation over the pairs combines the tasks.
     """
-    aggs, pairs = [], []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            k = len(pairs)
-            pairs.append((i, j))
-            a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-            aggs += [F.regr_count(b, a).alias(f"n{k}"), F.regr_sxx(b, a).alias(f"xx{k}"),
-                     F.regr_syy(b, a).alias(f"yy{k}"), F.regr_sxy(b, a).alias(f"xy{k}")]
-    row = df.agg(*aggs)
-    structs = []
-    for k, (i, j) in enumerate(pairs):
-        n = F.col(f"n{k}")
-        r = F.when((n >= 2) & (F.col(f"xx{k}") > 0) & (F.col(f"yy{k}") > 0),
-                   F.col(f"xy{k}") / F.sqrt(F.col(f"xx{k}") * F.col(f"yy{k}")))
-        for a, b in ({(cols[i], cols[j]), (cols[j], cols[i])}):
-            structs.append(F.struct(F.lit(a).alias("COL_A"), F.lit(b).alias("COL_B"),
-                                    n.alias("N"), r.alias("R"), F.abs(r).alias("ABS_R")))
-    return row.select(F.inline(F.array(*structs)))
+    import numpy as np
+    import pandas as pd
+
+    cols = list(cols)
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([0.0 if means[f"m{i}"] is None else float(means[f"m{i}"]) for i in range(k)])
+    names_a, names_b = _pair_names(cols)
+
+    def partial(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        lo = np.full((k, k), np.inf)
+        hi = np.full((k, k), -np.inf)
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sa += x0.T @ m          # sum of a over rows where b is present
+            saa += (x0 * x0).T @ m
+            sab += x0.T @ x0
+            for i in range(k):
+                both = (m[:, i:i + 1] > 0) & (m > 0)
+                xi = x0[:, i:i + 1]
+                lo[i] = np.minimum(lo[i], np.where(both, xi, np.inf).min(axis=0, initial=np.inf))
+                hi[i] = np.maximum(hi[i], np.where(both, xi, -np.inf).max(axis=0, initial=-np.inf))
+        yield pd.DataFrame({
+            "COL_A": names_a, "COL_B": names_b, "n": n.reshape(-1),
+            "sa": sa.reshape(-1), "sb": sa.T.reshape(-1), "saa": saa.reshape(-1),
+            "sbb": saa.T.reshape(-1), "sab": sab.reshape(-1),
+            "loa": lo.reshape(-1), "hia": hi.reshape(-1), "lob": lo.T.reshape(-1),
+            "hib": hi.T.reshape(-1)})
+
+    schema = ("COL_A string, COL_B string, n double, sa double, sb double, saa double, "
+              "sbb double, sab double, loa double, hia double, lob double, hib double")
+    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partial, schema)
+    g = parts.groupBy("COL_A", "COL_B").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
+        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+        F.min("loa").alias("loa"), F.max("hia").alias("hia"),
+        F.min("lob").alias("lob"), F.max("hib").alias("hib"))
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    varies = (F.col("hia") > F.col("loa")) & (F.col("hib") > F.col("lob"))
+    r = F.when((n >= 2) & varies, sxy / F.sqrt(sxx * syy))
+    r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
+    return g.select("COL_A", "COL_B", n.cast("long").alias("N"), r.alias("R"),
+                    F.abs(r).alias("ABS_R"))
 
 
 def null_audit(df: DataFrame, table_name: str) -> DataFrame:

@@ -105,3 +105,14 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 def feature_gram_job(spark: SparkSession, root: str) -> DataFrame:
     """Feature-by-feature products of the form table divided by the column count."""
     return feature_gram(form_features(spark, root), FORM_FEATURES)
+
+
+def _gram_sql() -> str:
+    parts = [f"SELECT '{a}' AS COL_A, '{b}' AS COL_B, "
+             f"sum(coalesce({a}, 0) * coalesce({b}, 0)) / 38.0 AS VALUE FROM f"
+             for a in FORM_FEATURES for b in FORM_FEATURES]
+    return "WITH f AS MATERIALIZED (" + PREGAME_FORM_SQL + ")\n" + "\nUNION ALL\n".join(parts)
+
+
+# Feature-by-feature products of the form table over the column count.
+FEATURE_GRAM_SQL = _gram_sql()

@@ -257,3 +257,22 @@ SELECT g.GAME_ID, vh.pos AS HOME_INDEX, va.pos AS AWAY_INDEX, coalesce(l.idx, []
        CAST((SELECT count(*) FROM vh) AS INTEGER) AS N_HOME, CAST((SELECT count(*) FROM va) AS INTEGER) AS N_AWAY,
        CAST((SELECT count(*) FROM vp) AS INTEGER) AS N_PLAYERS, g.HOME_TEAM_WIN AS OUTCOME
 FROM g JOIN vh ON vh.k = g.HOME_TEAM_ID JOIN va ON va.k = g.AWAY_TEAM_ID LEFT JOIN l ON l.GAME_ID = g.GAME_ID"""
+
+
+def _correlation_sql() -> str:
+    cols = P.CAREER_STATS + ["HEIGHT_CM", "WEIGHT", "SEASON_EXP", "LABEL"]
+    parts = []
+    for a in cols:
+        for b in cols:
+            r = (f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+                 f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END")
+            parts.append(f"SELECT '{a}' AS COL_A, '{b}' AS COL_B, regr_count({b}, {a}) AS N, "
+                         f"{r} AS R, abs({r}) AS ABS_R FROM t")
+    inner = _top_stats_sql(2021, 5).replace("WITH ", "", 1)
+    return ("WITH " + inner.split("\nSELECT top.GAME_ID", 1)[0] + ",\nts AS (SELECT top.GAME_ID"
+            + inner.split("\nSELECT top.GAME_ID", 1)[1] + "),\nt AS MATERIALIZED (SELECT ts.*, g.HOME_TEAM_WIN AS LABEL "
+            "FROM ts JOIN games g ON ts.GAME_ID = g.GAME_ID)\n" + "\nUNION ALL\n".join(parts))
+
+
+# Pairwise correlations of top-5 player attributes of season 2021 and the label.
+FEATURE_CORRELATIONS_SQL = _correlation_sql()
