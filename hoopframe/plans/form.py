@@ -116,3 +116,40 @@ def _gram_sql() -> str:
 
 # Feature-by-feature products of the form table over the column count.
 FEATURE_GRAM_SQL = _gram_sql()
+
+
+def _zscore_sql(train_filter: str | None) -> str:
+    src = "f" if train_filter is None else f"(SELECT * FROM f WHERE {train_filter}) t"
+    moms = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FORM_FEATURES)
+    zs = ", ".join(f"({c} - m_{c}) / NULLIF(s_{c}, 0) AS {c}" for c in FORM_FEATURES)
+    return moms, zs, src
+
+
+def _zscore_features_sql() -> str:
+    moms, zs, src = _zscore_sql(None)
+    return ("WITH f AS (" + PREGAME_FORM_SQL + f"),\nm AS (SELECT {moms} FROM {src})\n"
+            f"SELECT GAME_ID, HOME_TEAM_WIN, {zs} FROM f, m")
+
+
+# Form features standardized by the table's own moments.
+ZSCORE_FEATURES_SQL = _zscore_features_sql()
+
+
+def _fit_apply_scaler_sql(first_test_season: int = 2021) -> str:
+    moms, zs, src = _zscore_sql(f"SEASON < {first_test_season}")
+    form = PREGAME_FORM_SQL.replace("SELECT h.GAME_ID, h.GAME_DATE, h.TEAM_ID AS HOME_TEAM_ID",
+                                    "SELECT h.GAME_ID, h.GAME_DATE, g.SEASON, h.TEAM_ID AS HOME_TEAM_ID", 1)
+    form = form.replace("FROM form h JOIN form a ON h.GAME_ID = a.GAME_ID AND h.IS_HOME AND NOT a.IS_HOME",
+                        "FROM form h JOIN form a ON h.GAME_ID = a.GAME_ID AND h.IS_HOME AND NOT a.IS_HOME"
+                        " JOIN games g ON g.GAME_ID = h.GAME_ID", 1)
+    return ("WITH f AS (" + form + f"),\nm AS (SELECT {moms} FROM {src})\n"
+            f"SELECT GAME_ID, SEASON, SEASON < {first_test_season} AS IS_TRAIN, HOME_TEAM_WIN, {zs} FROM f, m")
+
+
+# Form features standardized by moments of seasons before 2021.
+FIT_APPLY_SCALER_SQL = _fit_apply_scaler_sql()
+
+# Form features packed as one array per game.
+ASSEMBLE_FEATURES_SQL = ("WITH f AS (" + PREGAME_FORM_SQL + ")\nSELECT GAME_ID, list_value("
+                         + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0)" for c in FORM_FEATURES)
+                         + ") AS FEATURES, CAST(HOME_TEAM_WIN AS DOUBLE) AS LABEL FROM f")

@@ -363,3 +363,27 @@ WITH r AS (SELECT GAME_ID AS RAW_ID, true AS L, false AS B FROM team_game_log
 SELECT RAW_ID, CASE WHEN length(RAW_ID) >= 10 THEN RAW_ID ELSE lpad(RAW_ID, 10, '0') END AS CANONICAL,
        bool_or(L) AS IN_TEAM_LOG, bool_or(B) AS IN_PLAYER_BOX
 FROM r GROUP BY RAW_ID"""
+
+
+# --- approximate monitoring counts ----------------------------------------------
+
+def approx_count_keys(box: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per season of the player box feed: exact rows and sketch-based distinct
+    games, teams and players (HyperLogLog++, relative error about ``rsd``).
+
+    The season is read from the canonical id (characters 4-5 are the year).
+    Sketches merge map-side, so the aggregation never moves raw keys.
+    """
+    gid = canonical_game_id("GAME_ID")
+    season = (F.lit(2000) + F.substring(gid, 4, 2).try_cast("int")).cast("int")
+    return (box.select(season.alias("SEASON"), gid.alias("GAME_ID"), "TEAM_ID", "PLAYER_ID")
+            .groupBy("SEASON").agg(
+                F.count(F.lit(1)).alias("ROWS"),
+                F.approx_count_distinct("GAME_ID", rsd).alias("GAMES"),
+                F.approx_count_distinct("TEAM_ID", rsd).alias("TEAMS"),
+                F.approx_count_distinct("PLAYER_ID", rsd).alias("PLAYERS")))
+
+
+def approx_count_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct games, teams and players per season of the box feed."""
+    return approx_count_keys(feed(spark, root, "player_box"))

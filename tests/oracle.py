@@ -66,9 +66,14 @@ def assert_same(spark_df, sql: str, root: str, rel_tol: float = 1e-6):
     g, e = sorted(rows_of(got), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
-        assert len(a) == len(b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, (float, int)):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (a, b)
-            else:
-                assert x == y or (x is None and y is None), (a, b)
+        assert _close(a, b, rel_tol), (a, b)
+
+
+def _close(x, y, rel_tol) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel_tol) for p, q in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6)
+    return x == y
