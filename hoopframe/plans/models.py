@@ -247,3 +247,34 @@ def linear_svm_grid(spark: SparkSession, root: str,
             for i, c in enumerate(cs)]
     return spark.createDataFrame(rows, "C double, CV_BALANCED_ACCURACY double, BEST boolean, "
                                        "TEST_BALANCED_ACCURACY double")
+
+
+def refresh_predictions(spark: SparkSession, root: str,
+                        since: datetime.date = datetime.date(2022, 10, 1)) -> DataFrame:
+    """Scheduled end-to-end run over the whole team log.
+
+    Validates the raw log and writes flagged rows to a quarantine table,
+    writes the current team-game table, the games table and the pre-game
+    feature table, scores games from ``since`` on with the forest saved by
+    the form workflow, and writes the predictions. Every table is written
+    whole, so a rerun on the same input writes the same tables.
+    """
+    from hoopframe.operators.form import pregame_form
+    from hoopframe.operators.cleaning import current_team_rows
+    from hoopframe.operators.games import GAME_COLUMNS, pair_sides
+    from hoopframe.plans.games import regular_season
+    from hoopframe.plans.quality import flag_team_game_log
+
+    folder = run_folder(spark, "refresh")
+    log = feed(spark, root, "team_game_log")
+    save_table(spark, flag_team_game_log(log), "quarantine", ["rule"], f"{folder}/quarantine")
+    current = save_table(spark, current_team_rows(log), "current", ["SEASON"], f"{folder}/current")
+    games = save_table(spark, pair_sides(current).select(*GAME_COLUMNS), "games", ["SEASON"],
+                       f"{folder}/games")
+    features = save_table(spark, pregame_form(regular_season(games)), "features", (),
+                          f"{folder}/features")
+    model_folder, _ = train_forest_pregame(spark, root)
+    model = PipelineModel.load(f"{model_folder}/model")
+    recent = features.where(F.col("GAME_DATE") >= F.lit(since)).withColumn("LABEL", F.col("HOME_TEAM_WIN"))
+    scored = M.score(model, recent, keep=("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID"))
+    return save_table(spark, scored, "predictions", (), f"{folder}/predictions")

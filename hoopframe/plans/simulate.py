@@ -138,3 +138,10 @@ def score_matchups(spark: SparkSession, root: str, n: int = 200, seed: int = 42)
     scored = model.transform(rows.withColumn("LABEL", F.lit(0.0)))
     return scored.select("TEAM1", "TEAM2", "DRAW",
                          F.col("prediction").cast("int").alias("TEAM1_WIN"))
+
+
+def best_distribution_fit(spark: SparkSession, root: str, since: datetime.date = FIT_FROM) -> DataFrame:
+    """Per team and feature over recent games: the best of thirteen
+    distribution families by squared error against the density histogram."""
+    from hoopframe.operators.fitting import best_fit
+    return best_fit(recent_values(spark, root, since))
