@@ -119,7 +119,14 @@ WITH s AS (SELECT DISTINCT """ + _CANON + """ AS GAME_ID,
            FROM team_game_log WHERE CAST(right(SEASON_ID, 4) AS INTEGER) BETWEEN 2013 AND 2022),
 b AS (SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY GAME_ID, PLAYER_ID
-                                     ORDER BY ingested_at DESC, MIN DESC NULLS LAST) AS rn
+                                     ORDER BY ingested_at DESC, TEAM_ID DESC NULLS LAST,
+                                              TEAM_ABBREVIATION DESC NULLS LAST,
+                                              PLAYER_NAME DESC NULLS LAST,
+                                              START_POSITION DESC NULLS LAST,
+                                              COMMENT DESC NULLS LAST, MIN DESC NULLS LAST,
+                                              PTS DESC NULLS LAST, FGA DESC NULLS LAST,
+                                              AST DESC NULLS LAST,
+                                              PLUS_MINUS DESC NULLS LAST) AS rn
         FROM (SELECT * REPLACE (""" + _CANON + """ AS GAME_ID) FROM player_box
               WHERE PLAYER_ID IS NOT NULL) x) y WHERE rn = 1)
 SELECT b.GAME_ID, s.SEASON, TEAM_ID, TEAM_ABBREVIATION, PLAYER_ID, PLAYER_NAME, START_POSITION,
