@@ -50,3 +50,32 @@ def distinct_player_rows(box: DataFrame, require_player: bool = True) -> DataFra
     if require_player:
         rows = rows.where(F.col("PLAYER_ID").isNotNull())
     return rows.dropDuplicates()
+
+
+def extra_copies(df: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+    """Rows equal to an earlier row: of ``k`` equal rows, ``k - 1`` are returned.
+
+    Equal rows are counted with a grouped count, which combines map-side, so
+    a row repeated a huge number of times collapses to one count before the
+    shuffle. The ``k - 1`` copies are then regenerated from the count: groups
+    with at most ``chunk_rows`` copies expand in place; larger groups are
+    first cut into chunks of ``chunk_rows`` copies, the chunks are spread over
+    partitions, and only then expanded, so no single task produces a hot
+    group's copies.
+    """
+    cols = df.columns
+    ref = [F.col(f"`{c}`") for c in cols]
+    counted = (df.groupBy(*ref).agg(F.count(F.lit(1)).alias("_k"))
+               .withColumn("_extra", F.col("_k") - 1)
+               .where(F.col("_extra") > 0))
+    small = counted.where(F.col("_extra") <= chunk_rows).withColumn("_n", F.col("_extra"))
+    size = F.lit(chunk_rows).cast("long")
+    big = (counted.where(F.col("_extra") > chunk_rows)
+           .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                  F.floor((F.col("_extra") - 1) / size))))
+           .withColumn("_n", F.least(size, F.col("_extra") - F.col("_c") * size))
+           .repartition(*ref, F.col("_c"))
+           .drop("_c"))
+    pieces = small.unionByName(big)
+    return (pieces.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+            .select(*ref))

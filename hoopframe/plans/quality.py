@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hoopframe.functions import canonical_game_id, clock_minutes
+from hoopframe.operators.cleaning import extra_copies
 from hoopframe.operators.games import is_away, is_home
 from hoopframe.operators.stats import null_audit
 from hoopframe.plans.common import feed, save_table
+from hoopframe.sources.sinks import latest_per_key
 
 TEAM_LOG_RULES = ["repeat", "superseded", "short_id", "missing_result", "unpaired", "bad_counts"]
 PLAYER_BOX_RULES = ["repeat", "no_player", "bad_minutes", "no_minutes", "orphan", "bad_counts"]
@@ -23,13 +25,6 @@ def _bad_counts(tov: str = "TOV"):
             | (c("FG3M") > c("FGM")))
 
 
-def _extra_copies(df: DataFrame) -> DataFrame:
-    """Rows equal to an earlier row: of k equal rows, k - 1 are returned."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    w = Window.partitionBy(*cols).orderBy(F.lit(1))
-    return df.withColumn("_copy", F.row_number().over(w)).where("_copy > 1").drop("_copy")
-
-
 def _rule_counts(flagged: DataFrame, rules: list[str]) -> DataFrame:
     spark = flagged.sparkSession
     names = spark.createDataFrame([(r, i) for i, r in enumerate(rules)], "rule string, _o int")
@@ -43,17 +38,17 @@ def flag_team_game_log(log: DataFrame) -> DataFrame:
     cols = log.columns
     canon = log.withColumn("GAME_ID", canonical_game_id("GAME_ID"))
     versions = canon.dropDuplicates()
-    by_key = Window.partitionBy("GAME_ID", "TEAM_ID").orderBy(
-        F.desc("ingested_at"), *[F.desc(c) for c in cols if c not in ("GAME_ID", "TEAM_ID", "ingested_at")])
-    ranked = versions.withColumn("_rank", F.row_number().over(by_key))
-    superseded = ranked.where("_rank > 1").drop("_rank")
-    current = ranked.where("_rank = 1").drop("_rank")
+    current = latest_per_key(versions, ["GAME_ID", "TEAM_ID"], "ingested_at")
+    # Null-safe set difference on whole rows: hashed on every column, so a
+    # restated key with many versions is not gathered into one task.
+    superseded = versions.subtract(current)
+    # After restatements collapse a game holds at most one row per team.
     by_game = Window.partitionBy("GAME_ID")
     paired = (current.withColumn("_h", F.count_if(is_home()).over(by_game))
               .withColumn("_a", F.count_if(is_away()).over(by_game)))
     unpaired = paired.where((F.col("_h") != 1) | (F.col("_a") != 1)).drop("_h", "_a")
     parts = [
-        ("repeat", _extra_copies(log)),
+        ("repeat", extra_copies(log)),
         ("superseded", superseded),
         ("short_id", log.where(F.length("GAME_ID") < 10)),
         ("missing_result", current.where(F.col("WL").isNull())),
@@ -83,7 +78,7 @@ def flag_player_box(box: DataFrame, log: DataFrame) -> DataFrame:
     orphan = with_id.join(log_ids, "_gid", "left_anti")
     c = F.col
     parts = [
-        ("repeat", _extra_copies(box)),
+        ("repeat", extra_copies(box)),
         ("no_player", box.where(c("PLAYER_ID").isNull())),
         ("bad_minutes", box.where(c("MIN").isNotNull() & clock_minutes("MIN").isNull())),
         ("no_minutes", box.where(c("MIN").isNull() & c("PTS").isNotNull())),
