@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
 
@@ -101,18 +102,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     For a pair, only rows where both values are present count: N is their
     number and R their Pearson correlation, null when N < 2 or either value
-    is constant over those rows. A first aggregation finds each column's
-    mean, used as a shift so the partial sums stay well conditioned. Each
-    task then reduces its rows to per-pair sums, minima and maxima in NumPy,
-    and a grouped aggregation over the pairs combines the tasks.
+    is constant over those rows. The input is read once: each task centres
+    its rows on its own first batch's column means and reduces them in NumPy
+    to per-pair counts, means, centred co-moments, minima and maxima. The
+    task partials (tasks x pairs rows) are merged exactly with the pooled
+    formula for co-moments: a window over each pair gives the pooled means,
+    and a grouped sum on the same keys adds each task's co-moment and its
+    mean-offset term, so the merge needs one small shuffle.
     """
     import numpy as np
     import pandas as pd
 
     cols = list(cols)
     k = len(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    shift = np.array([0.0 if means[f"m{i}"] is None else float(means[f"m{i}"]) for i in range(k)])
     names_a, names_b = _pair_names(cols)
 
     def partial(batches):
@@ -122,8 +124,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         sab = np.zeros((k, k))
         lo = np.full((k, k), np.inf)
         hi = np.full((k, k), -np.inf)
+        shift = None
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan) - shift
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            if shift is None:
+                present = ~np.isnan(x)
+                counts = present.sum(axis=0)
+                sums = np.where(present, x, 0.0).sum(axis=0)
+                shift = np.where(counts > 0, sums / np.maximum(counts, 1), 0.0)
+            x = x - shift
             m = (~np.isnan(x)).astype("float64")
             x0 = np.where(m > 0, x, 0.0)
             n += m.T @ m
@@ -135,27 +144,43 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 xi = x0[:, i:i + 1]
                 lo[i] = np.minimum(lo[i], np.where(both, xi, np.inf).min(axis=0, initial=np.inf))
                 hi[i] = np.maximum(hi[i], np.where(both, xi, -np.inf).max(axis=0, initial=-np.inf))
+        if shift is None:
+            return
+        sb = sa.T
+        safe = np.maximum(n, 1.0)
+        col_shift = np.broadcast_to(shift[:, None], (k, k))
         yield pd.DataFrame({
             "COL_A": names_a, "COL_B": names_b, "n": n.reshape(-1),
-            "sa": sa.reshape(-1), "sb": sa.T.reshape(-1), "saa": saa.reshape(-1),
-            "sbb": saa.T.reshape(-1), "sab": sab.reshape(-1),
-            "loa": lo.reshape(-1), "hia": hi.reshape(-1), "lob": lo.T.reshape(-1),
-            "hib": hi.T.reshape(-1)})
-
-    schema = ("COL_A string, COL_B string, n double, sa double, sb double, saa double, "
-              "sbb double, sab double, loa double, hia double, lob double, hib double")
+            "ma": (col_shift + sa / safe).reshape(-1),
+            "mb": (col_shift.T + sb / safe).reshape(-1),
+            "m2a": (saa - sa * sa / safe).reshape(-1),
+            "m2b": (saa.T - sb * sb / safe).reshape(-1),
+            "cab": (sab - sa * sb / safe).reshape(-1),
+            "loa": (lo + col_shift).reshape(-1), "hia": (hi + col_shift).reshape(-1),
+            "lob": (lo.T + col_shift.T).reshape(-1), "hib": (hi.T + col_shift.T).reshape(-1)})
+
+    schema = ("COL_A string, COL_B string, n double, ma double, mb double, m2a double, "
+              "m2b double, cab double, loa double, hia double, lob double, hib double")
     parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partial, schema)
-    g = parts.groupBy("COL_A", "COL_B").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+    pair = Window.partitionBy("COL_A", "COL_B")
+    n = F.col("n")
+    pooled = (parts
+              .withColumn("_N", F.sum(n).over(pair))
+              .withColumn("_MA", F.try_divide(F.sum(n * F.col("ma")).over(pair), F.col("_N")))
+              .withColumn("_MB", F.try_divide(F.sum(n * F.col("mb")).over(pair), F.col("_N"))))
+    da = F.col("ma") - F.col("_MA")
+    db = F.col("mb") - F.col("_MB")
+    g = pooled.groupBy("COL_A", "COL_B").agg(
+        F.sum(n).alias("n"),
+        F.sum(F.col("m2a") + n * da * da).alias("sxx"),
+        F.sum(F.col("m2b") + n * db * db).alias("syy"),
+        F.sum(F.col("cab") + n * da * db).alias("sxy"),
         F.min("loa").alias("loa"), F.max("hia").alias("hia"),
         F.min("lob").alias("lob"), F.max("hib").alias("hib"))
     n = F.col("n")
-    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
-    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
     varies = (F.col("hia") > F.col("loa")) & (F.col("hib") > F.col("lob"))
-    r = F.when((n >= 2) & varies, sxy / F.sqrt(sxx * syy))
+    r = F.when((n >= 2) & varies,
+               F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
     r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
     return g.select("COL_A", "COL_B", n.cast("long").alias("N"), r.alias("R"),
                     F.abs(r).alias("ABS_R"))
