@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from hoopframe.functions import (
     ast_pct, ast_to, dreb_pct, efg_pct, oreb_pct, ts_pct, win_flag,
@@ -40,23 +39,20 @@ def pair_sides(current: DataFrame) -> DataFrame:
 
     A game is a canonical id with exactly one current home row and exactly
     one current away row; other ids are left out (``unpaired_games`` lists
-    them). The counts are window aggregates over the id, and the home/away
-    join is on the same key, so the rows are shuffled once by game id.
+    them). One grouped aggregation per id counts the home and away rows and
+    takes each side's values from its row, so the rows are shuffled once by
+    game id, with partial aggregation before the shuffle and no self-join.
     """
-    by_game = Window.partitionBy("GAME_ID")
-    flagged = (current.repartition("GAME_ID")
-               .withColumn("_home", is_home())
-               .withColumn("_away", is_away())
-               .withColumn("_n_home", F.count_if(F.col("_home")).over(by_game))
-               .withColumn("_n_away", F.count_if(F.col("_away")).over(by_game))
-               .where((F.col("_n_home") == 1) & (F.col("_n_away") == 1)))
-    home = flagged.where("_home").select(
-        "GAME_ID", "GAME_DATE", "SEASON", "SEASON_TYPE", "LEAGUE_ID",
-        win_flag("WL").alias("HOME_TEAM_WIN"),
-        *[F.col(c).alias(f"HOME_{c}") for c in SIDE_COLUMNS])
-    away = flagged.where("_away").select(
-        "GAME_ID", *[F.col(c).alias(f"AWAY_{c}") for c in SIDE_COLUMNS])
-    return home.join(away, "GAME_ID").select(*GAME_COLUMNS, "HOME_WL", "AWAY_WL")
+    home, away = is_home(), is_away()
+    game_cols = ["GAME_DATE", "SEASON", "SEASON_TYPE", "LEAGUE_ID"]
+    aggs = ([F.count_if(home).alias("_n_home"), F.count_if(away).alias("_n_away")]
+            + [F.max(F.when(home, F.col(c))).alias(c) for c in game_cols]
+            + [F.max(F.when(home, F.col(c))).alias(f"HOME_{c}") for c in SIDE_COLUMNS]
+            + [F.max(F.when(away, F.col(c))).alias(f"AWAY_{c}") for c in SIDE_COLUMNS])
+    paired = (current.groupBy("GAME_ID").agg(*aggs)
+              .where((F.col("_n_home") == 1) & (F.col("_n_away") == 1))
+              .withColumn("HOME_TEAM_WIN", win_flag("HOME_WL")))
+    return paired.select(*GAME_COLUMNS, "HOME_WL", "AWAY_WL")
 
 
 def build_games(log: DataFrame) -> DataFrame:
