@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hoopframe.functions import height_cm, parse_number
 from hoopframe.operators import players as P
 from hoopframe.operators.stats import correlation_matrix
-from hoopframe.plans.common import feed
+from hoopframe.plans.common import feed, save_table
 from hoopframe.plans.games import GAMES_SQL_CTE, load_games
 from hoopframe.sources.sinks import latest_per_key
 
@@ -234,10 +234,15 @@ def one_hot_dataset(spark: SparkSession, root: str,
                     start: datetime.date = datetime.date(2021, 10, 19),
                     end: datetime.date = datetime.date(2022, 4, 10)) -> DataFrame:
     """Per game from 2021-10-19 to 2022-04-10: indicator positions of its home
-    team, away team and listed players, with vocabularies from all games."""
+    team, away team and listed players, with vocabularies from all games.
+
+    The vocabulary is the encoder's fitted state: it is written once as a
+    table, so the size lookup and the encoding join read it instead of
+    rebuilding it from the feeds.
+    """
     games = load_games(spark, root)
     box = feed(spark, root, "player_box")
-    vocab = P.vocabularies(games, box)
+    vocab = save_table(spark, P.vocabularies(games, box), "one_hot_vocabulary")
     return P.one_hot_positions(games, box, vocab, start, end)
 
 
