@@ -114,3 +114,40 @@ def team_game_rows(games: DataFrame) -> DataFrame:
 
 TEAM_ROW_COLUMNS = (["GAME_ID", "TEAM_ID", "OPPONENT_ID", "IS_HOME", "GAME_DATE", "SEASON",
                      "WIN"] + BOX18 + RATIO6)
+
+
+def team_season_records(games: DataFrame) -> DataFrame:
+    """Per season, season type and team: games, wins and losses (overall, at
+    home and away), the win share of decided games and mean points scored,
+    conceded and margin.
+
+    ``games`` must come from ``pair_sides`` so that each side's own result
+    text is present; a game without a result counts as played but neither
+    won nor lost. Each game becomes two side rows in one scan and a grouped
+    aggregation combines them, partially before the shuffle, so a team that
+    plays a large share of all games costs no more than any other key.
+    """
+    def side(team, wl, pts, opp_pts, home):
+        return F.struct(F.col(team).alias("TEAM_ID"), F.lit(home).alias("IS_HOME"),
+                        F.col(wl).alias("WL"), F.col(pts).alias("PTS"),
+                        F.col(opp_pts).alias("OPP_PTS"))
+
+    sides = F.array(side("HOME_TEAM_ID", "HOME_WL", "HOME_PTS", "AWAY_PTS", True),
+                    side("AWAY_TEAM_ID", "AWAY_WL", "AWAY_PTS", "HOME_PTS", False))
+    rows = games.select("SEASON", "SEASON_TYPE", F.inline(sides))
+    win, loss, home = F.col("WL") == "W", F.col("WL") == "L", F.col("IS_HOME")
+    rec = rows.groupBy("SEASON", "SEASON_TYPE", "TEAM_ID").agg(
+        F.count(F.lit(1)).alias("GAMES"),
+        F.count_if(win).alias("WINS"),
+        F.count_if(loss).alias("LOSSES"),
+        F.count_if(home).alias("HOME_GAMES"),
+        F.count_if(home & win).alias("HOME_WINS"),
+        F.count_if(~home).alias("AWAY_GAMES"),
+        F.count_if(~home & win).alias("AWAY_WINS"),
+        F.avg("PTS").alias("PTS_FOR"),
+        F.avg("OPP_PTS").alias("PTS_AGAINST"),
+        F.avg(F.col("PTS") - F.col("OPP_PTS")).alias("AVG_MARGIN"))
+    win_pct = F.try_divide(F.col("WINS").cast("double"), F.col("WINS") + F.col("LOSSES"))
+    return rec.select("SEASON", "SEASON_TYPE", "TEAM_ID", "GAMES", "WINS", "LOSSES",
+                      win_pct.alias("WIN_PCT"), "HOME_GAMES", "HOME_WINS", "AWAY_GAMES",
+                      "AWAY_WINS", "PTS_FOR", "PTS_AGAINST", "AVG_MARGIN")

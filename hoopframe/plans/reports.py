@@ -13,7 +13,7 @@ from hoopframe.functions import (
     canonical_game_id, lookback_bounds, season_label, season_window_year,
 )
 from hoopframe.operators.cleaning import current_team_rows
-from hoopframe.operators.games import is_away, is_home
+from hoopframe.operators.games import is_away, is_home, pair_sides, team_season_records
 from hoopframe.plans.common import feed
 from hoopframe.plans.games import GAMES_SQL_CTE, load_games, regular_season
 
@@ -387,3 +387,31 @@ def approx_count_keys(box: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_count_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct games, teams and players per season of the box feed."""
     return approx_count_keys(feed(spark, root, "player_box"))
+
+
+# --- season records -------------------------------------------------------
+
+def team_season_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Win-loss records, home and away splits and point margins of every team
+    in every season and season type."""
+    games = pair_sides(current_team_rows(feed(spark, root, "team_game_log")))
+    return team_season_records(games)
+
+
+# Records per season, season type and team.
+TEAM_SEASON_RECORDS_SQL = "WITH " + GAMES_SQL_CTE + """,
+s AS (SELECT SEASON, SEASON_TYPE, HOME_TEAM_ID AS TEAM_ID, true AS IS_HOME, HOME_WL AS WL,
+             HOME_PTS AS PTS, AWAY_PTS AS OPP_PTS FROM games
+      UNION ALL
+      SELECT SEASON, SEASON_TYPE, AWAY_TEAM_ID, false, AWAY_WL, AWAY_PTS, HOME_PTS FROM games)
+SELECT SEASON, SEASON_TYPE, TEAM_ID, count(*) AS GAMES,
+       count(*) FILTER (WHERE WL = 'W') AS WINS,
+       count(*) FILTER (WHERE WL = 'L') AS LOSSES,
+       CAST(count(*) FILTER (WHERE WL = 'W') AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE WL IN ('W', 'L')), 0) AS WIN_PCT,
+       count(*) FILTER (WHERE IS_HOME) AS HOME_GAMES,
+       count(*) FILTER (WHERE IS_HOME AND WL = 'W') AS HOME_WINS,
+       count(*) FILTER (WHERE NOT IS_HOME) AS AWAY_GAMES,
+       count(*) FILTER (WHERE NOT IS_HOME AND WL = 'W') AS AWAY_WINS,
+       avg(PTS) AS PTS_FOR, avg(OPP_PTS) AS PTS_AGAINST, avg(PTS - OPP_PTS) AS AVG_MARGIN
+FROM s GROUP BY SEASON, SEASON_TYPE, TEAM_ID"""
