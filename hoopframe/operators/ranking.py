@@ -21,7 +21,8 @@ def positions(df: DataFrame, group_cols: Sequence[str], key: str, out: str = "PO
               buckets: int = 1024) -> DataFrame:
     """Add ``out``: the 0-based rank of numeric ``key`` within its group,
     ordered ascending. Groups should be few (kinds, not entities): their
-    bounds are broadcast."""
+    bounds table has one row per group, and the planner broadcasts it when
+    its measured size is under the broadcast threshold."""
     group_cols = list(group_cols)
     if not group_cols:
         return positions(df.withColumn("_all", F.lit(0)), ["_all"], key, out, buckets).drop("_all")
@@ -30,7 +31,7 @@ def positions(df: DataFrame, group_cols: Sequence[str], key: str, out: str = "PO
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
     slice_of = F.when(width > 0, F.least(F.floor((k - F.col("_lo")) / width),
                                          F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    sliced = df.join(F.broadcast(bounds), group_cols)
+    sliced = df.join(bounds, group_cols)
     sliced = sliced.withColumn("_slice", slice_of).drop("_lo", "_hi")
     counts = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
