@@ -110,3 +110,20 @@ def test_history_baseline_preview_and_team_count(spark):
     chk = check_team_count(games, 3, 2021).first()
     assert chk["TEAMS"] == 3 and chk["GAMES"] == 3 and chk["OK"]
     assert not check_team_count(games, 30, 2021).first()["OK"]
+
+
+def test_pairing_drops_ambiguous_games(spark):
+    rows = game("0022100001", D1, A, B)
+    # Two current home rows (different teams) and one away row: not a game.
+    rows += game("0022100005", D2, A, B) + [team_row("0022100005", 3, "CCC", "BBB", True, D2, "W")]
+    # The away row carries neither marker: no away side, not a game.
+    bad = list(team_row("0022100006", 2, "BBB", "AAA", False, D3, "L"))
+    bad[[f.name for f in log_df(spark, rows).schema.fields].index("MATCHUP")] = "BBB v AAA"
+    rows += [team_row("0022100006", 1, "AAA", "BBB", True, D3, "W"), tuple(bad)]
+    games = build_games(log_df(spark, rows)).collect()
+    assert [g["GAME_ID"] for g in games] == ["0022100001"]
+    box = spark.createDataFrame([], PLAYER_BOX)
+    got = {r["GAME_ID"] for r in unpaired_games(current_team_rows(log_df(spark, rows)), box).collect()}
+    # Only ids missing a side are listed; two home rows still leave both sides present.
+    assert got == {"0022100006"}
+    assert not got & {g["GAME_ID"] for g in games}
