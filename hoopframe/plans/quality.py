@@ -33,8 +33,22 @@ def _rule_counts(flagged: DataFrame, rules: list[str]) -> DataFrame:
             .select("rule", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
+def _tag_rows(df: DataFrame, tagged: list, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` once per rule they fail, as (rule, row columns...).
+
+    All rules are evaluated in one pass: each row gets an array of the names
+    of the rules it fails, and the array is exploded.
+    """
+    names = F.array(*[F.when(cond, F.lit(rule)) for rule, cond in tagged])
+    return df.select(F.explode(F.filter(names, lambda r: r.isNotNull())).alias("rule"), *cols)
+
+
 def flag_team_game_log(log: DataFrame) -> DataFrame:
-    """Raw team-log rows flagged by each rule, as (rule, row columns...)."""
+    """Raw team-log rows flagged by each rule, as (rule, row columns...).
+
+    Raw-row rules are tagged in one scan; exact repeats come from a grouped
+    count; the rules on current rows are tagged in one pass over them.
+    """
     cols = log.columns
     canon = log.withColumn("GAME_ID", canonical_game_id("GAME_ID"))
     versions = canon.dropDuplicates()
@@ -46,19 +60,20 @@ def flag_team_game_log(log: DataFrame) -> DataFrame:
     by_game = Window.partitionBy("GAME_ID")
     paired = (current.withColumn("_h", F.count_if(is_home()).over(by_game))
               .withColumn("_a", F.count_if(is_away()).over(by_game)))
-    unpaired = paired.where((F.col("_h") != 1) | (F.col("_a") != 1)).drop("_h", "_a")
+    on_current = _tag_rows(paired, [
+        ("missing_result", F.col("WL").isNull()),
+        ("unpaired", (F.col("_h") != 1) | (F.col("_a") != 1)),
+        ("bad_counts", _bad_counts()),
+    ], cols)
     parts = [
-        ("repeat", extra_copies(log)),
-        ("superseded", superseded),
-        ("short_id", log.where(F.length("GAME_ID") < 10)),
-        ("missing_result", current.where(F.col("WL").isNull())),
-        ("unpaired", unpaired),
-        ("bad_counts", current.where(_bad_counts())),
+        extra_copies(log).select(F.lit("repeat").alias("rule"), *cols),
+        superseded.select(F.lit("superseded").alias("rule"), *cols),
+        log.where(F.length("GAME_ID") < 10).select(F.lit("short_id").alias("rule"), *cols),
+        on_current,
     ]
-    out = None
-    for rule, df in parts:
-        part = df.select(F.lit(rule).alias("rule"), *cols)
-        out = part if out is None else out.unionByName(part)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -71,25 +86,25 @@ def validate_team_game_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_player_box(box: DataFrame, log: DataFrame) -> DataFrame:
-    """Raw player box rows flagged by each rule, as (rule, row columns...)."""
+    """Raw player box rows flagged by each rule, as (rule, row columns...).
+
+    The feed is read twice: once for the grouped count behind exact repeats,
+    and once for every other rule, with the orphan test a left join to the
+    log's distinct ids in the same pass.
+    """
     cols = box.columns
-    log_ids = log.select(canonical_game_id("GAME_ID").alias("_gid")).distinct()
-    with_id = box.withColumn("_gid", canonical_game_id("GAME_ID"))
-    orphan = with_id.join(log_ids, "_gid", "left_anti")
     c = F.col
-    parts = [
-        ("repeat", extra_copies(box)),
-        ("no_player", box.where(c("PLAYER_ID").isNull())),
-        ("bad_minutes", box.where(c("MIN").isNotNull() & clock_minutes("MIN").isNull())),
-        ("no_minutes", box.where(c("MIN").isNull() & c("PTS").isNotNull())),
-        ("orphan", orphan),
-        ("bad_counts", box.where(_bad_counts())),
-    ]
-    out = None
-    for rule, df in parts:
-        part = df.select(F.lit(rule).alias("rule"), *cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+    log_ids = (log.select(canonical_game_id("GAME_ID").alias("_gid")).distinct()
+               .withColumn("_in_log", F.lit(True)))
+    with_log = box.withColumn("_gid", canonical_game_id("GAME_ID")).join(log_ids, "_gid", "left")
+    per_row = _tag_rows(with_log, [
+        ("no_player", c("PLAYER_ID").isNull()),
+        ("bad_minutes", c("MIN").isNotNull() & clock_minutes("MIN").isNull()),
+        ("no_minutes", c("MIN").isNull() & c("PTS").isNotNull()),
+        ("orphan", c("_in_log").isNull()),
+        ("bad_counts", _bad_counts()),
+    ], cols)
+    return extra_copies(box).select(F.lit("repeat").alias("rule"), *cols).unionByName(per_row)
 
 
 def validate_player_box(spark: SparkSession, root: str) -> DataFrame:
