@@ -126,14 +126,15 @@ def vocabularies(games: DataFrame, box: DataFrame) -> DataFrame:
 
     Positions are ranks of the ids within each kind, computed slice by
     slice (see ``positions``) so no single task sorts a whole vocabulary.
+    Both team vocabularies come from one pass over the games.
     """
-    home = games.groupBy(F.col("HOME_TEAM_ID").alias("KEY_ID")).agg(
-        F.count(F.lit(1)).alias("ROWS")).withColumn("KIND", F.lit("HOME_TEAM"))
-    away = games.groupBy(F.col("AWAY_TEAM_ID").alias("KEY_ID")).agg(
-        F.count(F.lit(1)).alias("ROWS")).withColumn("KIND", F.lit("AWAY_TEAM"))
+    sides = games.select(F.inline(F.array(
+        F.struct(F.lit("HOME_TEAM").alias("KIND"), F.col("HOME_TEAM_ID").alias("KEY_ID")),
+        F.struct(F.lit("AWAY_TEAM").alias("KIND"), F.col("AWAY_TEAM_ID").alias("KEY_ID")))))
+    teams = sides.groupBy("KIND", "KEY_ID").agg(F.count(F.lit(1)).alias("ROWS"))
     players = (distinct_player_rows(box).groupBy(F.col("PLAYER_ID").alias("KEY_ID"))
                .agg(F.count(F.lit(1)).alias("ROWS")).withColumn("KIND", F.lit("PLAYER")))
-    allk = home.unionByName(away).unionByName(players)
+    allk = teams.unionByName(players)
     return positions(allk, ["KIND"], "KEY_ID").select("KIND", "KEY_ID", "POSITION", "ROWS")
 
 
