@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.tables import corpus_table, whole_text
+from hoopframe.llm.tables import corpus_table, stored, whole_text
 
 #: Spellings that licence texts use interchangeably.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "organisation": "organization", "authorised": "authorized",
@@ -91,9 +91,10 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     parts = F.array_distinct(F.concat(apart, F.transform(F.split("lines", "\n"), lambda line: F.trim(line))))
     scanned = (docs.select("doc_id", canonical_lines(whole_text()).alias("plain"))
                .select("doc_id", one_spelling(F.col("plain")).alias("lines"))
-               .select("doc_id", F.sha2(one_line(F.col("lines")), 256).alias("digest"), F.filter(parts, lambda p: p != "").alias("parts")))
+               .select("doc_id", F.sha2(one_line(F.col("lines")), 256).alias("digest"), F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.unhex(F.sha2(p, 256))).alias("parts")))
+    scanned = stored(docs.sparkSession, scanned, "licence-digests")
     each = scanned.select("doc_id", F.col("digest").alias("whole"), F.explode("parts").alias("part"))
-    notices = (each.select("doc_id", "whole", F.sha2("part", 256).alias("digest")).join(known, "digest")
+    notices = (each.select("doc_id", "whole", F.lower(F.hex("part")).alias("digest")).join(known, "digest")
                .groupBy("doc_id", F.col("whole").alias("digest")).agg(F.array_sort(F.collect_set("licence")).alias("notices")))
     return (scanned.select("doc_id", "digest").join(known, "digest", "left").join(notices, ["doc_id", "digest"], "left")
             .select("doc_id", "digest", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
