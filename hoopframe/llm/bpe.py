@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.tables import corpus_table, whole_text
+from hoopframe.llm.tables import corpus_table, short_batches, whole_text
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -98,7 +98,7 @@ class Vocabulary(dict):
     starts afresh, which changes the speed and never the ids.
     """
 
-    def __init__(self, tokens: Sequence[bytes], remember: int = 600_000):
+    def __init__(self, tokens: Sequence[bytes], remember: int = 300_000):
         super().__init__()
         self.tokens = list(tokens)
         self.ranks = {token: i for i, token in enumerate(self.tokens) if token}
@@ -173,6 +173,7 @@ def codec(spark: SparkSession, vocabulary_path: str):
     broadcast, so executors need no copy of it. ``encode`` gives packed ids of a
     text, of an absent one those of the empty text; ``decode`` gives the bytes.
     """
+    short_batches(spark)
     read = read_ranks(vocabulary_path)
     digest = xxhash.xxh3_128_hexdigest(b"\n".join(map(base64.b64encode, read)))
     tokens = spark.sparkContext.broadcast(read)

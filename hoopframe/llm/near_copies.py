@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe.llm.components import groups_of
-from hoopframe.llm.tables import corpus_table, stored, whole_text
+from hoopframe.llm.tables import corpus_table, short_batches, stored, whole_text
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -254,6 +254,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     id take no part; repeated rows count once.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     texts = (docs.where(F.col("doc_id").isNotNull())
              .select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
              .select("id", F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"),
@@ -263,9 +264,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = stored(spark, texts.select("id", "h", "g").join(first, ["h", "g"]).select("id", "first").distinct(), "copies")
     ones = first.select(F.col("first").alias("id"))
 
-    met = stored(spark, texts.select("id", F.explode("sketches").alias("sketch")).join(ones, "id", "left_semi").distinct(), "sketches")
-    sequences = texts.join(ones, "id", "left_semi").select("id", "shingles").dropDuplicates(["id"])
+    one_each = texts.select("id", "sketches").join(ones, "id", "left_semi").dropDuplicates(["id"])
+    met = stored(spark, one_each.select("id", F.explode("sketches").alias("sketch")), "sketches")
     met = stored(spark, _with_centre(met), "meetings")
+    # Most texts meet nobody, and only the others' shingles are needed from here on.
+    sequences = texts.select("id", "shingles").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sequences = stored(spark, sequences, "sequences")
     compared = (met.where(F.col("id") != F.col("centre")).select("id", "centre").distinct().join(sequences, "id")
                 .join(sequences.select(F.col("id").alias("centre"), F.col("shingles").alias("other")), "centre")
                 .select("id", "centre", _similarity("shingles", "other").alias("similarity")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm.linear import fit_logistic, margin, sigmoid
-from hoopframe.llm.tables import bounded_sample, corpus_table
+from hoopframe.llm.tables import bounded_sample, corpus_table, short_batches
 
 UPPER = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
@@ -121,6 +121,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -
     Both samples are chosen by the hash of the id. Only their features reach the
     driver. A document with several labels counts with their mean, rounded.
     """
+    short_batches(docs.sparkSession)
     seen = (labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
             .agg(F.round(F.avg("quality")).alias("quality")))
     chosen = bounded_sample(seen, "doc_id", sample_rows)
@@ -145,6 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -
 
 def quality_scores(spark: SparkSession, model: QualityModel) -> Column:
     """Struct ``by_text, by_page, score`` of probabilities, over ``text`` and the page columns."""
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<by_text:double,by_page:double,score:double>")

@@ -24,6 +24,17 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have Python functions see at most ``rows`` rows at a time.
+
+    Texts are long: Spark's usual ten thousand of them, with what is made of
+    them, would fill a worker's memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def bounded_sample(ids: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows of ``ids``, chosen by the hash of ``key``: the same
     rows on every run, whatever the order or partitioning of the table."""

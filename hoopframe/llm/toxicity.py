@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe.llm.linear import fit_logistic, fit_svm, sigmoid
-from hoopframe.llm.tables import bounded_sample, corpus_table, whole_text
+from hoopframe.llm.tables import bounded_sample, corpus_table, short_batches, whole_text
 
 SENTENCE_END = re.compile(r"[.!?;:]*\s*\n\s*|[.!?]+\s+")
 _INSERTED = str.maketrans("", "", "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
@@ -109,7 +109,7 @@ class ToxicityModel:
     fit: np.ndarray
     known: dict[str, float] = field(default_factory=dict)
 
-    def learn_words(self, words: set[str], remember: int = 1_000_000) -> None:
+    def learn_words(self, words: set[str], remember: int = 500_000) -> None:
         if len(self.known) > remember:
             self.known.clear()
         new = [w for w in words if w not in self.known]
@@ -194,6 +194,7 @@ _held: dict[int, ToxicityModel] = {}
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
     """Probability that a text is toxic; an absent one counts as empty."""
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     key = id(shared)
 
