@@ -64,9 +64,8 @@ def probed(k: int):
         near_rows, near_queries = unit(rows), unit(queries)
         candidate = np.zeros((len(queries), len(rows)), bool)
         for plane, offset in zip(planes, offsets):
-            codes = _bucket(np.floor(near_rows @ plane.T + offset).astype(np.int64))
-            order = np.argsort(codes, kind="stable")
-            codes = codes[order]
+            buckets, of_row = np.unique(_bucket(np.floor(near_rows @ plane.T + offset).astype(np.int64)), return_inverse=True)
+            visited = np.zeros((len(queries), len(buckets)), bool)
             place = near_queries @ plane.T + offset
             slots = np.floor(place).astype(np.int64)
             below = place - slots
@@ -77,13 +76,18 @@ def probed(k: int):
                     border = borders[:, i]
                     moved[np.arange(len(moved)), border % HASHES] += np.where(border < HASHES, -1, 1)
                 wanted = _bucket(moved)
-                low, high = np.searchsorted(codes, wanted, "left"), np.searchsorted(codes, wanted, "right")
-                for q in np.flatnonzero(high > low):
-                    candidate[q, order[low[q]:high[q]]] = True
+                at = np.minimum(np.searchsorted(buckets, wanted), len(buckets) - 1)
+                met = np.flatnonzero(buckets[at] == wanted)
+                visited[met, at[met]] = True
+            candidate |= visited[:, of_row]
         candidate &= own[:, None] != ids
+        # One product serves all candidates; those near the k-th place are then summed alike, so that equal vectors tie.
+        products = np.where(candidate, queries @ rows.T, -np.inf)
+        last = max(0, len(rows) - k)
+        least = np.maximum(np.partition(products, last, axis=1)[:, last] - 1e-9, np.finfo(float).min)
         q, n, score = [], [], []
         for i in range(len(queries)):
-            places = np.flatnonzero(candidate[i])
+            places = np.flatnonzero(products[i] >= least[i])
             exact = (rows[places] * queries[i]).sum(1)
             best = best_of(ids[places], exact, k)
             q += [i] * len(best)
