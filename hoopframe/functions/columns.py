@@ -30,9 +30,9 @@ def season_from_id(col="SEASON_ID") -> Column:
 
 
 def season_label(year) -> Column:
-    """Season label of a start year: 2021 gives '2021-22', 1999 gives '1999-00'."""
+    """Season label of a start year: 2021 gives '2021-22', 1999 gives '1999-00', null gives null."""
     y = _c(year)
-    return F.format_string("%d-%02d", y, F.pmod(y + 1, F.lit(100)))
+    return F.when(y.isNotNull(), F.format_string("%d-%02d", y, F.pmod(y + 1, F.lit(100))))
 
 
 def parse_number(col) -> Column:

@@ -73,10 +73,19 @@ def _moments(values: DataFrame) -> DataFrame:
 
 
 def _param_rows(m: DataFrame) -> DataFrame:
-    """One row per group and family: FAMILY, shape parameters A and B, LOC, SCALE."""
+    """One row per group and family: FAMILY, shape parameters A and B, LOC, SCALE.
+
+    A family whose parameters the moments don't give (a divisor is zero, or
+    skewness has the wrong sign) is left out for that group.
+    """
     c = F.col
+
+    def d(name: str) -> Column:
+        """A divisor; zero counts as absent."""
+        return F.nullif(F.col(name), F.lit(0.0))
+
     pi = math.pi
-    cv = c("std") / c("mean")
+    cv = F.nullif(c("std") / d("mean"), F.lit(0.0))
     t_df = F.least(F.greatest(F.when(c("kurt") > 0, 4 + 6 / c("kurt")).otherwise(100.0), F.lit(2.1)),
                    F.lit(100.0))
     maxwell_a = c("std") / math.sqrt((3 * pi - 8) / pi)
@@ -84,25 +93,26 @@ def _param_rows(m: DataFrame) -> DataFrame:
     f_d = 4 + 4 / (cv * cv)
     beta_loc = c("lo") - c("delta")
     beta_scale = c("hi") - c("lo") + 2 * c("delta")
-    my = (c("mean") - beta_loc) / beta_scale
-    vy = (c("std") / beta_scale) ** 2
+    beta_width = F.nullif(beta_scale, F.lit(0.0))
+    my = (c("mean") - beta_loc) / beta_width
+    vy = F.nullif((c("std") / beta_width) ** 2, F.lit(0.0))
     common = my * (1 - my) / vy - 1
-    dw_c = F.pow(F.sqrt(c("v_abs")) / c("m_abs"), F.lit(-1.086))
+    dw_c = F.pow(F.sqrt(d("v_abs")) / d("m_abs"), F.lit(-1.086))
     rows = [
         ("norm", F.lit(None), F.lit(None), c("mean"), c("std")),
         ("t", t_df, F.lit(None), c("mean"), c("std") * F.sqrt((t_df - 2) / t_df)),
         ("f", f_d, f_d, F.lit(0.0), c("mean") * (f_d - 2) / f_d),
         ("chi", chi_k, F.lit(None), F.lit(0.0), F.lit(None)),
         ("cosine", F.lit(None), F.lit(None), c("mean"), c("std") / math.sqrt(pi * pi / 3 - 2)),
-        ("alpha", c("w_mean") / c("w_std"), F.lit(None), c("lo") - c("delta"), F.lit(1.0) / c("w_std")),
+        ("alpha", c("w_mean") / d("w_std"), F.lit(None), c("lo") - c("delta"), F.lit(1.0) / d("w_std")),
         ("beta", my * common, (1 - my) * common, beta_loc, beta_scale),
-        ("gamma", F.when(c("skew") > 0.01, 4 / (c("skew") ** 2)), F.lit(None),
-         c("mean") - (4 / (c("skew") ** 2)) * (c("std") * c("skew") / 2), c("std") * c("skew") / 2),
-        ("dgamma", c("m_abs") ** 2 / c("v_abs"), F.lit(None), c("mean"), c("v_abs") / c("m_abs")),
+        ("gamma", F.when(c("skew") > 0.01, 4 / (d("skew") ** 2)), F.lit(None),
+         c("mean") - (4 / (d("skew") ** 2)) * (c("std") * c("skew") / 2), c("std") * c("skew") / 2),
+        ("dgamma", c("m_abs") ** 2 / d("v_abs"), F.lit(None), c("mean"), c("v_abs") / d("m_abs")),
         ("dweibull", dw_c, F.lit(None), c("mean"), F.lit(None)),
         ("maxwell", F.lit(None), F.lit(None), c("mean") - 2 * maxwell_a * math.sqrt(2 / pi), maxwell_a),
-        ("pareto", F.lit(1.0) / c("p_mean"), F.lit(None), c("lo") - 2 * c("delta"), c("delta")),
-        ("fisk", math.pi / (c("l_std") * math.sqrt(3.0)), F.lit(None), c("lo") - c("delta"),
+        ("pareto", F.lit(1.0) / d("p_mean"), F.lit(None), c("lo") - 2 * c("delta"), c("delta")),
+        ("fisk", math.pi / (d("l_std") * math.sqrt(3.0)), F.lit(None), c("lo") - c("delta"),
          F.exp(c("l_mean"))),
     ]
     structs = [F.struct(F.lit(f).alias("FAMILY"), a.cast("double").alias("A"),
@@ -114,7 +124,9 @@ def _param_rows(m: DataFrame) -> DataFrame:
     dw_scale = c("m_abs") / F.exp(_lgamma(1 + 1 / c("A")))
     out = out.withColumn("SCALE", F.when(c("FAMILY") == "chi", c("mean") / chi_mu)
                          .when(c("FAMILY") == "dweibull", dw_scale).otherwise(c("SCALE")))
-    valid = (c("SCALE") > 0) & ~F.isnan("SCALE") & (F.col("A").isNull() | ((c("A") > 0) & ~F.isnan("A"))) \
+    shapeless = c("FAMILY").isin("norm", "cosine", "maxwell")
+    valid = (c("SCALE") > 0) & ~F.isnan("SCALE") & c("LOC").isNotNull() \
+        & (shapeless | ((c("A") > 0) & ~F.isnan("A"))) \
         & (F.col("B").isNull() | ((c("B") > 0) & ~F.isnan("B")))
     return out.where(valid).select(*_KEYS, "n", "FAMILY", "A", "B", "LOC", "SCALE")
 

@@ -132,7 +132,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 counts = present.sum(axis=0)
                 sums = np.where(present, x, 0.0).sum(axis=0)
                 shift = np.where(counts > 0, sums / np.maximum(counts, 1), 0.0)
-            x = x - shift
+            raw, x = x, x - shift
             m = (~np.isnan(x)).astype("float64")
             x0 = np.where(m > 0, x, 0.0)
             n += m.T @ m
@@ -141,7 +141,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             sab += x0.T @ x0
             for i in range(k):
                 both = (m[:, i:i + 1] > 0) & (m > 0)
-                xi = x0[:, i:i + 1]
+                xi = raw[:, i:i + 1]
                 lo[i] = np.minimum(lo[i], np.where(both, xi, np.inf).min(axis=0, initial=np.inf))
                 hi[i] = np.maximum(hi[i], np.where(both, xi, -np.inf).max(axis=0, initial=-np.inf))
         if shift is None:
@@ -156,8 +156,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             "m2a": (saa - sa * sa / safe).reshape(-1),
             "m2b": (saa.T - sb * sb / safe).reshape(-1),
             "cab": (sab - sa * sb / safe).reshape(-1),
-            "loa": (lo + col_shift).reshape(-1), "hia": (hi + col_shift).reshape(-1),
-            "lob": (lo.T + col_shift.T).reshape(-1), "hib": (hi.T + col_shift.T).reshape(-1)})
+            "loa": lo.reshape(-1), "hia": hi.reshape(-1),
+            "lob": lo.T.reshape(-1), "hib": hi.T.reshape(-1)})
 
     schema = ("COL_A string, COL_B string, n double, ma double, mb double, m2a double, "
               "m2b double, cab double, loa double, hia double, lob double, hib double")

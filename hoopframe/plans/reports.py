@@ -367,9 +367,10 @@ FROM r GROUP BY RAW_ID"""
 
 # --- approximate monitoring counts ----------------------------------------------
 
-def approx_count_keys(box: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_count_keys(box: DataFrame) -> DataFrame:
     """Per season of the player box feed: exact rows and sketch-based distinct
-    games, teams and players (HyperLogLog++, relative error about ``rsd``).
+    games, teams and players (theta sketches: exact up to some thousand
+    distinct keys, a relative error of about 0.02 beyond).
 
     The season is read from the canonical id (characters 4-5 are the year).
     Sketches merge map-side, so the aggregation never moves raw keys.
@@ -379,9 +380,9 @@ def approx_count_keys(box: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (box.select(season.alias("SEASON"), gid.alias("GAME_ID"), "TEAM_ID", "PLAYER_ID")
             .groupBy("SEASON").agg(
                 F.count(F.lit(1)).alias("ROWS"),
-                F.approx_count_distinct("GAME_ID", rsd).alias("GAMES"),
-                F.approx_count_distinct("TEAM_ID", rsd).alias("TEAMS"),
-                F.approx_count_distinct("PLAYER_ID", rsd).alias("PLAYERS")))
+                F.theta_sketch_estimate(F.theta_sketch_agg("GAME_ID")).alias("GAMES"),
+                F.theta_sketch_estimate(F.theta_sketch_agg("TEAM_ID")).alias("TEAMS"),
+                F.theta_sketch_estimate(F.theta_sketch_agg("PLAYER_ID")).alias("PLAYERS")))
 
 
 def approx_count_keys_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headered CSV; nulls are written as empty fields."""
     (df.write.mode("overwrite").option("header", True)
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 

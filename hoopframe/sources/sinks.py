@@ -14,11 +14,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
 
     With ``replace_only_present`` the write uses dynamic partition overwrite:
     only the partitions that ``df`` holds are replaced, all other folders
-    stay untouched. Rows are first clustered by the partition columns so each
-    task writes few files.
+    stay untouched. Rows are first rebalanced by the partition columns: small
+    partitions are written by one task each, large ones are split by size.
     """
     mode = "dynamic" if replace_only_present else "static"
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite")
      .option("partitionOverwriteMode", mode)
      .partitionBy(*partition_cols).parquet(path))
 
