@@ -78,13 +78,14 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int
 
     Each round, either view labels the unlabelled rows it gives a probability
     beyond ``sure`` (or below ``1 - sure``), and the other view learns from them
-    too. Every third labelled row is left out of this and serves to calibrate
+    too. Every third labelled row of either class is left out of this and serves to calibrate
     and combine the views.
     """
     middle, spread = text.mean(0), text.std(0) + 1e-6
     scaled = (text - middle) / spread
     known = np.flatnonzero(~np.isnan(label))
-    apart, train = known[::3], np.setdiff1d(known, known[::3])
+    apart = np.sort(np.concatenate([known[label[known] == k][::3] for k in (0, 1)]))
+    train = np.setdiff1d(known, apart)
     pool = np.flatnonzero(np.isnan(label))
     views, given = (scaled, page), [np.full(len(label), np.nan) for _ in range(2)]
     for own in given:

@@ -31,6 +31,8 @@ GAP_DISCOUNT = 0.6
 #: Offsets of the second and third character of a subsequence, and its weight.
 SHAPES = [(j, k, GAP_DISCOUNT ** (k - 2)) for k in range(2, 4) for j in range(1, k)]
 SLOTS = 1 << 14
+#: Standard deviations beyond which a word is taken for an insult at first.
+CERTAIN = 4.5
 
 
 def sentences(text: str) -> list[list[str]]:
@@ -139,9 +141,10 @@ def train(texts: Sequence[str], toxic: np.ndarray, landmarks: int = 64, rounds:
     held = [{w for words in text for w in words if len(w) > 2} for text in parts]
     among = [Counter(w for words, t in zip(held, toxic) if t == k for w in words) for k in (0, 1)]
     sizes = [max(1.0, float((toxic == k).sum())) for k in (0, 1)]
-    typical = {w: (n / sizes[1] - among[0][w] / sizes[0]) / np.sqrt((n / sizes[1] + among[0][w] / sizes[0]) / min(sizes) + 1e-12)
-               for w, n in among[1].items() if n > 2}
-    ranked = sorted((w for w in typical if typical[w] > 3), key=lambda w: (-typical[w], w))[:8 * landmarks]
+    share = sizes[1] / sum(sizes)
+    # Standard deviations by which a word is in more toxic texts than chance would have it.
+    typical = {w: (n - (n + among[0][w]) * share) / np.sqrt((n + among[0][w]) * share * (1 - share)) for w, n in among[1].items() if n > 2}
+    ranked = sorted((w for w in typical if typical[w] > CERTAIN), key=lambda w: (-typical[w], w))[:8 * landmarks]
     common = [w for w, _ in sorted(among[0].items(), key=lambda item: (-item[1], item[0]))[:landmarks // 4]]
     insults = unlike(ranked, landmarks)
     chosen = (insults + common) or ["the"]
@@ -155,7 +158,7 @@ def train(texts: Sequence[str], toxic: np.ndarray, landmarks: int = 64, rounds:
     # An insult alone is a toxic sentence, also with a character put in.
     bent = [w[:k] + "x" + w[k:] for w in insults for k in range(2, len(w) - 1)]
     bent = resemblance([*insults, *bent], matrix) @ white
-    margin_of = np.array([max(0.0, typical.get(w, 0.0) - 3) for w in vocabulary])
+    margin_of = np.array([max(0.0, typical.get(w, 0.0) - CERTAIN) for w in vocabulary])
     rows = [[[place[w] for w in words] for words in text] for text in parts]
     picked: dict[tuple[int, int], float] = {}
     weights, constant = np.zeros(features.shape[1]), -1.0
@@ -167,7 +170,9 @@ def train(texts: Sequence[str], toxic: np.ndarray, landmarks: int = 64, rounds:
         if not picked:
             break
         x = np.array([features[rows[i][k]].sum(0) for i, k in picked])
-        fitted = fit_svm(np.vstack([x, bent]), np.array([*picked.values(), *[1.0] * len(bent)]))
+        # A sentence without any words is clean.
+        silent = np.zeros((10, features.shape[1]))
+        fitted = fit_svm(np.vstack([x, bent, silent]), np.array([*picked.values(), *[1.0] * len(bent), *[0.0] * len(silent)]))
         weights, constant = fitted[:-1], float(fitted[-1])
         margin_of = features @ weights
     model = ToxicityModel(matrix, white @ weights, constant, np.array([1.0, 0.0]))
