@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    LinearSVC, MultilayerPerceptronClassifier, RandomForestClassifier,
+    LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -43,6 +43,14 @@ def fit_forest(train: DataFrame, cols: Sequence[str], label: str = "LABEL",
     return Pipeline(stages=_stages(train, cols) + [rf]).fit(train)
 
 
+def fit_logistic(train: DataFrame, cols: Sequence[str], label: str = "LABEL",
+                 penalty: float = 0.1) -> PipelineModel:
+    """Logistic regression with a ridge penalty, quick enough to fit once a season."""
+    logistic = LogisticRegression(featuresCol="features", labelCol=label, regParam=penalty,
+                                  standardization=False, maxIter=50)
+    return Pipeline(stages=_stages(train, cols) + [logistic]).fit(train)
+
+
 def fit_network(train: DataFrame, cols: Sequence[str], label: str = "LABEL",
                 hidden: Sequence[int] = NET_HIDDEN, iterations: int = NET_ITERATIONS,
                 seed: int = 42) -> PipelineModel:

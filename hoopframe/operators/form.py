@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hoopframe.functions import canonical_game_id, clock_minutes
 from hoopframe.operators.games import stack_sides, with_ratios
 from hoopframe.schemas import FORM19
+from hoopframe.sources.sinks import newest_values
 
 _BLOCK = "_block"
 
@@ -37,26 +39,28 @@ def id_prefix_block(id_col: str = "GAME_ID", length: int = 8) -> Column:
 
 def prior_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                 cols: Sequence[str], block: Column | None = None,
-                count_name: str = "GAMES_PLAYED") -> DataFrame:
+                count_name: str = "GAMES_PLAYED", counted: str | None = None) -> DataFrame:
     """Add, per row, the count of strictly earlier rows of its key and the
     mean of each column's non-null values over them (0 when there are none).
+    With ``counted`` only rows count where that column isn't null.
 
     ``order`` must order a key's rows totally. ``block`` must never decrease
     along ``order``; it bounds how many rows one window task holds. With no
     block a single window per key is used.
     """
     keys, order, cols = list(keys), list(order), list(cols)
+    one = F.lit(1) if counted is None else F.col(counted)
     if block is None:
         w = (Window.partitionBy(*keys).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
         return rows.withColumns(
-            {count_name: F.count(F.lit(1)).over(w)}
+            {count_name: F.count(one).over(w)}
             | {c: F.coalesce(F.avg(c).over(w), F.lit(0.0)) for c in cols})
 
     r = rows.withColumn(_BLOCK, block)
     part = keys + [_BLOCK]
     totals = r.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_bn"),
+        F.count(one).alias("_bn"),
         *[F.sum(F.col(c).cast("double")).alias(f"_bs_{i}") for i, c in enumerate(cols)],
         *[F.count(c).alias(f"_bc_{i}") for i, c in enumerate(cols)])
     wb = (Window.partitionBy(*keys).orderBy(_BLOCK)
@@ -70,7 +74,7 @@ def prior_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     wi = (Window.partitionBy(*part).orderBy(*order)
           .rowsBetween(Window.unboundedPreceding, -1))
     within = r.withColumns(
-        {"_wn": F.count(F.lit(1)).over(wi)}
+        {"_wn": F.count(one).over(wi)}
         | {f"_ws_{i}": F.sum(F.col(c).cast("double")).over(wi) for i, c in enumerate(cols)}
         | {f"_wc_{i}": F.count(c).over(wi) for i, c in enumerate(cols)})
 
@@ -151,3 +155,28 @@ def team_averages(games: DataFrame) -> DataFrame:
     rows = with_ratios(stack_sides(games, keep=("GAME_ID",)))
     return rows.groupBy("TEAM_ID").agg(
         F.count(F.lit(1)).alias("GAMES_PLAYED"), *[F.avg(c).alias(c) for c in FORM19])
+
+
+PLAYER_FORM = ["MIN", "FGA", "FG_PCT", "FG3A", "FG3_PCT", "FTA", "FT_PCT", "OREB", "DREB", "AST",
+               "STL", "BLK", "TOV", "PF", "PTS"]
+
+
+def player_form(games: DataFrame, box: DataFrame) -> DataFrame:
+    """For every player listed in ``games``: games played and 15 means over
+    their strictly earlier games, for any team and season.
+
+    Games in which a player has no points on record (they didn't play) don't
+    count as played. ``MIN`` is in decimal minutes.
+    """
+    g = games.select("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "HOME_TEAM_WIN")
+    figures = [c if c != "TOV" else "TO" for c in PLAYER_FORM]
+    rows = (box.where(F.col("PLAYER_ID").isNotNull())
+            .withColumn("GAME_ID", canonical_game_id("GAME_ID"))
+            .select("GAME_ID", "PLAYER_ID", "TEAM_ID", *figures, "ingested_at"))
+    rows = (newest_values(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at").join(g, "GAME_ID")
+            .withColumnRenamed("TO", "TOV").withColumn("MIN", clock_minutes("MIN"))
+            .withColumn("SIDE", F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), "HOME").otherwise("AWAY")))
+    form = prior_means(rows, ["PLAYER_ID"], ["GAME_DATE", "GAME_ID"], PLAYER_FORM,
+                       block=month_block("GAME_DATE"), counted="PTS")
+    return form.select("GAME_ID", "PLAYER_ID", "TEAM_ID", "SIDE", "GAME_DATE", "HOME_TEAM_WIN",
+                       "GAMES_PLAYED", *PLAYER_FORM)

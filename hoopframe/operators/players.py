@@ -3,6 +3,8 @@ sides, rosters and vocabularies."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -12,10 +14,14 @@ from hoopframe.functions import (
 )
 from hoopframe.operators.cleaning import distinct_player_rows
 from hoopframe.operators.ranking import positions
-from hoopframe.sources.sinks import latest_per_key
+from hoopframe.sources.sinks import latest_per_key, newest_values
 
 CAREER_STATS = ["PLAYER_AGE", "MIN", "FGM", "FGA", "FG_PCT", "FG3M", "FG3A", "FG3_PCT", "FTM",
                 "FTA", "FT_PCT", "OREB", "DREB", "REB", "AST", "STL", "BLK", "TOV", "PF", "PTS"]
+PLAYER_ATTRIBUTES = [*CAREER_STATS, "HEIGHT_CM", "WEIGHT", "SEASON_EXP"]
+# Attributes without age, experience and the totals that others add up to.
+CORE_ATTRIBUTES = ["MIN", "FGA", "FG_PCT", "FG3A", "FG3_PCT", "FTA", "FT_PCT", "OREB", "DREB", "AST",
+                   "STL", "BLK", "TOV", "PF", "PTS", "HEIGHT_CM", "WEIGHT"]
 
 
 def player_minutes(box: DataFrame) -> DataFrame:
@@ -26,19 +32,22 @@ def player_minutes(box: DataFrame) -> DataFrame:
                        clock_minutes("MIN").alias("MINUTES"), did_play.alias("DID_PLAY"))
 
 
-def top_k_players(box: DataFrame, k: int) -> DataFrame:
-    """The ``k`` players with most minutes per game and team.
+def most_minutes(rows: DataFrame, k: int) -> DataFrame:
+    """``rows`` of the ``k`` players with most ``MINUTES`` per game and team, with their ``RANK``.
 
     Null minutes sort last but stay eligible; ties go to the lower player id.
     The rank filter is planned as a per-group limit before the final window,
     so each (game, team) group keeps at most ``k`` rows early.
     """
-    rows = distinct_player_rows(box).withColumn("MINUTES", clock_minutes("MIN"))
     w = Window.partitionBy("GAME_ID", "TEAM_ID").orderBy(
         F.desc_nulls_last("MINUTES"), F.asc("PLAYER_ID"))
-    return (rows.withColumn("RANK", F.row_number().over(w).cast("int"))
-            .where(F.col("RANK") <= k)
-            .select("GAME_ID", "TEAM_ID", "PLAYER_ID", "RANK", "MINUTES"))
+    return rows.withColumn("RANK", F.row_number().over(w).cast("int")).where(F.col("RANK") <= k)
+
+
+def top_k_players(box: DataFrame, k: int) -> DataFrame:
+    """The ``k`` players with most minutes per game and team."""
+    rows = distinct_player_rows(box).withColumn("MINUTES", clock_minutes("MIN"))
+    return most_minutes(rows, k).select("GAME_ID", "TEAM_ID", "PLAYER_ID", "RANK", "MINUTES")
 
 
 def latest_bio(bio: DataFrame) -> DataFrame:
@@ -59,22 +68,54 @@ def season_specs(career: DataFrame, bio: DataFrame) -> DataFrame:
     return pick.join(b, "PLAYER_ID")
 
 
+def season_top_players(games: DataFrame, box: DataFrame, specs: DataFrame, seasons: Sequence[int],
+                       k: int, season_type: str = "Regular Season") -> DataFrame:
+    """Each game side's top-``k`` minute players of ``seasons`` with their
+    attributes of that season, and the game's season and home-win label.
+
+    Player rows meet the wanted games before versions are resolved and players
+    ranked, so other seasons' rows go no further. Ranking happens before the
+    spec join, so a player without specs leaves a gap instead of being replaced.
+    """
+    g = (games.where(F.col("SEASON").isin(list(seasons)) & (F.col("SEASON_TYPE") == season_type))
+         .select("GAME_ID", "SEASON", "HOME_TEAM_ID", "HOME_TEAM_WIN"))
+    listed = (box.where(F.col("PLAYER_ID").isNotNull())
+              .withColumn("GAME_ID", canonical_game_id("GAME_ID"))
+              .select("GAME_ID", "PLAYER_ID", "TEAM_ID", F.col("MIN").alias("MINUTES"), "ingested_at")
+              .join(g, "GAME_ID"))
+    current = newest_values(listed, [*g.columns, "PLAYER_ID"], "ingested_at")
+    top = most_minutes(current.withColumn("MINUTES", clock_minutes("MINUTES")), k)
+    s = specs.where(F.col("SEASON_ID").isin([season_label(F.lit(y)) for y in seasons])).drop("TEAM_ID")
+    side = F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), "HOME").otherwise("AWAY")
+    return top.withColumn("SEASON_ID", season_label("SEASON")).join(s, ["PLAYER_ID", "SEASON_ID"]).select(
+        "GAME_ID", "SEASON", "HOME_TEAM_WIN", side.alias("SIDE"), "PLAYER_ID", "RANK", "MINUTES",
+        *PLAYER_ATTRIBUTES)
+
+
 def top_player_stats(games: DataFrame, box: DataFrame, specs: DataFrame, season: int,
                      k: int) -> DataFrame:
     """Long table of each regular-season game side's top-``k`` minute players
-    of ``season`` with their season attributes.
+    of ``season`` with their season attributes."""
+    return season_top_players(games, box, specs, [season], k).drop("SEASON", "HOME_TEAM_WIN")
+
 
-    Ranking happens before the spec join, so a player without specs leaves
-    a gap instead of being replaced.
+def player_slots(top: DataFrame, k: int, attributes: Sequence[str], order: str = "PLAYER_ID") -> DataFrame:
+    """One wide row per game: the label and, for each side, exactly ``k`` slots
+    of player attributes named ``{attribute}_{side}_{slot}``, slots from 0.
+
+    A side's players take its slots by ``order``; missing values and slots
+    without a player are 0. Games where a side has no player at all are left
+    out. Lists travel through the shuffle and are only widened at the end.
     """
-    g = games.where((F.col("SEASON") == season) & (F.col("SEASON_TYPE") == "Regular Season")) \
-        .select("GAME_ID", "HOME_TEAM_ID")
-    top = top_k_players(box, k).join(g, "GAME_ID")
-    s = specs.where(F.col("SEASON_ID") == season_label(F.lit(season)))
-    side = F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), "HOME").otherwise("AWAY")
-    return top.join(s.drop("TEAM_ID"), "PLAYER_ID").select(
-        "GAME_ID", side.alias("SIDE"), "PLAYER_ID", "RANK", "MINUTES", *CAREER_STATS,
-        "HEIGHT_CM", "WEIGHT", "SEASON_EXP")
+    def players(side: str):
+        player = F.struct(F.col(order).alias("_order"), *[F.col(a).cast("double").alias(a) for a in attributes])
+        return F.array_sort(F.collect_list(F.when(F.col("SIDE") == side, player))).alias(side)
+
+    sides = (top.groupBy("GAME_ID", "HOME_TEAM_WIN").agg(players("HOME"), players("AWAY"))
+             .where((F.size("HOME") > 0) & (F.size("AWAY") > 0)))
+    return sides.select("GAME_ID", "HOME_TEAM_WIN", *[
+        F.coalesce(F.get(side, F.lit(i))[a], F.lit(0.0)).alias(f"{a}_{side}_{i}")
+        for side in ("HOME", "AWAY") for a in attributes for i in range(k)])
 
 
 def side_player_lists(top_stats: DataFrame) -> DataFrame:
@@ -150,9 +191,10 @@ def one_hot_positions(games: DataFrame, box: DataFrame, vocab: DataFrame, start,
         F.col("KEY_ID").alias("PLAYER_ID"), F.col("POSITION").alias("_pos"))
     sizes = {r["KIND"]: r["n"] for r in vocab.groupBy("KIND").agg(F.count(F.lit(1)).alias("n"))
              .collect()}
-    rows = (distinct_player_rows(box).select("GAME_ID", "TEAM_ID", "PLAYER_ID")
-            .join(v_player, "PLAYER_ID"))
+    rows = (box.where(F.col("PLAYER_ID").isNotNull())
+            .select(canonical_game_id("GAME_ID").alias("GAME_ID"), "TEAM_ID", "PLAYER_ID"))
     listed = (g.select("GAME_ID", "HOME_TEAM_ID", "AWAY_TEAM_ID").join(rows, "GAME_ID")
+              .join(v_player, "PLAYER_ID")
               .where((F.col("TEAM_ID") == F.col("HOME_TEAM_ID"))
                      | (F.col("TEAM_ID") == F.col("AWAY_TEAM_ID")))
               .groupBy("GAME_ID").agg(F.array_sort(F.collect_set("_pos")).alias("PLAYER_INDEX")))

@@ -16,7 +16,9 @@ from hoopframe.operators.games import GAME_COLUMNS, pair_sides
 from hoopframe.plans.common import feed, save_table
 from hoopframe.session import run_folder
 from hoopframe.sources.csv import read_csv, write_csv
-from hoopframe.sources.sinks import latest_per_key, merge_latest, write_partitioned
+from hoopframe.sources.sinks import (
+    latest_per_key, merge_latest, newest_values, read_seasons, write_partitioned,
+)
 
 
 def export_games_by_season(spark: SparkSession, root: str,
@@ -41,26 +43,34 @@ def games_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, games.schema)
 
 
-def ingest_box_scores(box: DataFrame, log: DataFrame, years) -> DataFrame:
-    """Player rows of the requested seasons' games, tagged with the season.
+BOX_COLUMNS = ["GAME_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
+               "START_POSITION", "COMMENT", "MIN", "MINUTES", "PTS", "FGA", "AST", "PLUS_MINUS"]
 
-    A row's season comes from any team-log row of the same canonical id; one
-    row is kept per canonical id and player (the latest ``ingested_at``).
-    """
-    seasons = (log.select(canonical_game_id("GAME_ID").alias("GAME_ID"),
-                          season_from_id("SEASON_ID").alias("SEASON"))
-               .where(F.col("SEASON").isin(list(years))).distinct())
+
+def season_box_rows(box: DataFrame, log: DataFrame, years=None) -> DataFrame:
+    """``ingest_box_scores`` with each row's arrival time, the form in which
+    the per-season table takes later corrections."""
+    seasons = log.select(canonical_game_id("GAME_ID").alias("GAME_ID"),
+                         season_from_id("SEASON_ID").alias("SEASON"))
+    if years is not None:
+        seasons = seasons.where(F.col("SEASON").isin(list(years)))
     rows = (box.where(F.col("PLAYER_ID").isNotNull())
             .withColumn("GAME_ID", canonical_game_id("GAME_ID"))
-            .select("GAME_ID", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
-                    "START_POSITION", "COMMENT", "MIN", "PTS", "FGA", "AST", "PLUS_MINUS",
-                    "ingested_at"))
-    latest = latest_per_key(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at")
-    tagged = latest.join(seasons, "GAME_ID")
-    return tagged.select("GAME_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID",
-                         "PLAYER_NAME", "START_POSITION", "COMMENT", "MIN",
-                         clock_minutes("MIN").alias("MINUTES"), "PTS", "FGA", "AST",
-                         "PLUS_MINUS")
+            .join(seasons.where(F.col("SEASON").isNotNull()).distinct(), "GAME_ID")
+            .select(*[c for c in BOX_COLUMNS if c != "MINUTES"], "ingested_at"))
+    return (newest_values(rows, ["GAME_ID", "SEASON", "PLAYER_ID"], "ingested_at")
+            .withColumn("MINUTES", clock_minutes("MIN")).select(*BOX_COLUMNS, "ingested_at"))
+
+
+def ingest_box_scores(box: DataFrame, log: DataFrame, years=None) -> DataFrame:
+    """Player rows of the requested seasons' games (by default of all), tagged
+    with the season.
+
+    A row's season comes from any team-log row of the same canonical id; rows
+    of other seasons are dropped before versions are resolved. One row is kept
+    per canonical id and player (the latest ``ingested_at``).
+    """
+    return season_box_rows(box, log, years).select(*BOX_COLUMNS)
 
 
 def ingest_box_scores_job(spark: SparkSession, root: str,
@@ -71,6 +81,27 @@ def ingest_box_scores_job(spark: SparkSession, root: str,
     return save_table(spark, rows, "player_box_by_season", ["SEASON"])
 
 
+def read_stored_seasons(spark: SparkSession, root: str, years=(2020, 2021)) -> DataFrame:
+    """Store the player rows of all seasons, then read back those of ``years``
+    with the columns that per-season datasets are built from."""
+    rows = ingest_box_scores(feed(spark, root, "player_box"), feed(spark, root, "team_game_log"))
+    path = run_folder(spark, "player_box_all_seasons")
+    write_partitioned(rows, path, ["SEASON"])
+    return read_seasons(spark, path, rows.schema, years).select(
+        "GAME_ID", "PLAYER_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "MIN")
+
+
+def upsert_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Store the player rows of all seasons, then merge the corrections sent
+    later; only seasons with corrections are written again."""
+    log = feed(spark, root, "team_game_log")
+    rows = season_box_rows(feed(spark, root, "player_box"), log)
+    path = run_folder(spark, "player_box_current")
+    write_partitioned(rows, path, ["SEASON"])
+    fixes = season_box_rows(feed(spark, root, "player_box_fixes"), log)
+    return merge_latest(spark, path, fixes, ["GAME_ID", "PLAYER_ID"], "ingested_at", ["SEASON"])
+
+
 def upsert_team_game_log(spark: SparkSession, root: str,
                          cutoff: datetime.datetime = datetime.datetime(2019, 1, 1)) -> DataFrame:
     """Load rows ingested before ``cutoff`` as the table, then merge the later
@@ -112,29 +143,32 @@ def upsert_player_bio(spark: SparkSession, root: str,
 
 _CANON = "CASE WHEN length(GAME_ID) >= 10 THEN GAME_ID ELSE lpad(GAME_ID, 10, '0') END"
 
+
+
+def _box_sql(feeds: str, years: str, columns: str) -> str:
+    """One row per canonical id and player of ``feeds``: the newest values."""
+    values = ", ".join(f"max({c}) AS {c}" for c in BOX_COLUMNS if c not in ("GAME_ID", "SEASON", "PLAYER_ID", "MINUTES"))
+    return f"""
+WITH s AS (SELECT DISTINCT {_CANON} AS GAME_ID, CAST(right(SEASON_ID, 4) AS INTEGER) AS SEASON
+           FROM team_game_log WHERE CAST(right(SEASON_ID, 4) AS INTEGER) {years}),
+b AS (SELECT GAME_ID, PLAYER_ID, {values}, max(ingested_at) AS ingested_at
+      FROM (SELECT *, rank() OVER (PARTITION BY GAME_ID, PLAYER_ID ORDER BY ingested_at DESC) AS rn
+            FROM (SELECT * REPLACE ({_CANON} AS GAME_ID) FROM {feeds} WHERE PLAYER_ID IS NOT NULL) x) y
+      WHERE rn = 1 GROUP BY GAME_ID, PLAYER_ID),
+t AS (SELECT b.*, s.SEASON, CASE WHEN strpos(MIN, ':') > 0 THEN TRY_CAST(split_part(MIN, ':', 1) AS DOUBLE)
+             + TRY_CAST(substr(MIN, strpos(MIN, ':') + 1) AS DOUBLE) / 60 END AS MINUTES
+      FROM b JOIN s ON b.GAME_ID = s.GAME_ID)
+SELECT {columns} FROM t"""
+
+
 # Player rows of seasons 2013 to 2022, one per canonical id and player.
-INGEST_BOX_SCORES_SQL = """
-WITH s AS (SELECT DISTINCT """ + _CANON + """ AS GAME_ID,
-                  CAST(right(SEASON_ID, 4) AS INTEGER) AS SEASON
-           FROM team_game_log WHERE CAST(right(SEASON_ID, 4) AS INTEGER) BETWEEN 2013 AND 2022),
-b AS (SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY GAME_ID, PLAYER_ID
-                                     ORDER BY ingested_at DESC, TEAM_ID DESC NULLS LAST,
-                                              TEAM_ABBREVIATION DESC NULLS LAST,
-                                              PLAYER_NAME DESC NULLS LAST,
-                                              START_POSITION DESC NULLS LAST,
-                                              COMMENT DESC NULLS LAST, MIN DESC NULLS LAST,
-                                              PTS DESC NULLS LAST, FGA DESC NULLS LAST,
-                                              AST DESC NULLS LAST,
-                                              PLUS_MINUS DESC NULLS LAST) AS rn
-        FROM (SELECT * REPLACE (""" + _CANON + """ AS GAME_ID) FROM player_box
-              WHERE PLAYER_ID IS NOT NULL) x) y WHERE rn = 1)
-SELECT b.GAME_ID, s.SEASON, TEAM_ID, TEAM_ABBREVIATION, PLAYER_ID, PLAYER_NAME, START_POSITION,
-       COMMENT, MIN,
-       CASE WHEN strpos(MIN, ':') > 0 THEN TRY_CAST(split_part(MIN, ':', 1) AS DOUBLE)
-            + TRY_CAST(substr(MIN, strpos(MIN, ':') + 1) AS DOUBLE) / 60 END AS MINUTES,
-       PTS, FGA, AST, PLUS_MINUS
-FROM b JOIN s ON b.GAME_ID = s.GAME_ID"""
+INGEST_BOX_SCORES_SQL = _box_sql("player_box", "BETWEEN 2013 AND 2022", ", ".join(BOX_COLUMNS))
+# The stored rows of seasons 2020 and 2021.
+READ_STORED_SEASONS_SQL = _box_sql("player_box", "IN (2020, 2021)",
+                                   "GAME_ID, PLAYER_ID, SEASON, TEAM_ID, TEAM_ABBREVIATION, MIN")
+# Player rows of all seasons with the corrections, as if both had arrived in one feed.
+UPSERT_BOX_SCORES_SQL = _box_sql("(SELECT * FROM player_box UNION ALL BY NAME SELECT * FROM player_box_fixes)",
+                                 "IS NOT NULL", ", ".join([*BOX_COLUMNS, "ingested_at"]))
 
 # Current profiles after merging later fetches.
 UPSERT_PLAYER_BIO_SQL = """

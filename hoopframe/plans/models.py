@@ -22,9 +22,10 @@ from hoopframe.ml import models as M
 from hoopframe.ml.metrics import confusion_metrics
 from hoopframe.ml.scaling import fit_population_scaler
 from hoopframe.ml.split import stratified_folds, train_test_split
+from hoopframe.operators.form import pregame_form
 from hoopframe.plans.common import save_table
 from hoopframe.plans.form import form_features
-from hoopframe.plans.games import GAMES_SQL_CTE, load_games
+from hoopframe.plans.games import GAMES_SQL_CTE, load_games, regular_season
 from hoopframe.plans.ratings import RATING_FEATURES, RATING_YEARS, team_rating_dataset
 from hoopframe.plans.common import feed
 from hoopframe.schemas import FORM_FEATURES, SVM5
@@ -278,3 +279,34 @@ def refresh_predictions(spark: SparkSession, root: str,
     recent = features.where(F.col("GAME_DATE") >= F.lit(since)).withColumn("LABEL", F.col("HOME_TEAM_WIN"))
     scored = M.score(model, recent, keep=("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID"))
     return save_table(spark, scored, "predictions", (), f"{folder}/predictions")
+
+
+# --- back-test ------------------------------------------------------------------
+
+def walk_forward_predictions(rows: DataFrame) -> DataFrame:
+    """Every season's rows but the first one's, each predicted by a model
+    trained on all earlier seasons only.
+
+    ``rows`` is a stored table with ``GAME_ID, SEASON, GAME_DATE, LABEL`` and the
+    form features. Only the list of seasons reaches the driver.
+    """
+    keep = ["GAME_ID", "SEASON", "GAME_DATE"]
+    seasons = sorted(r["SEASON"] for r in rows.select("SEASON").distinct().collect())
+    scored = rows.limit(0).select(*keep, F.lit(0.0).alias("PROBABILITY"), F.lit(0).alias("PREDICTION"),
+                                  F.col("LABEL").cast("int"))
+    for season in seasons[1:]:
+        model = M.fit_logistic(rows.where(F.col("SEASON") < season), FORM_FEATURES)
+        scored = scored.unionByName(M.score(model, rows.where(F.col("SEASON") == season), keep))
+    return scored
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per season and month of models that know earlier seasons only;
+    the prediction of every game is stored."""
+    form = pregame_form(regular_season(load_games(spark, root)), keep_season=True)
+    rows = save_table(spark, form.select("GAME_ID", "SEASON", "GAME_DATE", *FORM_FEATURES,
+                                         F.col("HOME_TEAM_WIN").cast("double").alias("LABEL")), "backtest_form")
+    predicted = save_table(spark, walk_forward_predictions(rows), "backtest_predictions")
+    right = (F.col("PREDICTION") == F.col("LABEL")).cast("double")
+    return predicted.groupBy("SEASON", F.month("GAME_DATE").alias("MONTH")).agg(
+        F.count(F.lit(1)).alias("GAMES"), F.sum("LABEL").alias("HOME_WINS"), F.avg(right).alias("ACCURACY"))

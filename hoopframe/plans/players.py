@@ -4,20 +4,25 @@ vocabularies, indicator positions and attribute correlations."""
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.functions import height_cm, parse_number
 from hoopframe.operators import players as P
+from hoopframe.operators.form import PLAYER_FORM, player_form
 from hoopframe.operators.stats import correlation_matrix
 from hoopframe.plans.common import feed, save_table
-from hoopframe.plans.games import GAMES_SQL_CTE, load_games
+from hoopframe.plans.games import GAMES_SQL_CTE, load_games, regular_season
 from hoopframe.sources.sinks import latest_per_key
 
 _CANON = "CASE WHEN length(GAME_ID) >= 10 THEN GAME_ID ELSE lpad(GAME_ID, 10, '0') END"
 
 
+PLAYER_FIGURES = ["TO" if c == "TOV" else c for c in PLAYER_FORM]
+
+
 def _minutes_sql(c: str) -> str:
     return (f"CASE WHEN strpos({c}, ':') > 0 THEN TRY_CAST(split_part({c}, ':', 1) AS DOUBLE)"
             f" + TRY_CAST(substr({c}, strpos({c}, ':') + 1) AS DOUBLE) / 60 END")
@@ -33,6 +38,14 @@ _PLAYER_ROWS_CTE = f"""
 pr AS (SELECT DISTINCT * REPLACE ({_CANON} AS GAME_ID) FROM player_box WHERE PLAYER_ID IS NOT NULL)"""
 
 
+# The newest values per game and player, as a CTE; equally new rows give their greatest values.
+_CURRENT_PLAYERS_CTE = f"""
+cp AS (SELECT GAME_ID, PLAYER_ID, {", ".join(f'max("{c}") AS "{c}"' for c in ["TEAM_ID", *PLAYER_FIGURES])}
+       FROM (SELECT *, rank() OVER (PARTITION BY GAME_ID, PLAYER_ID ORDER BY ingested_at DESC) AS rn
+             FROM (SELECT * REPLACE ({_CANON} AS GAME_ID) FROM player_box WHERE PLAYER_ID IS NOT NULL) x) y
+       WHERE rn = 1 GROUP BY GAME_ID, PLAYER_ID)"""
+
+
 def player_minutes_job(spark: SparkSession, root: str) -> DataFrame:
     """Player rows with clock minutes as decimals and whether the player took part."""
     return P.player_minutes(feed(spark, root, "player_box"))
@@ -135,10 +148,15 @@ FROM specs WHERE PLAYER_ID IN (SELECT PERSON_ID FROM player_directory
                                WHERE TRY_CAST(trim(TO_YEAR) AS INTEGER) > 2013)"""
 
 
-def _top_stats(spark: SparkSession, root: str, season: int, k: int) -> DataFrame:
-    games = load_games(spark, root)
+def _top_players(spark: SparkSession, root: str, seasons: Sequence[int], k: int,
+                 season_type: str = "Regular Season") -> DataFrame:
     specs = P.season_specs(feed(spark, root, "player_career"), feed(spark, root, "player_bio"))
-    return P.top_player_stats(games, feed(spark, root, "player_box"), specs, season, k)
+    return P.season_top_players(load_games(spark, root), feed(spark, root, "player_box"), specs,
+                                seasons, k, season_type)
+
+
+def _top_stats(spark: SparkSession, root: str, season: int, k: int) -> DataFrame:
+    return _top_players(spark, root, [season], k).drop("SEASON", "HOME_TEAM_WIN")
 
 
 def top_player_stats_job(spark: SparkSession, root: str, season: int = 2021,
@@ -149,8 +167,8 @@ def top_player_stats_job(spark: SparkSession, root: str, season: int = 2021,
 
 def _top_stats_sql(season: int, k: int) -> str:
     label = f"{season}-{(season + 1) % 100:02d}"
-    return ("WITH " + GAMES_SQL_CTE + "," + _PLAYER_ROWS_CTE + "," + _SPECS_CTE + f""",
-m AS (SELECT GAME_ID, TEAM_ID, PLAYER_ID, {_minutes_sql('MIN')} AS MINUTES FROM pr),
+    return ("WITH " + GAMES_SQL_CTE + "," + _CURRENT_PLAYERS_CTE + "," + _SPECS_CTE + f""",
+m AS (SELECT GAME_ID, TEAM_ID, PLAYER_ID, {_minutes_sql('MIN')} AS MINUTES FROM cp),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY GAME_ID, TEAM_ID
                                         ORDER BY MINUTES DESC NULLS LAST, PLAYER_ID) AS INTEGER) AS RANK
       FROM m),
@@ -184,10 +202,41 @@ FROM t GROUP BY GAME_ID, SIDE""")
 
 def feature_correlations(spark: SparkSession, root: str, season: int = 2021, k: int = 5) -> DataFrame:
     """Pearson correlations of top-5 players' season attributes and the home-win label."""
-    stats = _top_stats(spark, root, season, k)
-    games = load_games(spark, root).select("GAME_ID", F.col("HOME_TEAM_WIN").alias("LABEL"))
-    rows = stats.join(games, "GAME_ID")
-    return correlation_matrix(rows, P.CAREER_STATS + ["HEIGHT_CM", "WEIGHT", "SEASON_EXP", "LABEL"])
+    rows = _top_players(spark, root, [season], k).withColumnRenamed("HOME_TEAM_WIN", "LABEL")
+    return correlation_matrix(rows, [*P.PLAYER_ATTRIBUTES, "LABEL"])
+
+
+def player_slot_dataset(spark: SparkSession, root: str, season: int = 2021, k: int = 8,
+                        attributes: Sequence[str] = P.PLAYER_ATTRIBUTES,
+                        season_type: str = "Regular Season") -> DataFrame:
+    """One wide training row per game of a season: the home-win label and all
+    attributes of both sides' eight players with most minutes."""
+    return P.player_slots(_top_players(spark, root, [season], k, season_type), k, attributes)
+
+
+def multi_season_dataset(spark: SparkSession, root: str, seasons: Sequence[int] = tuple(range(2013, 2023)),
+                         k: int = 3, attributes: Sequence[str] = P.CORE_ATTRIBUTES,
+                         season_type: str = "Regular Season") -> DataFrame:
+    """One wide training row per game of ten seasons, with the core attributes
+    of both sides' three players with most minutes, each from the game's season."""
+    return P.player_slots(_top_players(spark, root, seasons, k, season_type), k, attributes)
+
+
+def player_pregame_form(spark: SparkSession, root: str) -> DataFrame:
+    """Every player listed in a regular-season game with the averages of their
+    earlier games, free of hindsight."""
+    return player_form(regular_season(load_games(spark, root)), feed(spark, root, "player_box"))
+
+
+# Means over each player's earlier regular-season games.
+PLAYER_PREGAME_FORM_SQL = "WITH " + GAMES_SQL_CTE + "," + _CURRENT_PLAYERS_CTE + f""",
+r AS (SELECT cp.* REPLACE ({_minutes_sql('MIN')} AS MIN), g.GAME_DATE, g.HOME_TEAM_ID, g.HOME_TEAM_WIN
+      FROM cp JOIN games g ON cp.GAME_ID = g.GAME_ID WHERE g.SEASON_TYPE = 'Regular Season')
+SELECT GAME_ID, PLAYER_ID, TEAM_ID, CASE WHEN TEAM_ID = HOME_TEAM_ID THEN 'HOME' ELSE 'AWAY' END AS SIDE,
+       GAME_DATE, HOME_TEAM_WIN, count(PTS) OVER w AS GAMES_PLAYED,
+       {", ".join(f'coalesce(avg("{c}") OVER w, 0) AS {f}' for c, f in zip(PLAYER_FIGURES, PLAYER_FORM))}
+FROM r WINDOW w AS (PARTITION BY PLAYER_ID ORDER BY GAME_DATE, GAME_ID
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 def player_game_sides_job(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,7 @@ SEASONS = _struct(
 RAW_SCHEMAS = {
     "team_game_log": TEAM_GAME_LOG,
     "player_box": PLAYER_BOX,
+    "player_box_fixes": PLAYER_BOX,
     "player_directory": PLAYER_DIRECTORY,
     "player_bio": PLAYER_BIO,
     "player_career": PLAYER_CAREER,

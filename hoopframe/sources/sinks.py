@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
@@ -37,6 +38,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
             .select(*df.columns))
 
 
+def newest_values(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
+    """Per key, the column values of the row with the greatest ``version_col``.
+
+    Should distinct rows share that version, each column takes its greatest
+    non-null value among them. Merging part by part, repeatedly or in any order
+    therefore gives the same rows. Every column is an aggregate of its own, so
+    columns that a query doesn't use are never read.
+    """
+    rest = [c for c in df.columns if c not in keys and c != version_col]
+    newest = [F.max(F.struct(F.col(version_col), F.col(c)))[c].alias(c) for c in rest]
+    return df.groupBy(*keys).agg(F.max(version_col).alias(version_col), *newest).select(*df.columns)
+
+
+def read_seasons(spark: SparkSession, path: str, schema: StructType, years: Sequence[int]) -> DataFrame:
+    """Rows of the given seasons from a table stored by ``SEASON``.
+
+    Only the folders of these seasons are read; a season that isn't stored adds
+    no rows.
+    """
+    return spark.read.schema(schema).parquet(path).where(F.col("SEASON").isin([int(y) for y in years]))
+
+
 def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame,
                  keys: Sequence[str], version_col: str,
                  partition_cols: Sequence[str] = ()) -> DataFrame:
@@ -46,20 +69,22 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     for keys in the batch the newest of stored and batch versions wins, so a
     batch row older than the stored one never replaces it and merging the same
     batch twice changes nothing. With ``partition_cols`` only the partitions
-    touched by the batch are rewritten. Returns the merged table, read back.
+    that hold rows of the batch or its keys are rewritten. ``batch`` has the
+    table's columns; the table may still be empty. Returns the merged table,
+    read back.
     """
-    stored = spark.read.parquet(table_path)
-    batch = batch.select(*stored.columns)
+    stored = spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)
     if partition_cols:
-        touched = batch.select(*partition_cols).distinct()
+        moved = stored.join(batch.select(*keys), list(keys), "left_semi")
+        touched = batch.select(*partition_cols).unionByName(moved.select(*partition_cols)).distinct()
         affected = stored.join(touched, list(partition_cols), "left_semi")
-        merged = latest_per_key(affected.unionByName(batch), keys, version_col)
+        merged = newest_values(affected.unionByName(batch), keys, version_col)
         staged = f"{table_path.rstrip('/')}__staged"
         merged.write.mode("overwrite").parquet(staged)
-        write_partitioned(spark.read.parquet(staged), table_path, partition_cols)
+        write_partitioned(spark.read.schema(batch.schema).parquet(staged), table_path, partition_cols)
     else:
-        merged = latest_per_key(stored.unionByName(batch), keys, version_col)
+        merged = newest_values(stored.unionByName(batch), keys, version_col)
         staged = f"{table_path.rstrip('/')}__staged"
         merged.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+        spark.read.schema(batch.schema).parquet(staged).write.mode("overwrite").parquet(table_path)
+    return spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)

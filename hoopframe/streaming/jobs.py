@@ -22,7 +22,7 @@ from hoopframe.operators.form import month_block, prior_means, regroup_sides
 from hoopframe.operators.games import pair_sides, stack_sides, with_ratios
 from hoopframe.plans.games import regular_season
 from hoopframe.schemas import FORM19, PLAYER_BOX, TEAM_GAME_LOG
-from hoopframe.sources.sinks import latest_per_key
+from hoopframe.sources.sinks import latest_per_key, newest_values
 from hoopframe.streaming.tables import replace_keys, table_exists
 
 
@@ -102,10 +102,10 @@ def stream_box_scores(spark: SparkSession, landing: str, log: DataFrame, work: s
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = (batch.where(F.col("PLAYER_ID").isNotNull())
                 .withColumn("GAME_ID", canonical_game_id("GAME_ID")).select(*keep))
-        rows = latest_per_key(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at")
+        rows = newest_values(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at")
         if table_exists(spark, table):
             stored = spark.read.parquet(table).select(*keep)
-            rows = latest_per_key(
+            rows = newest_values(
                 stored.join(rows.select("GAME_ID", "PLAYER_ID"), ["GAME_ID", "PLAYER_ID"],
                             "left_semi").unionByName(rows),
                 ["GAME_ID", "PLAYER_ID"], "ingested_at")

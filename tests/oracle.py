@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 FEEDS = ["team_game_log", "player_box", "player_directory", "player_bio", "player_career",
-         "team_ratings", "teams", "seasons"]
+         "team_ratings", "teams", "seasons", "player_box_fixes"]
 
 
 def duck(root: str):
