@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions import canonical_game_id, season_from_id
-from hoopframe.sources.sinks import latest_per_key
+from hoopframe.sources.sinks import newest_values
 
 # Columns of the current team-game table, in output order.
 CURRENT_TEAM_COLUMNS = [
@@ -33,12 +33,13 @@ def current_team_rows(log: DataFrame) -> DataFrame:
     Exact repeats collapse, and of several versions the one with the latest
     ``ingested_at`` wins (remaining ties are broken by the row's values, so
     the choice never depends on row order). ``SEASON`` is the start year from
-    ``SEASON_ID``. The grouped ``max`` combines map-side before the shuffle.
+    ``SEASON_ID``. Rows are dealt by game id alone, which also serves a later
+    grouping by game, and columns that a query doesn't use are never read.
     """
     rows = (log.withColumn("GAME_ID", canonical_game_id("GAME_ID"))
             .withColumn("SEASON", season_from_id("SEASON_ID"))
             .select(*CURRENT_TEAM_COLUMNS))
-    return latest_per_key(rows, ["GAME_ID", "TEAM_ID"], "ingested_at")
+    return newest_values(rows.repartition("GAME_ID"), ["GAME_ID", "TEAM_ID"], "ingested_at")
 
 
 def distinct_player_rows(box: DataFrame, require_player: bool = True) -> DataFrame:

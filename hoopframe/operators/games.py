@@ -112,9 +112,6 @@ def team_game_rows(games: DataFrame) -> DataFrame:
         win_flag("WL").alias("WIN"), *BOX18, *RATIO6)
 
 
-TEAM_ROW_COLUMNS = (["GAME_ID", "TEAM_ID", "OPPONENT_ID", "IS_HOME", "GAME_DATE", "SEASON",
-                     "WIN"] + BOX18 + RATIO6)
-
 
 def team_season_records(games: DataFrame) -> DataFrame:
     """Per season, season type and team: games, wins and losses (overall, at

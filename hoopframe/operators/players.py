@@ -176,7 +176,8 @@ def vocabularies(games: DataFrame, box: DataFrame) -> DataFrame:
     players = (distinct_player_rows(box).groupBy(F.col("PLAYER_ID").alias("KEY_ID"))
                .agg(F.count(F.lit(1)).alias("ROWS")).withColumn("KIND", F.lit("PLAYER")))
     allk = teams.unionByName(players)
-    return positions(allk, ["KIND"], "KEY_ID").select("KIND", "KEY_ID", "POSITION", "ROWS")
+    return positions(allk, ["KIND"], "KEY_ID").select(
+        "KIND", "KEY_ID", F.col("POSITION").cast("int").alias("POSITION"), "ROWS")
 
 
 def one_hot_positions(games: DataFrame, box: DataFrame, vocab: DataFrame, start, end) -> DataFrame:

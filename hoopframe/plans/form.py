@@ -81,14 +81,14 @@ def column_moments_job(spark: SparkSession, root: str) -> DataFrame:
 def zscore_features(spark: SparkSession, root: str) -> DataFrame:
     """Each form feature standardized by the table's own mean and deviation."""
     form = form_features(spark, root).select("GAME_ID", "HOME_TEAM_WIN", *FORM_FEATURES)
-    return zscore(form, FORM_FEATURES)
+    return zscore(save_table(spark, form, "form"), FORM_FEATURES)
 
 
 def fit_apply_scaler_job(spark: SparkSession, root: str, first_test_season: int = 2021) -> DataFrame:
     """Moments learned on seasons before ``first_test_season``, applied to all rows."""
     games = regular_season(load_games(spark, root))
     form = pregame_form(games, keep_season=True)
-    form = form.withColumn("IS_TRAIN", F.col("SEASON") < first_test_season)
+    form = save_table(spark, form.withColumn("IS_TRAIN", F.col("SEASON") < first_test_season), "form")
     moments = moments_of(form.where("IS_TRAIN"), FORM_FEATURES)
     return apply_zscore(form, moments).select(
         "GAME_ID", "SEASON", "IS_TRAIN", "HOME_TEAM_WIN", *FORM_FEATURES)

@@ -159,10 +159,14 @@ def holdout_season_eval(spark: SparkSession, root: str, season: int = 2022,
     return rows.join(m).select(F.lit(season).cast("int").alias("SEASON"), "ROWS", "ACCURACY", "F1")
 
 
-def score_games(spark: SparkSession, root: str) -> DataFrame:
-    """Load the saved form forest and score every game of the form table."""
-    path, _ = train_forest_pregame(spark, root)
-    model = PipelineModel.load(f"{path}/model")
+def form_model(spark: SparkSession, root: str, path: str | None) -> PipelineModel:
+    """The form model saved at ``path``; without one, a forest is trained and saved first."""
+    return PipelineModel.load(path or f"{train_forest_pregame(spark, root)[0]}/model")
+
+
+def score_games(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Score every game of the form table with the model saved at ``model_path``."""
+    model = form_model(spark, root, model_path)
     form = form_features(spark, root).withColumn("LABEL", F.col("HOME_TEAM_WIN"))
     return M.score(model, form)
 
@@ -251,13 +255,14 @@ def linear_svm_grid(spark: SparkSession, root: str,
 
 
 def refresh_predictions(spark: SparkSession, root: str,
-                        since: datetime.date = datetime.date(2022, 10, 1)) -> DataFrame:
+                        since: datetime.date = datetime.date(2022, 10, 1),
+                        model_path: str | None = None) -> DataFrame:
     """Scheduled end-to-end run over the whole team log.
 
     Validates the raw log and writes flagged rows to a quarantine table,
     writes the current team-game table, the games table and the pre-game
-    feature table, scores games from ``since`` on with the forest saved by
-    the form workflow, and writes the predictions. Every table is written
+    feature table, scores games from ``since`` on with the model saved at
+    ``model_path`` (without one, a forest is trained), and writes the predictions. Every table is written
     whole, so a rerun on the same input writes the same tables.
     """
     from hoopframe.operators.form import pregame_form
@@ -274,8 +279,7 @@ def refresh_predictions(spark: SparkSession, root: str,
                        f"{folder}/games")
     features = save_table(spark, pregame_form(regular_season(games)), "features", (),
                           f"{folder}/features")
-    model_folder, _ = train_forest_pregame(spark, root)
-    model = PipelineModel.load(f"{model_folder}/model")
+    model = form_model(spark, root, model_path)
     recent = features.where(F.col("GAME_DATE") >= F.lit(since)).withColumn("LABEL", F.col("HOME_TEAM_WIN"))
     scored = M.score(model, recent, keep=("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID"))
     return save_table(spark, scored, "predictions", (), f"{folder}/predictions")

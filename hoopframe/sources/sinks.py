@@ -24,6 +24,50 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever store it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def _staging(path: str) -> str:
+    return f"{path.rstrip('/')}__staged"
+
+
+def _publish(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> None:
+    rows = spark.read.parquet(_staging(path))
+    if partition_cols:
+        write_partitioned(rows, path, partition_cols)
+    else:
+        rows.write.mode("overwrite").parquet(path)
+    # An empty staging table says that nothing is left to publish.
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(_staging(path))
+
+
+def replace_staged(spark: SparkSession, rows: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
+    """Replace the partitions of ``path`` that ``rows`` holds, or the whole table.
+
+    ``rows`` may be read from ``path`` itself. They are complete in a staging
+    table beside it before any stored file goes, so a job that dies in between
+    loses nothing: ``finish_replacement`` publishes them again.
+    """
+    rows.write.mode("overwrite").parquet(_staging(path))
+    _publish(spark, path, partition_cols)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_cols: Sequence[str] = ()) -> bool:
+    """Complete a replacement that a crash cut short; returns whether there was one.
+
+    A staging table that was itself cut short is ignored: until it is complete,
+    the stored table is untouched.
+    """
+    staged = _staging(path)
+    if not path_exists(spark, f"{staged}/_SUCCESS") or spark.read.parquet(staged).isEmpty():
+        return False
+    _publish(spark, path, partition_cols)
+    return True
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version_col``.
 
@@ -70,21 +114,17 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     batch row older than the stored one never replaces it and merging the same
     batch twice changes nothing. With ``partition_cols`` only the partitions
     that hold rows of the batch or its keys are rewritten. ``batch`` has the
-    table's columns; the table may still be empty. Returns the merged table,
-    read back.
+    table's columns; the table may still be empty. A merge that an earlier job
+    left unfinished is completed first. Returns the merged table, read back.
     """
+    finish_replacement(spark, table_path, partition_cols)
     stored = spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)
     if partition_cols:
         moved = stored.join(batch.select(*keys), list(keys), "left_semi")
         touched = batch.select(*partition_cols).unionByName(moved.select(*partition_cols)).distinct()
         affected = stored.join(touched, list(partition_cols), "left_semi")
         merged = newest_values(affected.unionByName(batch), keys, version_col)
-        staged = f"{table_path.rstrip('/')}__staged"
-        merged.write.mode("overwrite").parquet(staged)
-        write_partitioned(spark.read.schema(batch.schema).parquet(staged), table_path, partition_cols)
     else:
         merged = newest_values(stored.unionByName(batch), keys, version_col)
-        staged = f"{table_path.rstrip('/')}__staged"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.schema(batch.schema).parquet(staged).write.mode("overwrite").parquet(table_path)
+    replace_staged(spark, merged, table_path, partition_cols)
     return spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)

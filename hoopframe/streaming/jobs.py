@@ -9,7 +9,7 @@ again with the same work folder, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,8 @@ from hoopframe.operators.form import month_block, prior_means, regroup_sides
 from hoopframe.operators.games import pair_sides, stack_sides, with_ratios
 from hoopframe.plans.games import regular_season
 from hoopframe.schemas import FORM19, PLAYER_BOX, TEAM_GAME_LOG
-from hoopframe.sources.sinks import latest_per_key, newest_values
-from hoopframe.streaming.tables import replace_keys, table_exists
+from hoopframe.sources.sinks import finish_replacement, latest_per_key, newest_values
+from hoopframe.streaming.tables import BUCKET, replace_keys, table_exists
 
 
 def landing_stream(spark: SparkSession, landing: str, schema, max_files: int = 1) -> DataFrame:
@@ -32,8 +32,14 @@ def landing_stream(spark: SparkSession, landing: str, schema, max_files: int = 1
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str) -> None:
-    """Process everything that has landed, micro-batch by micro-batch, then stop."""
+                  checkpoint: str, name: str, tables: Sequence[str]) -> None:
+    """Process everything that has landed, micro-batch by micro-batch, then stop.
+
+    ``tables`` are those that ``handler`` keeps up to date. Should an earlier run
+    have died while replacing rows of one, that replacement is completed first.
+    """
+    for path in tables:
+        finish_replacement(stream.sparkSession, path, [BUCKET])
     q = (stream.writeStream.queryName(name).foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -76,7 +82,7 @@ def stream_team_game_log(spark: SparkSession, landing: str, work: str) -> DataFr
         merge_team_rows(spark, current, batch)
 
     run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "team_game_log_ingest")
+                  f"{work}/checkpoint", "team_game_log_ingest", [current])
     return current_rows(spark, current)
 
 
@@ -112,7 +118,7 @@ def stream_box_scores(spark: SparkSession, landing: str, log: DataFrame, work: s
         replace_keys(spark, table, rows, ["GAME_ID", "PLAYER_ID"], ["GAME_ID"])
 
     run_available(landing_stream(spark, landing, PLAYER_BOX), handle,
-                  f"{work}/checkpoint", "player_box_ingest")
+                  f"{work}/checkpoint", "player_box_ingest", [table])
     stored = spark.read.parquet(table)
     return stored.join(seasons, "GAME_ID").select(
         "GAME_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
@@ -153,7 +159,7 @@ def stream_team_averages(spark: SparkSession, landing: str, work: str) -> DataFr
         replace_keys(spark, out, avgs, ["TEAM_ID"])
 
     run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "team_averages")
+                  f"{work}/checkpoint", "team_averages", [current_path, out])
     return spark.read.parquet(out).select("TEAM_ID", "GAMES_PLAYED", *FORM19)
 
 
@@ -194,7 +200,7 @@ def stream_prior_mean(spark: SparkSession, landing: str, work: str) -> DataFrame
         replace_keys(spark, out, _team_prior_rows(cur, teams).select(*PRIOR_COLUMNS), ["TEAM_ID"])
 
     run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "prior_means")
+                  f"{work}/checkpoint", "prior_means", [current_path, out])
     return spark.read.parquet(out).select(*PRIOR_COLUMNS)
 
 
@@ -225,5 +231,5 @@ def stream_score_games(spark: SparkSession, landing: str, model_path: str, work:
         replace_keys(spark, out, scored, ["GAME_ID"])
 
     run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "score_games")
+                  f"{work}/checkpoint", "score_games", [current_path, out])
     return spark.read.parquet(out).select("GAME_ID", "PROBABILITY", "PREDICTION", "LABEL")

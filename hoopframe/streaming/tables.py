@@ -1,17 +1,18 @@
 """Keyed replacement of rows in a Parquet table split into hash buckets.
 
-Only the buckets holding touched keys are rewritten, via dynamic partition
-overwrite; every other bucket folder is left as it is.
+Only the buckets holding touched keys are rewritten; every other bucket folder
+is left as it is. Large buckets are written by several tasks.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopframe.sources.sinks import replace_staged, write_partitioned
+
 BUCKETS = 64
 BUCKET = "_bucket"
 
@@ -40,23 +41,10 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key_cols: Sequ
     bucket_cols = list(bucket_cols or key_cols)
     new = rows.withColumn(BUCKET, bucket_of(bucket_cols))
     if not table_exists(spark, path):
-        new.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        write_partitioned(new, path, [BUCKET])
         return
     stored = spark.read.schema(new.schema).parquet(path)
     touched = new.select(BUCKET).distinct()
     keys = new.select(*key_cols).distinct()
     kept = stored.join(touched, BUCKET, "left_semi").join(keys, list(key_cols), "left_anti")
-    staged = f"{path.rstrip('/')}__staged"
-    kept.unionByName(new).write.mode("overwrite").parquet(staged)
-    (spark.read.schema(new.schema).parquet(staged).repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-
-
-def read_bucketed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-def ensure_folder(path: str) -> str:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    replace_staged(spark, kept.unionByName(new), path, [BUCKET])

@@ -11,6 +11,7 @@ from hoopframe.plans.reports import (
     unpaired_games,
 )
 from hoopframe.schemas import PLAYER_BOX
+from hoopframe.plans.games import load_games
 from tests.builders import game, log_df, team_row
 
 A, B, C = (1, "AAA"), (2, "BBB"), (3, "CCC")
@@ -127,3 +128,11 @@ def test_pairing_drops_ambiguous_games(spark):
     # Only ids missing a side are listed; two home rows still leave both sides present.
     assert got == {"0022100006"}
     assert not got & {g["GAME_ID"] for g in games}
+
+
+def test_game_ids_alone_read_few_columns_and_shuffle_once(spark, sf001):
+    games = load_games(spark, sf001).select("GAME_ID")
+    plan = games._jdf.queryExecution().executedPlan().toString()
+    read = plan[plan.index("ReadSchema: struct<"):].split(">")[0]
+    assert {c.split(":")[0] for c in read.split("struct<")[1].split(",")} == {"GAME_ID", "TEAM_ID", "MATCHUP", "ingested_at"}
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -9,6 +9,9 @@ from hoopframe.ml import models as M
 from hoopframe.ml.metrics import confusion_metrics
 from hoopframe.ml.scaling import fit_population_scaler
 from hoopframe.ml.split import stratified_folds, train_test_split
+from hoopframe.plans import models
+from hoopframe.plans.form import form_features
+from hoopframe.schemas import FORM_FEATURES
 
 
 def test_split_is_stable_and_sized(spark):
@@ -82,3 +85,16 @@ def test_network_runs_and_scores_every_row(spark):
     scored = M.score(model, t)
     assert scored.count() == 400
     assert confusion_metrics(scored).first()["ACCURACY"] > 0.7
+
+
+def test_scoring_jobs_use_the_saved_model(spark, sf001, tmp_path, monkeypatch):
+    form = form_features(spark, sf001).withColumn("LABEL", F.col("HOME_TEAM_WIN").cast("double")).cache()
+    M.fit_logistic(form, FORM_FEATURES).save(str(tmp_path / "model"))
+    monkeypatch.setattr(models, "train_forest_pregame", lambda *_: pytest.fail("trained a model"))
+    scored = {r["GAME_ID"]: r for r in models.score_games(spark, sf001, str(tmp_path / "model")).collect()}
+    assert len(scored) == form.count()
+    assert all(0 <= r["PROBABILITY"] <= 1 and r["PREDICTION"] == int(r["PROBABILITY"] > 0.5) for r in scored.values())
+    since = form.agg(F.percentile_approx(F.col("GAME_DATE"), 0.5)).first()[0]
+    recent = models.refresh_predictions(spark, sf001, since, str(tmp_path / "model")).collect()
+    assert len(recent) == form.where(F.col("GAME_DATE") >= since).count() > 0
+    assert all(abs(r["PROBABILITY"] - scored[r["GAME_ID"]]["PROBABILITY"]) < 1e-9 for r in recent)

@@ -2,13 +2,15 @@
 
 import datetime
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopframe.sources.csv import read_csv, write_csv
-from hoopframe.sources.sinks import latest_per_key, merge_latest, write_partitioned
+from hoopframe.sources import sinks
+from hoopframe.sources.sinks import finish_replacement, latest_per_key, merge_latest, write_partitioned
 
 SCHEMA = "GAME_ID string, GAME_DATE date, SEASON int, PCT double, NAME string, N long"
 
@@ -27,6 +29,16 @@ def test_csv_round_trip_restores_types(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_keeps_empty_texts_line_breaks_and_backslashes_apart(spark):
+    texts = [None, "", " both sides ", "two\nlines\r\n", "C:\\new", "a\\\\n", 'end\\', '"\\"', "\\\n,"]
+    df = spark.createDataFrame(list(enumerate(texts)), "N long, NAME string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/texts"
+    write_csv(df, path)
+    assert [r["NAME"] for r in read_csv(spark, path, df.schema).orderBy("N").collect()] == texts
+    lines = sum(spark.read.text(path).groupBy(F.input_file_name()).count().select("count").toPandas()["count"] - 1)
+    assert lines == len(texts)
+
+
 def test_csv_ignores_index_column_and_repairs_ids(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "part.csv"), "w") as fh:
@@ -63,3 +75,24 @@ def test_latest_per_key_and_idempotent_merge(spark):
     assert [(r["K"], r["V"]) for r in once] == [(1, "a2"), (2, "b"), (3, "c")]
     direct = latest_per_key(spark.createDataFrame(stored + batch, schema), ["K"], "TS").collect()
     assert sorted(direct) == once
+
+
+@pytest.mark.parametrize("parts", [[], ["P"]])
+def test_a_replacement_cut_short_loses_no_rows(spark, monkeypatch, parts):
+    path = tempfile.mkdtemp(prefix="crash-") + "/t"
+    schema, day = "K long, V string, P int, TS timestamp", datetime.datetime
+    write_partitioned(spark.createDataFrame([(k, "old", k % 2, day(2021, 1, 1)) for k in range(6)], schema), path, ["P"] if parts else [])
+    batch = spark.createDataFrame([(1, "new", 1, day(2021, 2, 1))], schema)
+
+    def dies_after_removing_files(spark, path, partition_cols):
+        shutil.rmtree(f"{path}/P=1" if partition_cols else path)
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_publish", dies_after_removing_files)
+        with pytest.raises(RuntimeError):
+            merge_latest(spark, path, batch, ["K"], "TS", parts)
+    assert finish_replacement(spark, path, parts)
+    assert not finish_replacement(spark, path, parts)
+    stored = {r["K"]: r["V"] for r in spark.read.schema(schema).parquet(path).collect()}
+    assert stored == {k: "new" if k == 1 else "old" for k in range(6)}

@@ -72,3 +72,13 @@ def test_positions_equal_global_rank(spark):
     for kind in ("k1", "k2"):
         mine = sorted((r["KEY_ID"], r["POSITION"]) for r in got if r["KIND"] == kind)
         assert [p for _, p in mine] == list(range(len(mine)))
+
+
+def test_positions_of_clustered_repeated_and_absent_keys(spark):
+    keys = [*range(3000), 10 ** 12, 10 ** 12 + 1, None]
+    df = spark.createDataFrame([(k,) for k in keys], "KEY_ID long")
+    got = {r["KEY_ID"]: r["POSITION"] for r in positions(df, [], "KEY_ID", buckets=32).collect()}
+    assert got == {k: i for i, k in enumerate(keys)}
+    assert positions(df.limit(0), [], "KEY_ID").count() == 0
+    same = positions(spark.createDataFrame([(7,)] * 5, "KEY_ID long"), [], "KEY_ID").collect()
+    assert sorted(r["POSITION"] for r in same) == list(range(5))
