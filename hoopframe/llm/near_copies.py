@@ -6,6 +6,11 @@ least hash are taken together in the order in which the text has them: texts
 agree on such a sketch only if they share these shingles and their order, so
 agreement follows edit similarity rather than the mere set of words.
 
+Short texts have too few shingles for that: one changed word touches most
+selections. They meet by single shingles instead. With all shingles in one fixed
+order, two similar texts must share one among the first few of each, so none of
+their pairs is missed. Widespread shingles come last in that order.
+
 Texts that agree on a sketch are compared with the most central of them, the
 text that agrees with most others. The comparison aligns both shingle sequences
 within a diagonal band. Most texts of a sketch pass. The others may still be near copies of any text
@@ -19,11 +24,12 @@ copies costs no more than one of them.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +40,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 56
 SKETCH_SHINGLES = 8
+#: Texts of up to so many shingles meet all their near copies by single shingles.
+SHORT_SHINGLES = 32
+#: The longest text that can be a near copy of a short one.
+NEAR_SHORT = int(SHORT_SHINGLES / SIMILARITY + 1e-9)
 
 _SPACES = bytes(32 if c < 33 else c for c in range(256))
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -96,18 +106,17 @@ def shingles(text: str) -> np.ndarray:
 
 
 def sketches(labelled: np.ndarray) -> np.ndarray:
-    """One hash for each sketch: the shingles of least hash, taken in text order."""
-    n = len(labelled)
-    if not n:
+    """One hash for each sketch: the shingles of least hash, taken in text order. Short texts have none."""
+    n, take = len(labelled), SKETCH_SHINGLES
+    if n <= SHORT_SHINGLES:
         return np.zeros(0, np.int64)
-    take = min(SKETCH_SHINGLES, n)
     out = np.empty(SKETCHES, np.uint64)
     block = max(1, min(SKETCHES, (1 << 20) // n))
     for k in range(0, SKETCHES, block):
         seeds = _SEEDS[k:k + block, None]
         hashes = (labelled ^ seeds) * (seeds | np.uint64(1))
         hashes ^= hashes >> np.uint64(32)
-        least = np.argpartition(hashes, take - 1, axis=1)[:, :take] if take < n else np.tile(np.arange(n), (len(seeds), 1))
+        least = np.argpartition(hashes, take - 1, axis=1)[:, :take]
         picked = labelled[np.sort(least, axis=1)]
         joined = seeds[:, 0].copy()
         for column in range(take):
@@ -116,6 +125,18 @@ def sketches(labelled: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def leading(labelled: np.ndarray, widespread: np.ndarray) -> np.ndarray:
+    """The shingles of which any near copy shares one: the first by value, ``widespread`` ones last.
+
+    A near copy lacks at most a fifth of a text's shingles, so one more than that is enough.
+    """
+    n = len(labelled)
+    if not n:
+        return labelled
+    order = np.lexsort((labelled, np.isin(labelled, widespread)))
+    return labelled[order[:n - ceil(SIMILARITY * n - 1e-9) + 1]]
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles in common order over all shingles of both texts, or 0 if below ``least``.
 
@@ -146,13 +167,15 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return similarity if similarity >= least - 1e-9 else 0.0
 
 
-@F.pandas_udf(T.StructType().add("shingles", T.BinaryType()).add("sketches", T.ArrayType(T.LongType())))
+@F.pandas_udf(T.StructType().add("shingles", T.BinaryType()).add("sketches", T.ArrayType(T.LongType()))
+              .add("short", T.ArrayType(T.LongType())))
 def _sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         # For the alignment within a pair, half of each hash tells shingles apart.
         found = [shingles(text or "") for text in texts]
         yield pd.DataFrame({"shingles": [(x >> np.uint64(32)).astype("<u4").tobytes() for x in found],
-                            "sketches": [sketches(x) for x in found]})
+                            "sketches": [sketches(x) for x in found],
+                            "short": [x[:len(x) if len(x) <= NEAR_SHORT else 0].view(np.int64) for x in found]})
 
 
 @F.pandas_udf(T.DoubleType())
@@ -212,6 +235,28 @@ def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _widespread(texts: DataFrame, most: int = 10_000, least: int = 100) -> np.ndarray:
+    """The shingles that are in more than ``least`` short texts and make up more than one in ``most`` of all their shingles.
+
+    There are fewer than ``most`` of them, however large the corpus.
+    """
+    total = texts.agg(F.sum(F.size("short"))).first()[0] or 0
+    each = texts.select(F.explode("short").alias("shingle")).groupBy("shingle").count()
+    found = each.where(F.col("count") > max(least, total / most)).select("shingle").collect()
+    return np.array(sorted(r["shingle"] for r in found), np.int64)
+
+
+def _meeting_points(widespread: np.ndarray) -> Callable[[Column | str], Column]:
+    """The leading shingles of a short text, as a column function."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def points(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([leading(np.asarray(x, np.int64), widespread) for x in texts], dtype=object)
+
+    return points
+
+
 def _with_centre(met: DataFrame) -> DataFrame:
     """Rows ``sketch, id`` with the most central text of each sketch.
 
@@ -264,8 +309,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = stored(spark, texts.select("id", "h", "g").join(first, ["h", "g"]).select("id", "first").distinct(), "copies")
     ones = first.select(F.col("first").alias("id"))
 
-    one_each = texts.select("id", "sketches").join(ones, "id", "left_semi").dropDuplicates(["id"])
-    met = stored(spark, one_each.select("id", F.explode("sketches").alias("sketch")), "sketches")
+    points = _meeting_points(_widespread(texts))
+    one_each = texts.select("id", "sketches", "short").join(ones, "id", "left_semi").dropDuplicates(["id"])
+    met = one_each.select("id", F.concat("sketches", points("short")).alias("all")).select("id", F.explode("all").alias("sketch"))
+    met = stored(spark, met, "sketches")
     met = stored(spark, _with_centre(met), "meetings")
     # Most texts meet nobody, and only the others' shingles are needed from here on.
     sequences = texts.select("id", "shingles").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
