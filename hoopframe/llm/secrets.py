@@ -2,14 +2,16 @@
 
 Patterns find candidates in every whole text. Each candidate's value is hashed
 and the hashes are counted over the corpus by distinct repositories and
-distinct owners. A value that several owners publish is a copied example; one
-that a single owner holds, and that looks like a key, may be live. Credentials
-written in a known form are always reported; long mixed strings without such a
-form are reported only where they are owner-specific.
+distinct owners. A value that several owners publish is a copied example; any
+other may be live. Credentials written in a known form are always reported; long
+mixed strings without such a form are reported only where they look like a key
+and are owner-specific.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +57,13 @@ def opaque_spans(text: Column, base: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, repository: list[str] | None = None, owner: list[str] | None = None,
-                 copied_owners: int = 3) -> DataFrame:
-    """``doc_id, base, spans, live`` for every row of ``docs``.
+                 copied_owners: int = 3, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``base, spans, live`` for every row of ``docs``.
 
     ``base`` holds the credentials in a known form. ``spans`` adds opaque
-    strings that only one owner has. ``live`` holds the spans whose value fewer
-    than ``copied_owners`` owners publish and that look like real keys.
+    strings that only one owner has. ``live`` holds those of ``spans`` whose value
+    fewer than ``copied_owners`` owners publish, however simple it is: a weak
+    password is a password.
     ``repository`` and ``owner`` name the columns that tell repositories and
     owners apart; by default a source is an owner, and its documents in one
     language are a repository. Rows without an owner count as one more owner.
@@ -72,11 +75,11 @@ def find_secrets(docs: DataFrame, repository: list[str] | None = None, owner: li
     """
     owner, repository = owner or ["source"], repository or ["source", "lang"]
     identity = lambda columns: F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    scanned = (docs.select("doc_id", identity(owner).alias("owner"), identity(repository).alias("repository"),
+    scanned = (docs.select(*keep, identity(owner).alias("owner"), identity(repository).alias("repository"),
                            whole_text().alias("text"))
                .withColumn("base", base_spans(F.col("text")))
                .withColumn("opaque", opaque_spans(F.col("text"), F.col("base")))
-               .select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", "base", "opaque"))
+               .select(F.monotonically_increasing_id().alias("row"), *keep, "owner", "repository", "base", "opaque"))
     scanned = stored(docs.sparkSession, scanned, "secret-candidates")
 
     each = (scanned.where((F.size("base") > 0) | (F.size("opaque") > 0))
@@ -87,12 +90,12 @@ def find_secrets(docs: DataFrame, repository: list[str] | None = None, owner: li
                                     F.count_distinct("repository").alias("repositories")))
     judged = each.join(spread, "value").groupBy("row").agg(
         F.collect_list(F.when((F.col("span.kind") == "opaque") & (F.col("owners") == 1), F.col("span"))).alias("added"),
-        F.collect_list(F.when((F.col("owners") < copied_owners) & _live_looking(_value(F.col("span")))
+        F.collect_list(F.when((F.col("owners") < copied_owners)
                               & ((F.col("span.kind") != "opaque") | (F.col("owners") == 1)),
                               F.col("span"))).alias("live"))
     whole = lambda name: F.coalesce(F.col(name), no_spans())
     return scanned.join(judged, "row", "left").select(
-        "doc_id", "base", in_order(F.concat("base", whole("added")), KINDS).alias("spans"),
+        *keep, "base", in_order(F.concat("base", whole("added")), KINDS).alias("spans"),
         in_order(whole("live"), KINDS).alias("live"))
 
 
@@ -100,11 +103,12 @@ def without_secrets(docs: DataFrame, copied_owners: int = 3) -> DataFrame:
     """``docs`` with credentials replaced by their kind and ``n_chars``, if there, brought up to date.
 
     Values that many owners publish are examples and stay. A row is told by its
-    id and text, so repeated rows are treated alike.
+    id, which may be absent or repeated, and its text.
     """
-    found = (find_secrets(docs, copied_owners=copied_owners).where(F.size("live") > 0)
-             .groupBy("doc_id").agg(F.max("live").alias("_live")))
-    joined = docs.join(found, "doc_id", "left")
+    keyed = docs.withColumn("_digest", F.sha2(whole_text(), 256))
+    found = (find_secrets(keyed, copied_owners=copied_owners, keep=["doc_id", "_digest"]).where(F.size("live") > 0)
+             .groupBy(F.col("doc_id").alias("_id"), F.col("_digest").alias("_of")).agg(F.max("live").alias("_live")))
+    joined = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_of")), "left")
     text = F.when(F.col("_live").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_live")))
     changed = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
