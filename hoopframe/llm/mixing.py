@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hoopframe.llm.tables import bounded_sample, corpus_table, stored, whole_text
+from hoopframe.llm.tables import corpus_table, stored, whole_text
 
 
 def _words() -> Column:
@@ -60,32 +60,40 @@ class DomainModel:
         return docs.withColumn(out, F.transform("_raised", lambda x: x / F.col("_whole"))).drop(*[name for name, _ in steps])
 
 
-def learn_domains(labelled: DataFrame, domain: str, sample_rows: int = 4000, words_each: int = 40) -> DomainModel:
-    """Fit the classifier on at most ``sample_rows`` rows whose ``domain`` is known.
+def learn_domains(labelled: DataFrame, domain: str, sample_rows: int = 1000, words_each: int = 40) -> DomainModel:
+    """Fit the classifier on about ``sample_rows`` rows of every ``domain``, all rows of a smaller one.
 
-    For each domain the ``words_each`` words are kept that most more of its
+    Domains and their sizes are counted over all rows, so the rarest is known,
+    too. For each domain the ``words_each`` words are kept that most more of its
     documents hold than of the others. Only these counts reach the driver.
     """
-    known = labelled.where(F.col(domain).isNotNull())
-    # Bounded by sample_rows, hence small enough to send to every task.
-    ids = F.broadcast(bounded_sample(known.select("doc_id").distinct(), "doc_id", sample_rows))
-    rows = known.join(ids, "doc_id", "left_semi").select(F.col(domain).cast("string").alias("domain"), F.array_distinct(_words()).alias("words"))
-    rows = stored(labelled.sparkSession, rows, "domain-sample")
-    sizes = {r["domain"]: r["n"] for r in rows.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-    domains, total = sorted(sizes), sum(sizes.values())
+    known = labelled.where(F.col(domain).isNotNull()).withColumn("_domain", F.col(domain).cast("string"))
+    whole = {r["_domain"]: r["count"] for r in known.groupBy("_domain").count().collect()}
+    domains, everything = sorted(whole), sum(whole.values())
     if not domains:
         return DomainModel(["all"], [], [0.0], [[]])
-    each = rows.select("domain", F.explode("words").alias("word")).where("word != ''").groupBy("word").pivot("domain", domains).count().fillna(0)
-    held = sum((F.col(f"`{d}`") for d in domains), F.lit(0))
-    lead = lambda d: F.col(f"`{d}`") / sizes[d] - (held - F.col(f"`{d}`")) / max(1, total - sizes[d])
-    ranked = each.select("word", F.array(*[F.col(f"`{d}`") for d in domains]).alias("held"),
-                         F.posexplode(F.array(*map(lead, domains))).alias("domain", "lead"))
+    # Domains go by their place: names may differ in case only.
+    place = F.array_position(F.array(*map(F.lit, domains)), F.col("_domain")).cast("int")
+    part = F.element_at(F.array(*[F.lit(min(1.0, sample_rows / whole[d])) for d in domains]), place)
+    drawn = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 30)) < part * float(1 << 30)
+    rows = known.where(drawn).select(place.alias("domain"), F.array_distinct(_words()).alias("words"))
+    rows = stored(labelled.sparkSession, rows, "domain-sample")
+    counted = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+    places = range(1, len(domains) + 1)
+    sizes = [counted.get(k, 1) for k in places]
+    total = sum(sizes)
+    each = (rows.select("domain", F.explode("words").alias("word")).where("word != ''")
+            .groupBy("word").pivot("domain", list(places)).count().fillna(0))
+    held = sum((F.col(f"`{k}`") for k in places), F.lit(0))
+    lead = lambda k: F.col(f"`{k}`") / sizes[k - 1] - (held - F.col(f"`{k}`")) / max(1, total - sizes[k - 1])
+    ranked = each.select("word", F.array(*[F.col(f"`{k}`") for k in places]).alias("held"),
+                         F.posexplode(F.array(*map(lead, places))).alias("domain", "lead"))
     top = Window.partitionBy("domain").orderBy(F.desc("lead"), "word")
     best = (ranked.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= words_each)
             .select("word", "held").distinct().orderBy("word").collect())
-    shares = [[(r["held"][k] + 0.1) / (sizes[d] + 0.2) for r in best] for k, d in enumerate(domains)]
+    shares = [[(r["held"][k] + 0.1) / (size + 0.2) for r in best] for k, size in enumerate(sizes)]
     return DomainModel(domains, [r["word"] for r in best],
-                       [log(sizes[d] / total) + sum(log(1 - p) for p in shares[k]) for k, d in enumerate(domains)],
+                       [log(whole[d] / everything) + sum(log(1 - p) for p in shares[k]) for k, d in enumerate(domains)],
                        [[log(p / (1 - p)) for p in row] for row in shares])
 
 
@@ -149,8 +157,12 @@ def rated(docs: DataFrame, weights: Mapping[str, float] | None = None, domain: s
     Without ``weights`` the targets lie between the present shares (evenness 0)
     and equal ones (evenness 1). Absent texts are empty and have no tokens; rows
     without a domain are classified like all others. Repeated rows each count.
+    A weight for a domain without documents is an error.
     """
     model = learn_domains(docs, domain)
+    absent = sorted(d for d, w in (weights or {}).items() if w > 0 and d not in model.domains)
+    if absent:
+        raise ValueError(f"no documents of these domains, which have a target weight: {', '.join(absent)}")
     sized = model.classify(docs.withColumn("tokens", F.when(F.trim(whole_text()) == "", 0).otherwise(F.size(_words()))))
     members = stored(docs.sparkSession, sized.select("tokens", "domains"), "domain-members")
     if weights is None:
