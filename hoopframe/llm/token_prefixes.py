@@ -18,7 +18,9 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -57,7 +59,11 @@ class PrefixCounter:
 
     def __init__(self, pieces: dict[str, float], remember: int = 400_000):
         self.pieces, self.remember = pieces, remember
-        self.tails = {p[i:] for p in pieces for i in range(1, len(p))}
+        finder = ahocorasick.Automaton()
+        for piece in pieces:
+            finder.add_word(piece, (piece, len(piece)))
+        finder.make_automaton()
+        self.found_in = finder.iter if pieces else lambda word: ()
         self.words: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         # No piece goes on past white space, so words don't influence one another.
@@ -83,27 +89,28 @@ class PrefixCounter:
 
     def steps(self, word: str) -> bytes:
         """By how much each character of ``word`` changes the count, as packed 32-bit integers."""
-        last, total, steps = [""], [0], []
-        pieces, tails, apart = self.pieces, self.tails, self.apart
-        for end in range(1, len(word) + 1):
-            start = end - 1
-            ends = [start]  # where pieces may begin that end here
-            while start and word[start:end] in tails:
-                start -= 1
-                if word[start:end] in pieces:
-                    ends.append(start)
-            for start in reversed(ends):
-                piece = word[start:end]
-                fits = apart.get((last[start], piece))
-                if fits or fits is None and self.stay_apart(last[start], piece):
-                    break
-            else:
-                raise ValueError(f"no piece of the vocabulary ends {word[:end]!r}")
-            last.append(piece)
-            # A character outside the vocabulary is given byte by byte.
-            total.append(total[start] + (1 if piece in pieces else len(piece.encode("utf-8"))))
-            steps.append(total[end] - total[end - 1])
-        return array("i", steps).tobytes()
+        last, total, apart = [""], [0], self.apart
+
+        def add_unknown() -> None:
+            """The next character is in no piece: it is given byte by byte."""
+            letter = word[len(last) - 1]
+            total.append(total[-1] + len(letter.encode("utf-8")))
+            last.append(letter)
+
+        # All pieces that end at a character come one after another.
+        for end, (piece, size) in self.found_in(word):
+            if len(last) > end + 1:
+                continue
+            while len(last) <= end:
+                add_unknown()
+            start = end + 1 - size
+            fits = apart.get((last[start], piece))
+            if fits or fits is None and self.stay_apart(last[start], piece):
+                last.append(piece)
+                total.append(total[start] + 1)
+        while len(last) <= len(word):
+            add_unknown()
+        return array("i", map(sub, total[1:], total)).tobytes()
 
     def counts(self, text: str) -> np.ndarray:
         """``n + 1`` counts for a text of ``n`` characters: those of its first 0, 1, ... n."""
