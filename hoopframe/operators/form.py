@@ -37,16 +37,45 @@ def id_prefix_block(id_col: str = "GAME_ID", length: int = 8) -> Column:
     return F.substring(F.col(id_col), 1, length)
 
 
+def block_totals(rows: DataFrame, part: Sequence[str], cols: Sequence[str],
+                 counted: str | None = None, sign: str | None = None) -> DataFrame:
+    """Per ``part``: the number of rows and each column's sum and non-null count.
+
+    With ``counted`` only rows count where that column isn't null. With ``sign`` rows
+    are added (1) or taken back (-1), so that totals of changes can be added to
+    earlier totals.
+    """
+    w = F.lit(1).cast("long") if sign is None else F.col(sign).cast("long")
+
+    def number(col: str | None) -> Column:
+        return F.coalesce(F.sum(w if col is None else F.when(F.col(col).isNotNull(), w)), F.lit(0).cast("long"))
+
+    return rows.groupBy(*part).agg(
+        number(counted).alias("_bn"),
+        *[F.sum(F.col(c).cast("double") * w).alias(f"_bs_{i}") for i, c in enumerate(cols)],
+        *[number(c).alias(f"_bc_{i}") for i, c in enumerate(cols)])
+
+
+def merged_totals(totals: DataFrame, part: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Totals of ``block_totals`` from several loads added up; what adds up to no rows is left out."""
+    names = [f"_b{kind}_{i}" for kind in "sc" for i in range(len(cols))]
+    return (totals.groupBy(*part).agg(*[F.sum(c).alias(c) for c in ["_bn", *names]])
+            .where(F.col("_bn") > 0))
+
+
 def prior_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                 cols: Sequence[str], block: Column | None = None,
-                count_name: str = "GAMES_PLAYED", counted: str | None = None) -> DataFrame:
+                count_name: str = "GAMES_PLAYED", counted: str | None = None,
+                totals: DataFrame | None = None) -> DataFrame:
     """Add, per row, the count of strictly earlier rows of its key and the
     mean of each column's non-null values over them (0 when there are none).
     With ``counted`` only rows count where that column isn't null.
 
     ``order`` must order a key's rows totally. ``block`` must never decrease
     along ``order``; it bounds how many rows one window task holds. With no
-    block a single window per key is used.
+    block a single window per key is used. ``rows`` is read twice, so it should be a
+    stored table. Where ``totals`` (``block_totals`` by the keys and the column that is
+    ``block``) are kept anyway, ``rows`` need only hold the blocks that are asked for.
     """
     keys, order, cols = list(keys), list(order), list(cols)
     one = F.lit(1) if counted is None else F.col(counted)
@@ -59,10 +88,7 @@ def prior_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     r = rows.withColumn(_BLOCK, block)
     part = keys + [_BLOCK]
-    totals = r.groupBy(*part).agg(
-        F.count(one).alias("_bn"),
-        *[F.sum(F.col(c).cast("double")).alias(f"_bs_{i}") for i, c in enumerate(cols)],
-        *[F.count(c).alias(f"_bc_{i}") for i, c in enumerate(cols)])
+    totals = block_totals(r, part, cols, counted) if totals is None else totals
     wb = (Window.partitionBy(*keys).orderBy(_BLOCK)
           .rowsBetween(Window.unboundedPreceding, -1))
     before = totals.select(

@@ -7,6 +7,8 @@ home row (MATCHUP contains 'vs.') with the away row (MATCHUP contains '@').
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def is_away(matchup="MATCHUP"):
     return F.col(matchup).contains("@")
 
 
-def pair_sides(current: DataFrame) -> DataFrame:
-    """Pair current team rows into games.
+def pair_sides(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Pair current team rows into games, with the home row's ``extra`` columns.
 
     A game is a canonical id with exactly one current home row and exactly
     one current away row; other ids are left out (``unpaired_games`` lists
@@ -44,7 +46,7 @@ def pair_sides(current: DataFrame) -> DataFrame:
     game id, with partial aggregation before the shuffle and no self-join.
     """
     home, away = is_home(), is_away()
-    game_cols = ["GAME_DATE", "SEASON", "SEASON_TYPE", "LEAGUE_ID"]
+    game_cols = ["GAME_DATE", "SEASON", "SEASON_TYPE", "LEAGUE_ID", *extra]
     aggs = ([F.count_if(home).alias("_n_home"), F.count_if(away).alias("_n_away")]
             + [F.max(F.when(home, F.col(c))).alias(c) for c in game_cols]
             + [F.max(F.when(home, F.col(c))).alias(f"HOME_{c}") for c in SIDE_COLUMNS]
@@ -52,7 +54,7 @@ def pair_sides(current: DataFrame) -> DataFrame:
     paired = (current.groupBy("GAME_ID").agg(*aggs)
               .where((F.col("_n_home") == 1) & (F.col("_n_away") == 1))
               .withColumn("HOME_TEAM_WIN", win_flag("HOME_WL")))
-    return paired.select(*GAME_COLUMNS, "HOME_WL", "AWAY_WL")
+    return paired.select(*GAME_COLUMNS, "HOME_WL", "AWAY_WL", *extra)
 
 
 def build_games(log: DataFrame) -> DataFrame:

@@ -55,3 +55,42 @@ def round_win_shares(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("SEASON").agg(F.sum("WINS").alias("_total"))
     return (counts.join(totals, "SEASON")
             .select("SEASON", "TEAM_ID", "WINS", (F.col("WINS") / F.col("_total")).alias("SHARE")))
+
+
+def series_changes(games: DataFrame, sign: str) -> DataFrame:
+    """Per bracket and pair of teams: games and both teams' wins, added up with each
+    game's ``sign`` (1 or -1). TEAM_ID is the pair's smaller id, OPPONENT_ID the other."""
+    home_won, home_first = F.col("HOME_WL") == "W", F.col("HOME_TEAM_ID") <= F.col("AWAY_TEAM_ID")
+    return games.groupBy("BRACKET_ID", F.least("HOME_TEAM_ID", "AWAY_TEAM_ID").alias("TEAM_ID"),
+                         F.greatest("HOME_TEAM_ID", "AWAY_TEAM_ID").alias("OPPONENT_ID")).agg(
+        F.sum(sign).alias("GAMES"),
+        F.sum(F.when(home_won == home_first, F.col(sign)).otherwise(0)).alias("WINS"),
+        F.sum(F.when(home_won != home_first, F.col(sign)).otherwise(0)).alias("OPPONENT_WINS"))
+
+
+def series_standings(changes: DataFrame, bracket: DataFrame, wins_needed: int = 4) -> DataFrame:
+    """Two rows per series, one for each team, from the summed changes of its tally.
+
+    Winners of neighbouring slots meet, so two teams can only meet in the round in which
+    their slots, halved once a round, become equal; ROUND counts from 0 and is null for a
+    team outside the bracket. ROUND_SHARE is WON over all series won in that bracket and
+    round, null while there are none.
+    """
+    series = (changes.groupBy("BRACKET_ID", "TEAM_ID", "OPPONENT_ID")
+              .agg(*[F.sum(c).alias(c) for c in ("GAMES", "WINS", "OPPONENT_WINS")]).where(F.col("GAMES") > 0))
+    slots = (bracket.select("BRACKET_ID", "SLOT", F.explode(F.array("TEAM1_ID", "TEAM2_ID")).alias("TEAM_ID"))
+             .groupBy("BRACKET_ID", "TEAM_ID").agg(F.min("SLOT").alias("SLOT")))
+    placed = (series.join(slots, ["BRACKET_ID", "TEAM_ID"], "left")
+              .join(slots.select("BRACKET_ID", F.col("TEAM_ID").alias("OPPONENT_ID"), F.col("SLOT").alias("OPPONENT_SLOT")),
+                    ["BRACKET_ID", "OPPONENT_ID"], "left"))
+    apart = F.col("SLOT").bitwiseXOR(F.col("OPPONENT_SLOT"))
+    placed = placed.withColumn("ROUND", F.when(apart == 0, 0).otherwise(F.length(F.bin(apart))))
+
+    def side(team: str, opponent: str, wins: str):
+        return F.struct(F.col(team).alias("TEAM_ID"), F.col(opponent).alias("OPPONENT_ID"), F.col("GAMES"),
+                        F.col(wins).alias("WINS"), (F.col(wins) >= wins_needed).cast("int").alias("WON"))
+
+    rows = placed.select("BRACKET_ID", "ROUND", F.inline(F.array(side("TEAM_ID", "OPPONENT_ID", "WINS"),
+                                                                 side("OPPONENT_ID", "TEAM_ID", "OPPONENT_WINS"))))
+    won = F.sum("WON").over(Window.partitionBy("BRACKET_ID", "ROUND"))
+    return rows.withColumn("ROUND_SHARE", F.try_divide(F.col("WON"), won))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from hoopframe.operators.cleaning import current_team_rows
 from hoopframe.operators.form import team_averages
 from hoopframe.operators.games import GAME_COLUMNS, build_games, pair_sides, team_game_rows
 from hoopframe.plans.common import feed, save_table
+from hoopframe.session import run_folder
+from hoopframe.sources.sinks import load_seasons
 
 # Current team rows and games, stated in SQL; the reports below build on it.
 GAMES_SQL_CTE = """
@@ -72,12 +76,20 @@ WHERE rn = 1
 """
 
 
-def ingest_team_game_log(spark: SparkSession, root: str) -> DataFrame:
+def ingest_team_game_log(spark: SparkSession, root: str, years: Sequence[int] | None = None,
+                         table: str | None = None) -> DataFrame:
     """Load the raw log with its declared schema, repair ids, keep the latest
     restatement of each team-game and write a table partitioned by season and
-    season type."""
+    season type.
+
+    With ``years`` only these seasons are loaded; in a lasting ``table`` (a path) the
+    run replaces them and leaves all other seasons as they are.
+    """
     current = current_team_rows(feed(spark, root, "team_game_log"))
-    return save_table(spark, current, "team_game_current", ["SEASON", "SEASON_TYPE"])
+    path, by = table or run_folder(spark, "team_game_current"), ["SEASON", "SEASON_TYPE"]
+    if years is None:
+        return save_table(spark, current, "team_game_current", by, path)
+    return load_seasons(spark, current, path, years, by)
 
 
 # Side-neutral team rows with per-game ratios, as a CTE over games.

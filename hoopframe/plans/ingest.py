@@ -13,11 +13,11 @@ from hoopframe.functions import (
 )
 from hoopframe.operators.cleaning import CURRENT_TEAM_COLUMNS, current_team_rows
 from hoopframe.operators.games import GAME_COLUMNS, pair_sides
-from hoopframe.plans.common import feed, save_table
+from hoopframe.plans.common import feed
 from hoopframe.session import run_folder
 from hoopframe.sources.csv import read_csv, write_csv
 from hoopframe.sources.sinks import (
-    latest_per_key, merge_latest, newest_values, read_seasons, write_partitioned,
+    latest_per_key, load_seasons, merge_latest, newest_values, read_seasons, write_partitioned,
 )
 
 
@@ -73,12 +73,16 @@ def ingest_box_scores(box: DataFrame, log: DataFrame, years=None) -> DataFrame:
     return season_box_rows(box, log, years).select(*BOX_COLUMNS)
 
 
-def ingest_box_scores_job(spark: SparkSession, root: str,
-                          years=tuple(range(2013, 2023))) -> DataFrame:
-    """Player box rows of seasons 2013 to 2022, written partitioned by season."""
+def ingest_box_scores_job(spark: SparkSession, root: str, years=tuple(range(2013, 2023)),
+                          table: str | None = None) -> DataFrame:
+    """Player box rows of the seasons ``years``, written partitioned by season.
+
+    With the path of a lasting ``table`` a run replaces just these seasons in it;
+    without one, the rows go to a folder of their own.
+    """
     rows = ingest_box_scores(feed(spark, root, "player_box"), feed(spark, root, "team_game_log"),
                              years)
-    return save_table(spark, rows, "player_box_by_season", ["SEASON"])
+    return load_seasons(spark, rows, table or run_folder(spark, "player_box_by_season"), years)
 
 
 def read_stored_seasons(spark: SparkSession, root: str, years=(2020, 2021)) -> DataFrame:

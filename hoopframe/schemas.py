@@ -103,6 +103,13 @@ SEASONS = _struct(
      ("REGULAR_START", _DT), ("PLAYOFF_START", _DT), ("SEASON_END", _DT)]
 )
 
+PLAYOFF_LOG = T.StructType([*TEAM_GAME_LOG.fields, T.StructField("BRACKET_ID", _L)])
+
+PLAYOFF_BRACKET = _struct(
+    [("BRACKET_ID", _L), ("SLOT", _L), ("SEASON_ID", _S), ("LEAGUE_ID", _S), ("TEAM1_ID", _L),
+     ("TEAM2_ID", _L)]
+)
+
 RAW_SCHEMAS = {
     "team_game_log": TEAM_GAME_LOG,
     "player_box": PLAYER_BOX,
@@ -113,4 +120,6 @@ RAW_SCHEMAS = {
     "team_ratings": TEAM_RATINGS,
     "teams": TEAMS,
     "seasons": SEASONS,
+    "playoff_log": PLAYOFF_LOG,
+    "playoff_bracket": PLAYOFF_BRACKET,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,24 +34,49 @@ def _staging(path: str) -> str:
     return f"{path.rstrip('/')}__staged"
 
 
+_GONE = "_gone"
+
+
+def _stored_folder(spark: SparkSession, path: str, values: Row) -> str:
+    """The folder of one partition."""
+    def escaped(text: str) -> str:
+        return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(text)
+    names = {c: "__HIVE_DEFAULT_PARTITION__" if v is None else escaped(str(v)) for c, v in values.asDict().items()}
+    return "/".join([path.rstrip("/"), *[f"{escaped(c)}={v}" for c, v in names.items()]])
+
+
 def _publish(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> None:
-    rows = spark.read.parquet(_staging(path))
+    staged = spark.read.parquet(_staging(path))
+    rows = staged.where(~F.col(_GONE)).drop(_GONE)
     if partition_cols:
         write_partitioned(rows, path, partition_cols)
+        parts = list(partition_cols)
+        left = staged.groupBy(*parts).agg(F.bool_and(_GONE).alias(_GONE)).where(_GONE).select(*parts)
+        # Partitions that keep no row. There are as many as folders at most.
+        for values in left.collect():
+            folder = _stored_folder(spark, path, values)
+            if path_exists(spark, folder):
+                spark.createDataFrame([], rows.drop(*parts).schema).write.mode("overwrite").parquet(folder)
     else:
         rows.write.mode("overwrite").parquet(path)
     # An empty staging table says that nothing is left to publish.
-    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(_staging(path))
+    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(_staging(path))
 
 
-def replace_staged(spark: SparkSession, rows: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
+def replace_staged(spark: SparkSession, rows: DataFrame, path: str, partition_cols: Sequence[str] = (),
+                   replaced: DataFrame | None = None) -> None:
     """Replace the partitions of ``path`` that ``rows`` holds, or the whole table.
 
-    ``rows`` may be read from ``path`` itself. They are complete in a staging
-    table beside it before any stored file goes, so a job that dies in between
-    loses nothing: ``finish_replacement`` publishes them again.
+    Partitions listed in ``replaced`` (a table of ``partition_cols``) are replaced, too:
+    those without a row in ``rows`` end up empty. ``rows`` may be read from ``path``
+    itself. They are complete in a staging table beside it before any stored file goes,
+    so a job that dies in between loses nothing: ``finish_replacement`` publishes them again.
     """
-    rows.write.mode("overwrite").parquet(_staging(path))
+    staged = rows.withColumn(_GONE, F.lit(False))
+    if replaced is not None:
+        gone = replaced.select(*partition_cols).distinct().withColumn(_GONE, F.lit(True))
+        staged = staged.unionByName(gone, allowMissingColumns=True)
+    staged.write.mode("overwrite").parquet(_staging(path))
     _publish(spark, path, partition_cols)
 
 
@@ -68,6 +93,21 @@ def finish_replacement(spark: SparkSession, path: str, partition_cols: Sequence[
     return True
 
 
+def load_seasons(spark: SparkSession, rows: DataFrame, path: str, years: Sequence[int],
+                 by: Sequence[str] = ("SEASON",)) -> DataFrame:
+    """Load ``rows`` of the seasons ``years`` into a table partitioned ``by`` season and more.
+
+    They become the only rows of these seasons, so loading again after a correction
+    leaves nothing behind; a season that now has no rows is emptied. All other seasons
+    stay as they are. Returns the loaded seasons, read back.
+    """
+    finish_replacement(spark, path, by)
+    asked = F.col("SEASON").isin([int(y) for y in years])
+    stored = spark.read.schema(rows.schema).parquet(path).where(asked).select(*by) if path_exists(spark, path) else None
+    replace_staged(spark, rows.where(asked), path, by, stored)
+    return read_seasons(spark, path, rows.schema, years).select(*rows.columns)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version_col``.
 
@@ -113,18 +153,19 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     for keys in the batch the newest of stored and batch versions wins, so a
     batch row older than the stored one never replaces it and merging the same
     batch twice changes nothing. With ``partition_cols`` only the partitions
-    that hold rows of the batch or its keys are rewritten. ``batch`` has the
+    that hold rows of the batch or its keys are rewritten, and one that loses its last
+    row to another is emptied. ``batch`` has the
     table's columns; the table may still be empty. A merge that an earlier job
     left unfinished is completed first. Returns the merged table, read back.
     """
     finish_replacement(spark, table_path, partition_cols)
     stored = spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)
     if partition_cols:
-        moved = stored.join(batch.select(*keys), list(keys), "left_semi")
-        touched = batch.select(*partition_cols).unionByName(moved.select(*partition_cols)).distinct()
+        moved = stored.join(batch.select(*keys), list(keys), "left_semi").select(*partition_cols)
+        touched = batch.select(*partition_cols).unionByName(moved).distinct()
         affected = stored.join(touched, list(partition_cols), "left_semi")
         merged = newest_values(affected.unionByName(batch), keys, version_col)
     else:
-        merged = newest_values(stored.unionByName(batch), keys, version_col)
-    replace_staged(spark, merged, table_path, partition_cols)
+        merged, moved = newest_values(stored.unionByName(batch), keys, version_col), None
+    replace_staged(spark, merged, table_path, partition_cols, moved)
     return spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)

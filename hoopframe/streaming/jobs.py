@@ -9,20 +9,24 @@ again with the same work folder, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.functions import canonical_game_id, clock_minutes, season_from_id
 from hoopframe.ml.models import score
 from hoopframe.operators.cleaning import CURRENT_TEAM_COLUMNS
-from hoopframe.operators.form import month_block, prior_means, regroup_sides
-from hoopframe.operators.games import pair_sides, stack_sides, with_ratios
+from hoopframe.operators.form import block_totals, merged_totals, prior_means, regroup_sides
+from hoopframe.operators.games import stack_sides, with_ratios
+from hoopframe.operators.results import series_changes, series_standings
 from hoopframe.plans.games import regular_season
-from hoopframe.schemas import FORM19, PLAYER_BOX, TEAM_GAME_LOG
-from hoopframe.sources.sinks import finish_replacement, latest_per_key, newest_values
+from hoopframe.plans.ingest import BOX_COLUMNS, season_box_rows
+from hoopframe.schemas import FORM19, PLAYER_BOX, PLAYOFF_LOG, TEAM_GAME_LOG
+from hoopframe.sources.sinks import (
+    finish_replacement, latest_per_key, merge_latest, path_exists, replace_staged,
+)
+from hoopframe.streaming.changes import BATCH, SIGN, add_batch, canonical_rows, changed_games, current_state
 from hoopframe.streaming.tables import BUCKET, replace_keys, table_exists
 
 
@@ -32,32 +36,27 @@ def landing_stream(spark: SparkSession, landing: str, schema, max_files: int = 1
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str, tables: Sequence[str]) -> None:
+                  checkpoint: str, name: str, tables: Mapping[str, Sequence[str]] | None = None) -> None:
     """Process everything that has landed, micro-batch by micro-batch, then stop.
 
-    ``tables`` are those that ``handler`` keeps up to date. Should an earlier run
-    have died while replacing rows of one, that replacement is completed first.
+    ``tables`` are those in which ``handler`` replaces rows, with their partition
+    columns. Should an earlier run have died while doing so, that replacement is
+    completed first.
     """
-    for path in tables:
-        finish_replacement(stream.sparkSession, path, [BUCKET])
+    for path, parts in (tables or {}).items():
+        finish_replacement(stream.sparkSession, path, parts)
     q = (stream.writeStream.queryName(name).foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _canonical_log_rows(batch: DataFrame) -> DataFrame:
-    return (batch.withColumn("GAME_ID", canonical_game_id("GAME_ID"))
-            .withColumn("SEASON", season_from_id("SEASON_ID"))
-            .select(*CURRENT_TEAM_COLUMNS))
-
-
-def merge_team_rows(spark: SparkSession, current_path: str, batch: DataFrame) -> DataFrame:
+def merge_team_rows(spark: SparkSession, current_path: str, batch: DataFrame) -> None:
     """Fold a batch of raw team-log rows into the current team-game table.
 
-    Returns the ids of games whose current rows changed. Per (game, team)
-    the newest ``ingested_at`` wins, so older or repeated rows change nothing.
+    Per (game, team) the newest ``ingested_at`` wins, so older or repeated rows
+    change nothing.
     """
-    rows = latest_per_key(_canonical_log_rows(batch), ["GAME_ID", "TEAM_ID"], "ingested_at")
+    rows = latest_per_key(canonical_rows(batch), ["GAME_ID", "TEAM_ID"], "ingested_at")
     keys = rows.select("GAME_ID", "TEAM_ID").distinct()
     if table_exists(spark, current_path):
         stored = spark.read.parquet(current_path).select(*CURRENT_TEAM_COLUMNS)
@@ -65,7 +64,6 @@ def merge_team_rows(spark: SparkSession, current_path: str, batch: DataFrame) ->
             stored.join(keys, ["GAME_ID", "TEAM_ID"], "left_semi").unionByName(rows),
             ["GAME_ID", "TEAM_ID"], "ingested_at")
     replace_keys(spark, current_path, rows, ["GAME_ID", "TEAM_ID"], ["GAME_ID"])
-    return batch.select(canonical_game_id("GAME_ID").alias("GAME_ID")).distinct()
 
 
 def current_rows(spark: SparkSession, current_path: str) -> DataFrame:
@@ -74,162 +72,163 @@ def current_rows(spark: SparkSession, current_path: str) -> DataFrame:
 
 # --- team log ingest -------------------------------------------------------
 
-def stream_team_game_log(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def stream_team_game_log(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
     """Keep the current team-game table up to date with arriving log files."""
     current = f"{work}/current"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         merge_team_rows(spark, current, batch)
 
-    run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "team_game_log_ingest", [current])
+    run_available(landing_stream(spark, landing, TEAM_GAME_LOG, max_files), handle,
+                  f"{work}/checkpoint", "team_game_log_ingest", {current: [BUCKET]})
     return current_rows(spark, current)
 
 
 # --- box-score ingest ------------------------------------------------------
 
-BOX_COLUMNS = ["GAME_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
-               "START_POSITION", "COMMENT", "MIN", "MINUTES", "PTS", "FGA", "AST", "PLUS_MINUS"]
-
-
-def stream_box_scores(spark: SparkSession, landing: str, log: DataFrame, work: str) -> DataFrame:
-    """Ingest arriving player box files into the per-season player table.
+def stream_box_scores(spark: SparkSession, landing: str, log: DataFrame, work: str, max_files: int = 1) -> DataFrame:
+    """Ingest arriving player box files into the player table stored by season.
 
-    ``log`` is the (static) team game log that gives each game its season.
-    Per canonical id and player the latest ``ingested_at`` wins, so repeats
-    arriving in different micro-batches count once.
+    ``log`` is the (static) team game log that gives each game its season; rows of
+    other games are dropped. Per canonical id and player the latest ``ingested_at``
+    wins, so repeats arriving in different micro-batches count once. A micro-batch
+    writes only the seasons again that it has rows of: during a season, that one.
     """
-    table = f"{work}/player_box"
-    seasons = (log.select(canonical_game_id("GAME_ID").alias("GAME_ID"),
-                          season_from_id("SEASON_ID").alias("SEASON")).distinct())
-    keep = ["GAME_ID", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME", "START_POSITION",
-            "COMMENT", "MIN", "PTS", "FGA", "AST", "PLUS_MINUS", "ingested_at"]
+    table, keys = f"{work}/player_box", ["GAME_ID", "PLAYER_ID"]
+    schema = season_box_rows(spark.createDataFrame([], PLAYER_BOX), log).schema
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = (batch.where(F.col("PLAYER_ID").isNotNull())
-                .withColumn("GAME_ID", canonical_game_id("GAME_ID")).select(*keep))
-        rows = newest_values(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at")
-        if table_exists(spark, table):
-            stored = spark.read.parquet(table).select(*keep)
-            rows = newest_values(
-                stored.join(rows.select("GAME_ID", "PLAYER_ID"), ["GAME_ID", "PLAYER_ID"],
-                            "left_semi").unionByName(rows),
-                ["GAME_ID", "PLAYER_ID"], "ingested_at")
-        replace_keys(spark, table, rows, ["GAME_ID", "PLAYER_ID"], ["GAME_ID"])
-
-    run_available(landing_stream(spark, landing, PLAYER_BOX), handle,
-                  f"{work}/checkpoint", "player_box_ingest", [table])
-    stored = spark.read.parquet(table)
-    return stored.join(seasons, "GAME_ID").select(
-        "GAME_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
-        "START_POSITION", "COMMENT", "MIN", clock_minutes("MIN").alias("MINUTES"), "PTS", "FGA",
-        "AST", "PLUS_MINUS")
+        rows = season_box_rows(batch, log)
+        if path_exists(spark, table):
+            merge_latest(spark, table, rows, keys, "ingested_at", ["SEASON"])
+        else:
+            replace_staged(spark, rows, table, ["SEASON"])
+
+    run_available(landing_stream(spark, landing, PLAYER_BOX, max_files), handle,
+                  f"{work}/checkpoint", "player_box_ingest", {table: ["SEASON"]})
+    return spark.read.schema(schema).parquet(table).select(*BOX_COLUMNS)
 
 
 # --- per-team state ----------------------------------------------------------
 
-def _affected_teams(current: DataFrame, changed_games: DataFrame) -> DataFrame:
-    return current.join(changed_games, "GAME_ID", "left_semi").select("TEAM_ID").distinct()
+SIDE_KEYS = ["GAME_ID", "TEAM_ID"]
+PRIOR_COLUMNS = [*SIDE_KEYS, "GAMES_PLAYED", *FORM19]
 
 
-def _team_games(current: DataFrame, teams: DataFrame) -> DataFrame:
-    """Regular-season games involving any of ``teams``, from current rows."""
-    game_ids = current.join(teams, "TEAM_ID", "left_semi").select("GAME_ID").distinct()
-    return regular_season(pair_sides(current.join(game_ids, "GAME_ID", "left_semi")))
+def _changed_sides(batch: DataFrame, work: str, epoch: int) -> DataFrame:
+    """Both sides of the regular-season games that ``batch`` changes, each taken back or added."""
+    games = regular_season(changed_games(batch, f"{work}/versions", epoch))
+    sides = with_ratios(stack_sides(games, keep=("GAME_ID", "GAME_DATE", "SEASON", "HOME_TEAM_WIN", SIGN)))
+    return sides.select("GAME_ID", "TEAM_ID", "GAME_DATE", "SEASON", "HOME_TEAM_WIN", "IS_HOME", SIGN, *FORM19)
 
 
-def stream_team_averages(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def stream_team_averages(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
     """Each team's games played and 19 averages over its regular-season games,
     kept current as team-log rows arrive.
 
-    Per micro-batch the current team-game table is merged, then the teams of
-    every game whose rows changed (both sides, since rebound ratios use the
-    opponent's rebounds) get their averages recomputed from the current
-    table and replaced in the averages table, keyed by team.
+    What is kept are sums and counts per team. A micro-batch adds those of the games it
+    brings or corrects and subtracts what they were before; a team whose last game is
+    withdrawn or turns out to be no regular-season game has no row.
     """
-    current_path, out = f"{work}/current", f"{work}/team_averages"
+    sums = f"{work}/team_sums"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        changed = merge_team_rows(spark, current_path, batch)
-        cur = current_rows(spark, current_path)
-        teams = _affected_teams(cur, changed)
-        rows = with_ratios(stack_sides(_team_games(cur, teams), keep=("GAME_ID",)))
-        avgs = (rows.join(teams, "TEAM_ID", "left_semi").groupBy("TEAM_ID")
-                .agg(F.count(F.lit(1)).alias("GAMES_PLAYED"), *[F.avg(c).alias(c) for c in FORM19]))
-        replace_keys(spark, out, avgs, ["TEAM_ID"])
+        sides = _changed_sides(batch, work, epoch)
+        add_batch(block_totals(sides, ["TEAM_ID"], FORM19, sign=SIGN), sums, epoch)
 
-    run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "team_averages", [current_path, out])
-    return spark.read.parquet(out).select("TEAM_ID", "GAMES_PLAYED", *FORM19)
+    run_available(landing_stream(spark, landing, TEAM_GAME_LOG, max_files), handle,
+                  f"{work}/checkpoint", "team_averages")
+    totals = merged_totals(spark.read.parquet(sums), ["TEAM_ID"], FORM19)
+    means = [F.try_divide(F.col(f"_bs_{i}"), F.col(f"_bc_{i}")).alias(c) for i, c in enumerate(FORM19)]
+    return totals.select("TEAM_ID", F.col("_bn").alias("GAMES_PLAYED"), *means)
 
 
-PRIOR_COLUMNS = ["GAME_ID", "TEAM_ID", "GAMES_PLAYED"] + FORM19
+def _keep_sides(sides: DataFrame, work: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """Store changed sides and what they add to their team's day; returns all of both so far."""
+    stored = add_batch(sides, f"{work}/sides", epoch)
+    changed = stored.where(F.col(BATCH) == epoch).withColumn("_block", F.col("GAME_DATE"))
+    days = add_batch(block_totals(changed, ["TEAM_ID", "_block"], FORM19, sign=SIGN), f"{work}/days", epoch)
+    return stored, days
 
 
-def _team_prior_rows(cur: DataFrame, teams: DataFrame) -> DataFrame:
-    games = _team_games(cur, teams)
-    rows = with_ratios(stack_sides(games, keep=("GAME_ID", "GAME_DATE", "SEASON", "HOME_TEAM_WIN")))
-    rows = rows.join(teams, "TEAM_ID", "left_semi")
-    return prior_means(rows, ["TEAM_ID"], ["GAME_DATE", "GAME_ID"], FORM19,
-                       block=month_block("GAME_DATE"))
+def _means_before(sides: DataFrame, days: DataFrame) -> DataFrame:
+    """Pre-game means of ``sides``, which must hold all games of each team's day in it."""
+    totals = merged_totals(days, ["TEAM_ID", "_block"], FORM19)
+    return prior_means(sides, ["TEAM_ID"], ["GAME_DATE", "GAME_ID"], FORM19,
+                       block=F.col("GAME_DATE"), totals=totals)
 
 
-def stream_prior_mean(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def stream_prior_mean(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
     """Each team's pre-game means per regular-season team-game, kept exact as
     rows arrive in any order.
 
-    A row is flagged late when its team already had a later game stored; the
-    flags are appended to a ``late_rows`` table. Late or restated rows make
-    the affected teams' history be recomputed, so the final table always
-    equals the batch computation.
+    A micro-batch stores the sides of the games it changes and what they add to or take
+    from the sums of their team's day. Running sums over days then give the means before
+    every game, so a late, corrected or withdrawn game moves all later means of its team
+    without its history being gone through again. Arriving rows are flagged in the table
+    ``late_rows`` if a later game of their team had arrived in an earlier batch.
     """
-    current_path, out, late = f"{work}/current", f"{work}/prior_means", f"{work}/late_rows"
-
     def handle(batch: DataFrame, epoch: int) -> None:
-        incoming = _canonical_log_rows(batch).select("GAME_ID", "TEAM_ID", "GAME_DATE", "ingested_at")
-        if table_exists(spark, current_path):
-            last = current_rows(spark, current_path).groupBy("TEAM_ID").agg(
-                F.max("GAME_DATE").alias("_last"))
-            flagged = (incoming.join(last, "TEAM_ID")
-                       .where(F.col("GAME_DATE") < F.col("_last"))
-                       .select("GAME_ID", "TEAM_ID", "GAME_DATE", "ingested_at"))
-            flagged.write.mode("overwrite").parquet(f"{late}/BATCH={epoch}")
-        changed = merge_team_rows(spark, current_path, batch)
-        cur = current_rows(spark, current_path)
-        teams = _affected_teams(cur, changed)
-        replace_keys(spark, out, _team_prior_rows(cur, teams).select(*PRIOR_COLUMNS), ["TEAM_ID"])
-
-    run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "prior_means", [current_path, out])
-    return spark.read.parquet(out).select(*PRIOR_COLUMNS)
-
-
-def stream_score_games(spark: SparkSession, landing: str, model_path: str, work: str) -> DataFrame:
+        incoming = canonical_rows(batch).select(*SIDE_KEYS, "GAME_DATE", "ingested_at")
+        last = add_batch(incoming.groupBy("TEAM_ID").agg(F.max("GAME_DATE").alias("LAST")), f"{work}/last_days", epoch)
+        known = last.where(F.col(BATCH) < epoch).groupBy("TEAM_ID").agg(F.max("LAST").alias("LAST"))
+        late = incoming.join(known, "TEAM_ID").where(F.col("GAME_DATE") < F.col("LAST"))
+        add_batch(late.select(*incoming.columns), f"{work}/late_rows", epoch)
+        _keep_sides(_changed_sides(batch, work, epoch), work, epoch)
+
+    run_available(landing_stream(spark, landing, TEAM_GAME_LOG, max_files), handle,
+                  f"{work}/checkpoint", "prior_means")
+    sides = current_state(spark.read.parquet(f"{work}/sides"), SIDE_KEYS)
+    return _means_before(sides, spark.read.parquet(f"{work}/days")).select(*PRIOR_COLUMNS)
+
+
+def stream_score_games(spark: SparkSession, landing: str, model_path: str, work: str, max_files: int = 1) -> DataFrame:
     """Score games with a saved model as team-log rows arrive.
 
-    After each micro-batch the affected teams' pre-game means are rebuilt,
-    every game of those teams gets its feature row rebuilt and rescored, and
-    the predictions table is updated by game id. Games outside January to
-    August are not scored.
+    A changed game moves the form of both teams from its day on. A micro-batch therefore
+    scores the games it changes and the later ones of their teams, and notes the games
+    that are gone, which lose their score. Games outside January to August are not scored.
     """
-    current_path, out = f"{work}/current", f"{work}/predictions"
     model = PipelineModel.load(model_path)
+    result = ["GAME_ID", "PROBABILITY", "PREDICTION", "LABEL"]
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        stored, days = _keep_sides(_changed_sides(batch, work, epoch), work, epoch)
+        changed = stored.where(F.col(BATCH) == epoch)
+        since = changed.groupBy("TEAM_ID").agg(F.min("GAME_DATE").alias("SINCE"))
+        current = current_state(stored, SIDE_KEYS)
+        moved = current.join(since, "TEAM_ID").where(F.col("GAME_DATE") >= F.col("SINCE")).select("GAME_ID").distinct()
+        # A mean needs the team's other games of the day, too: their order is by id.
+        needed = current.join(moved, "GAME_ID", "left_semi").select("TEAM_ID", "GAME_DATE").distinct()
+        sides = _means_before(current.join(needed, ["TEAM_ID", "GAME_DATE"], "left_semi"), days)
+        form = regroup_sides(sides.join(moved, "GAME_ID", "left_semi").where(F.month("GAME_DATE") <= 8))
+        scored = score(model, form.withColumn("LABEL", F.col("HOME_TEAM_WIN"))).select(*result)
+        # All changed games lose their score, those that are scored anew get one.
+        gone = changed.select("GAME_ID").distinct().select(
+            "GAME_ID", *[F.lit(None).cast(scored.schema[c].dataType).alias(c) for c in result[1:]], F.lit(-1).alias(SIGN))
+        add_batch(gone.unionByName(scored.withColumn(SIGN, F.lit(1))), f"{work}/scores", epoch)
+
+    run_available(landing_stream(spark, landing, TEAM_GAME_LOG, max_files), handle,
+                  f"{work}/checkpoint", "score_games")
+    return current_state(spark.read.parquet(f"{work}/scores"), ["GAME_ID"]).select(*result)
+
+
+# --- playoff series ------------------------------------------------------------
+
+def stream_series_tally(spark: SparkSession, landing: str, bracket: DataFrame, work: str,
+                        max_files: int = 1) -> DataFrame:
+    """Games and wins of every playoff series, kept current as team-log rows arrive.
+
+    Rows carry their ``BRACKET_ID``. Per series, the games of a bracket between the same
+    two teams, a micro-batch adds the decided games it brings and takes back what earlier
+    versions of them had counted. ``bracket`` is fixed and places the series in a round.
+    """
+    tallies = f"{work}/tallies"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        changed = merge_team_rows(spark, current_path, batch)
-        cur = current_rows(spark, current_path)
-        teams = _affected_teams(cur, changed)
-        games = _team_games(cur, teams)
-        both = games.select(F.explode(F.array("HOME_TEAM_ID", "AWAY_TEAM_ID")).alias("TEAM_ID")).distinct()
-        prior = _team_prior_rows(cur, both)
-        form_rows = (with_ratios(stack_sides(games, keep=("GAME_ID", "GAME_DATE", "SEASON",
-                                                           "HOME_TEAM_WIN")))
-                     .select("GAME_ID", "GAME_DATE", "SEASON", "HOME_TEAM_WIN", "TEAM_ID", "IS_HOME")
-                     .join(prior.select(*PRIOR_COLUMNS), ["GAME_ID", "TEAM_ID"]))
-        form = regroup_sides(form_rows.where(F.month("GAME_DATE").isin(list(range(1, 9)))))
-        scored = score(model, form.withColumn("LABEL", F.col("HOME_TEAM_WIN")))
-        replace_keys(spark, out, scored, ["GAME_ID"])
-
-    run_available(landing_stream(spark, landing, TEAM_GAME_LOG), handle,
-                  f"{work}/checkpoint", "score_games", [current_path, out])
-    return spark.read.parquet(out).select("GAME_ID", "PROBABILITY", "PREDICTION", "LABEL")
+        games = changed_games(batch, f"{work}/versions", epoch, ["BRACKET_ID"]).where(F.col("HOME_WL").isNotNull())
+        add_batch(series_changes(games, SIGN), tallies, epoch)
+
+    run_available(landing_stream(spark, landing, PLAYOFF_LOG, max_files), handle,
+                  f"{work}/checkpoint", "series_tally")
+    return series_standings(spark.read.parquet(tallies), bracket)

@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 
 FEEDS = ["team_game_log", "player_box", "player_directory", "player_bio", "player_career",
-         "team_ratings", "teams", "seasons", "player_box_fixes"]
+         "team_ratings", "teams", "seasons", "player_box_fixes",
+         "playoff_log", "playoff_bracket"]
 
 
 def duck(root: str):

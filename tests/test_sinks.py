@@ -8,9 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from hoopframe.plans.games import ingest_team_game_log
 from hoopframe.sources.csv import read_csv, write_csv
 from hoopframe.sources import sinks
-from hoopframe.sources.sinks import finish_replacement, latest_per_key, merge_latest, write_partitioned
+from hoopframe.sources.sinks import (
+    finish_replacement, latest_per_key, load_seasons, merge_latest, write_partitioned,
+)
+from tests.builders import game, log_df
 
 SCHEMA = "GAME_ID string, GAME_DATE date, SEASON int, PCT double, NAME string, N long"
 
@@ -96,3 +100,68 @@ def test_a_replacement_cut_short_loses_no_rows(spark, monkeypatch, parts):
     assert not finish_replacement(spark, path, parts)
     stored = {r["K"]: r["V"] for r in spark.read.schema(schema).parquet(path).collect()}
     assert stored == {k: "new" if k == 1 else "old" for k in range(6)}
+
+
+SEASON_ROWS = "K long, V string, SEASON int, TS timestamp"
+
+
+def season_table(spark, rows):
+    path = tempfile.mkdtemp(prefix="seasons-") + "/t"
+    write_partitioned(spark.createDataFrame(rows, SEASON_ROWS), path, ["SEASON"])
+    return path
+
+
+def stored_rows(spark, path):
+    return sorted((r["K"], r["V"], r["SEASON"]) for r in spark.read.schema(SEASON_ROWS).parquet(path).collect())
+
+
+def test_a_row_that_leaves_its_season_leaves_no_copy_there(spark):
+    day = datetime.datetime
+    path = season_table(spark, [(1, "a", 2020, day(2021, 1, 1)), (2, "b", 2021, day(2021, 1, 1))])
+    batch = spark.createDataFrame([(1, "a2", 2021, day(2021, 2, 1))], SEASON_ROWS)
+    for _ in range(2):
+        merge_latest(spark, path, batch, ["K"], "TS", ["SEASON"])
+        assert stored_rows(spark, path) == [(1, "a2", 2021), (2, "b", 2021)]
+
+
+def test_loading_again_replaces_only_the_seasons_asked_for(spark):
+    day = datetime.datetime(2021, 1, 1)
+    path = season_table(spark, [(k, "old", 2019 + k % 3, day) for k in range(6)])
+    rows = spark.createDataFrame([(1, "new", 2020, day), (9, "not asked for", 2019, day)], SEASON_ROWS)
+    back = load_seasons(spark, rows, path, [2020, 2021, 2030])
+    assert [(r["K"], r["V"]) for r in back.collect()] == [(1, "new")]
+    assert stored_rows(spark, path) == [(0, "old", 2019), (1, "new", 2020), (3, "old", 2019)]
+    new = tempfile.mkdtemp(prefix="seasons-") + "/not/yet"
+    assert load_seasons(spark, rows, new, [2020]).count() == 1
+
+
+def test_an_emptied_season_stays_empty_if_the_job_died_before(spark, monkeypatch):
+    day = datetime.datetime
+    path = season_table(spark, [(1, "a", 2020, day(2021, 1, 1)), (2, "b", 2021, day(2021, 1, 1))])
+    batch = spark.createDataFrame([(1, "a2", 2021, day(2021, 2, 1))], SEASON_ROWS)
+
+    def dies(*_):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_stored_folder", dies)
+        with pytest.raises(RuntimeError):
+            merge_latest(spark, path, batch, ["K"], "TS", ["SEASON"])
+    assert finish_replacement(spark, path, ["SEASON"])
+    assert stored_rows(spark, path) == [(1, "a2", 2021), (2, "b", 2021)]
+
+
+def test_an_ingest_rerun_for_one_season_leaves_the_others(spark):
+    """A made-up game turns from a regular-season into a playoff game; another season's feed is gone."""
+    a, b = (1, "A"), (2, "B")
+    old = game("0022000001", datetime.date(2021, 1, 5), a, b) + game("0022100001", datetime.date(2021, 11, 5), a, b)
+    new = game("0022100001", datetime.date(2021, 11, 5), a, b, season_type="Playoffs", ingested=datetime.datetime(2022, 1, 1))
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    for name, rows in (("old", old), ("new", new)):
+        log_df(spark, rows).write.parquet(f"{folder}/{name}/team_game_log.parquet")
+    ingest_team_game_log(spark, f"{folder}/old", table=f"{folder}/t")
+    again = ingest_team_game_log(spark, f"{folder}/new", [2021], f"{folder}/t")
+    assert {r["SEASON_TYPE"] for r in again.collect()} == {"Playoffs"} and again.count() == 2
+    stored = spark.read.schema(again.schema).parquet(f"{folder}/t")
+    assert sorted((r["GAME_ID"], r["SEASON_TYPE"]) for r in stored.collect()) == (
+        [("0022000001", "Regular Season")] * 2 + [("0022100001", "Playoffs")] * 2)
