@@ -33,13 +33,14 @@ def current_team_rows(log: DataFrame) -> DataFrame:
     Exact repeats collapse, and of several versions the one with the latest
     ``ingested_at`` wins (remaining ties are broken by the row's values, so
     the choice never depends on row order). ``SEASON`` is the start year from
-    ``SEASON_ID``. Rows are dealt by game id alone, which also serves a later
-    grouping by game, and columns that a query doesn't use are never read.
+    ``SEASON_ID``. Versions are resolved where the rows lie before any are moved, so a
+    record repeated very often reaches its game's task only once from each reader, and
+    columns that a query doesn't use are never read.
     """
     rows = (log.withColumn("GAME_ID", canonical_game_id("GAME_ID"))
             .withColumn("SEASON", season_from_id("SEASON_ID"))
             .select(*CURRENT_TEAM_COLUMNS))
-    return newest_values(rows.repartition("GAME_ID"), ["GAME_ID", "TEAM_ID"], "ingested_at")
+    return newest_values(rows, ["GAME_ID", "TEAM_ID"], "ingested_at")
 
 
 def distinct_player_rows(box: DataFrame, require_player: bool = True) -> DataFrame:

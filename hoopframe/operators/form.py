@@ -8,6 +8,8 @@ and counts are aggregated map-side, turned into "everything before this
 block" totals by a window over the small block table, and added to a window
 that runs only inside each (team, block). The result equals a single
 unbounded-preceding window but no task holds more than one block of a team.
+Totals and rows both come from one written table of game sides, so the games behind
+them are built once.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from hoopframe.functions import canonical_game_id, clock_minutes
 from hoopframe.operators.games import stack_sides, with_ratios
 from hoopframe.schemas import FORM19
 from hoopframe.sources.sinks import newest_values
+from hoopframe.sources.tables import written_once
 
 _BLOCK = "_block"
 
@@ -124,12 +127,14 @@ def team_form_rows(games: DataFrame, order: Sequence[str] = ("GAME_DATE", "GAME_
     """Per game and side: the team's games played and 19 pre-game means.
 
     Home and away games are pooled. With ``reset_by_season`` the means
-    restart at every season.
+    restart at every season. The games are gone through once, when this is called:
+    their sides are written to the work folder, from where totals and rows are read.
     """
     rows = with_ratios(stack_sides(games, keep=("GAME_ID", "GAME_DATE", "SEASON",
                                                 "HOME_TEAM_WIN")))
     rows = rows.select("GAME_ID", "GAME_DATE", "SEASON", "HOME_TEAM_WIN", "TEAM_ID",
                        "OPPONENT_ID", "IS_HOME", *FORM19)
+    rows = written_once(rows, "game_sides")
     keys = ["TEAM_ID", "SEASON"] if reset_by_season else ["TEAM_ID"]
     if block is None:
         block = month_block("GAME_DATE")
@@ -192,7 +197,8 @@ def player_form(games: DataFrame, box: DataFrame) -> DataFrame:
     their strictly earlier games, for any team and season.
 
     Games in which a player has no points on record (they didn't play) don't
-    count as played. ``MIN`` is in decimal minutes.
+    count as played. ``MIN`` is in decimal minutes. The rows are resolved once and
+    written to the work folder when this is called.
     """
     g = games.select("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "HOME_TEAM_WIN")
     figures = [c if c != "TOV" else "TO" for c in PLAYER_FORM]
@@ -202,6 +208,7 @@ def player_form(games: DataFrame, box: DataFrame) -> DataFrame:
     rows = (newest_values(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at").join(g, "GAME_ID")
             .withColumnRenamed("TO", "TOV").withColumn("MIN", clock_minutes("MIN"))
             .withColumn("SIDE", F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), "HOME").otherwise("AWAY")))
+    rows = written_once(rows, "player_sides")
     form = prior_means(rows, ["PLAYER_ID"], ["GAME_DATE", "GAME_ID"], PLAYER_FORM,
                        block=month_block("GAME_DATE"), counted="PTS")
     return form.select("GAME_ID", "PLAYER_ID", "TEAM_ID", "SIDE", "GAME_DATE", "HOME_TEAM_WIN",

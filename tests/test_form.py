@@ -121,3 +121,10 @@ def test_team_averages_equal_next_game_means(spark):
     avgs = {r["TEAM_ID"]: r for r in team_averages(games).collect()}
     assert avgs[1]["GAMES_PLAYED"] == 3 and avgs[1]["FGA"] == pytest.approx((80 + 100 + 96) / 3)
     assert avgs[1]["AST_TO"] == pytest.approx((2 + 4 + 3) / 3)
+
+
+def test_the_games_are_built_once(spark):
+    """The plan reads the written sides and nothing of the log behind them."""
+    form = pregame_form(hand_games(spark), months=None)
+    files = {f.rsplit("/", 2)[1].split("-")[0] for f in form.inputFiles()}
+    assert files == {"game_sides"}

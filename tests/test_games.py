@@ -130,9 +130,12 @@ def test_pairing_drops_ambiguous_games(spark):
     assert not got & {g["GAME_ID"] for g in games}
 
 
-def test_game_ids_alone_read_few_columns_and_shuffle_once(spark, sf001):
+def test_game_ids_alone_read_few_columns_and_versions_are_resolved_before_rows_move(spark, sf001):
     games = load_games(spark, sf001).select("GAME_ID")
     plan = games._jdf.queryExecution().executedPlan().toString()
     read = plan[plan.index("ReadSchema: struct<"):].split(">")[0]
     assert {c.split(":")[0] for c in read.split("struct<")[1].split(",")} == {"GAME_ID", "TEAM_ID", "MATCHUP", "ingested_at"}
-    assert plan.count("Exchange hashpartitioning") == 1
+    # A record sent very often must not reach its game's task row by row.
+    lines = plan.splitlines()
+    moved = [below.strip(" +-:") for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert moved and all(below.split("(")[0].endswith("Aggregate") for below in moved)
