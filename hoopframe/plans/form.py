@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.operators.form import id_prefix_block, pregame_form
+from hoopframe.operators.similar import similar_earlier
 from hoopframe.operators.stats import (
     apply_zscore, column_moments, feature_gram, moments_of, zscore,
 )
@@ -84,6 +85,21 @@ def zscore_features(spark: SparkSession, root: str) -> DataFrame:
     return zscore(save_table(spark, form, "form"), FORM_FEATURES)
 
 
+def similar_past_games(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every game the ``k`` earlier games whose teams came in with the most similar
+    form, and who won them.
+
+    Similarity is the cosine between the standardized form features of both games, over
+    all earlier dates, teams and seasons.
+    """
+    form = form_features(spark, root).select("GAME_ID", "GAME_DATE", "HOME_TEAM_WIN", *FORM_FEATURES)
+    scaled = save_table(spark, zscore(save_table(spark, form, "form"), FORM_FEATURES), "scaled_form")
+    past = scaled.select(F.col("GAME_ID").alias("SIMILAR_ID"), F.col("GAME_DATE").alias("SIMILAR_DATE"),
+                         F.col("HOME_TEAM_WIN").alias("SIMILAR_HOME_WIN"))
+    return similar_earlier(scaled, "GAME_ID", "GAME_DATE", FORM_FEATURES, k).join(past, "SIMILAR_ID").select(
+        "GAME_ID", "RANK", "SIMILAR_ID", "SIMILAR_DATE", "SIMILARITY", "SIMILAR_HOME_WIN")
+
+
 def fit_apply_scaler_job(spark: SparkSession, root: str, first_test_season: int = 2021) -> DataFrame:
     """Moments learned on seasons before ``first_test_season``, applied to all rows."""
     games = regular_season(load_games(spark, root))
@@ -153,3 +169,20 @@ FIT_APPLY_SCALER_SQL = _fit_apply_scaler_sql()
 ASSEMBLE_FEATURES_SQL = ("WITH f AS (" + PREGAME_FORM_SQL + ")\nSELECT GAME_ID, list_value("
                          + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0)" for c in FORM_FEATURES)
                          + ") AS FEATURES, CAST(HOME_TEAM_WIN AS DOUBLE) AS LABEL FROM f")
+
+
+def _similar_past_games_sql() -> str:
+    square = " + ".join(f"coalesce({c}, 0) * coalesce({c}, 0)" for c in FORM_FEATURES)
+    dot = " + ".join(f"coalesce(a.{c}, 0) * coalesce(b.{c}, 0)" for c in FORM_FEATURES)
+    dated = ZSCORE_FEATURES_SQL.replace("SELECT GAME_ID, HOME_TEAM_WIN,", "SELECT GAME_ID, GAME_DATE, HOME_TEAM_WIN,")
+    return f"""
+WITH z AS MATERIALIZED (SELECT *, sqrt({square}) AS LEN FROM ({dated}) t),
+p AS (SELECT a.GAME_ID, b.GAME_ID AS SIMILAR_ID, b.GAME_DATE AS SIMILAR_DATE,
+             round(coalesce(({dot}) / nullif(a.LEN * b.LEN, 0), 0), 6) AS SIMILARITY, b.HOME_TEAM_WIN AS SIMILAR_HOME_WIN
+      FROM z a JOIN z b ON b.GAME_DATE < a.GAME_DATE)
+SELECT GAME_ID, CAST(row_number() OVER w AS INTEGER) AS RANK, SIMILAR_ID, SIMILAR_DATE, SIMILARITY, SIMILAR_HOME_WIN
+FROM p WINDOW w AS (PARTITION BY GAME_ID ORDER BY SIMILARITY DESC, SIMILAR_ID) QUALIFY row_number() OVER w <= 10"""
+
+
+# The ten most similar earlier games of every game, by all pairs.
+SIMILAR_PAST_GAMES_SQL = _similar_past_games_sql()

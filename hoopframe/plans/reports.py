@@ -16,6 +16,8 @@ from hoopframe.operators.cleaning import current_team_rows
 from hoopframe.operators.games import is_away, is_home, pair_sides, team_season_records
 from hoopframe.plans.common import feed
 from hoopframe.plans.games import GAMES_SQL_CTE, load_games, regular_season
+from hoopframe.session import run_folder
+from hoopframe.sources.sinks import path_exists
 
 _CANON_SQL = "CASE WHEN length(GAME_ID) >= 10 THEN GAME_ID ELSE lpad(GAME_ID, 10, '0') END"
 
@@ -390,6 +392,49 @@ def approx_count_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_count_keys(feed(spark, root, "player_box"))
 
 
+#: Sketches hold about 16,000 keys exactly and are off by about 0.8 % beyond.
+_SKETCH_SIZE = 14
+
+
+def add_monthly_loads(spark: SparkSession, box: DataFrame, path: str) -> DataFrame:
+    """Count the loads of the player feed that are not in the table at ``path`` yet.
+
+    A row belongs to the month of its arrival. Stored is one row per load: its number of
+    rows, and sketches of the games, teams and players received up to and with it. New
+    loads are joined to the newest stored one, so no row of an earlier load is read
+    again: the feed is filtered by arrival time in the scan. Loads must come in order;
+    one that has been stored is complete. Returns all stored loads.
+    """
+    keys = {"GAMES": canonical_game_id("GAME_ID"), "TEAMS": F.col("TEAM_ID"), "PLAYERS": F.col("PLAYER_ID")}
+    schema = "LOAD date, ROWS long, " + ", ".join(f"{k} binary" for k in keys)
+    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    last = known.agg(F.max("LOAD")).first()[0]
+    if last is not None:
+        next_load = (last.replace(day=1) + datetime.timedelta(days=32)).replace(day=1)
+        box = box.where(F.col("ingested_at") >= F.lit(next_load).cast("timestamp"))
+    loads = (box.withColumn("LOAD", F.trunc("ingested_at", "month")).groupBy("LOAD")
+             .agg(F.count(F.lit(1)).alias("ROWS"), *[F.theta_sketch_agg(c, F.lit(_SKETCH_SIZE)).alias(k) for k, c in keys.items()]))
+    # A handful of rows, one a month: the newest stored one and the new ones.
+    so_far = Window.orderBy("LOAD").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = known.where(F.col("LOAD") == F.lit(last)).unionByName(loads).select(
+        "LOAD", "ROWS", *[F.theta_union_agg(k, F.lit(_SKETCH_SIZE)).over(so_far).alias(k) for k in keys])
+    new = joined.where(F.col("LOAD") > F.lit(last)) if last is not None else joined
+    new.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def key_counts_by_load(spark: SparkSession, root: str, first: datetime.date = datetime.date(2019, 1, 1)) -> DataFrame:
+    """Games, teams and players received so far after each monthly load of the player feed.
+
+    Loads before ``first`` are stored in one run and the later ones in a second, which
+    reads only its own rows.
+    """
+    box, path = feed(spark, root, "player_box"), run_folder(spark, "load_counts")
+    add_monthly_loads(spark, box.where(F.col("ingested_at") < F.lit(first).cast("timestamp")), path)
+    stored = add_monthly_loads(spark, box, path)
+    return stored.select("LOAD", "ROWS", *[F.theta_sketch_estimate(k).alias(k) for k in ("GAMES", "TEAMS", "PLAYERS")])
+
+
 # --- season records -------------------------------------------------------
 
 def team_season_records_job(spark: SparkSession, root: str) -> DataFrame:

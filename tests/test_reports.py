@@ -1,14 +1,19 @@
-"""Season records: a hand-worked case and the reference SQL on feed copies."""
+"""Season records and load-by-load key counts: hand-worked cases and reference SQL on feed copies."""
 
 import datetime
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopframe.operators.cleaning import current_team_rows
 from hoopframe.operators.games import pair_sides, team_season_records
-from hoopframe.plans.reports import TEAM_SEASON_RECORDS_SQL, team_season_records_job
+from hoopframe.plans.reports import (
+    TEAM_SEASON_RECORDS_SQL, add_monthly_loads, key_counts_by_load, team_season_records_job,
+)
+from hoopframe.schemas import PLAYER_BOX
 from tests.builders import game, log_df, team_row
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 A, B = (1, "AAA"), (2, "BBB")
 D1, D2, D3 = datetime.date(2021, 11, 1), datetime.date(2021, 12, 1), datetime.date(2022, 1, 5)
@@ -43,3 +48,35 @@ def test_records_without_decided_games_have_no_share(spark):
 def test_records_match_sql(spark, data_root, copy):
     root = f"{data_root}/{copy}"
     assert_same(team_season_records_job(spark, root), TEAM_SEASON_RECORDS_SQL, root)
+
+
+def test_loads_added_one_by_one_or_at_once_count_alike_and_old_rows_are_not_needed(spark):
+    """Made-up player rows in four months; the third brings only known keys, one is without a player."""
+    def row(month, game_id, team, player):
+        values = {"GAME_ID": game_id, "TEAM_ID": team, "PLAYER_ID": player, "TEAM_ABBREVIATION": "T",
+                  "ingested_at": datetime.datetime(2021, month, 15)}
+        return tuple(values.get(f.name) for f in PLAYER_BOX.fields)
+
+    rows = [row(1, "22100001", 1, 10), row(1, "0022100001", 1, 11), row(2, "0022100002", 2, 10), row(2, "0022100002", 2, None),
+            row(3, "0022100001", 1, 10), row(5, "0022100003", 3, 12)]
+    want = [(1, 2, 1, 1, 2), (2, 2, 2, 2, 2), (3, 1, 2, 2, 2), (5, 1, 3, 3, 3)]
+    keys = ("GAMES", "TEAMS", "PLAYERS")
+    for loads in ([rows], [rows[:2], rows[2:4], rows[4:5], rows[5:]], [rows[:4], rows, rows]):
+        path = tempfile.mkdtemp(prefix="loads-") + "/t"
+        for part in loads:
+            stored = add_monthly_loads(spark, spark.createDataFrame(part, PLAYER_BOX), path)
+        counts = stored.select("LOAD", "ROWS", *[F.theta_sketch_estimate(k).alias(k) for k in keys])
+        assert sorted((r["LOAD"].month, r["ROWS"], *[r[k] for k in keys]) for r in counts.collect()) == want
+
+
+def test_load_counts_are_close_to_exact_ones(spark, sf001):
+    exact = duck(sf001).execute("""
+        WITH b AS (SELECT lpad(GAME_ID, CAST(greatest(length(GAME_ID), 10) AS INTEGER), '0') AS G, TEAM_ID AS T, PLAYER_ID AS P,
+                          date_trunc('month', ingested_at)::DATE AS LOAD FROM player_box)
+        SELECT LOAD, count(*), (SELECT count(DISTINCT G) FROM b x WHERE x.LOAD <= b.LOAD),
+               (SELECT count(DISTINCT T) FROM b x WHERE x.LOAD <= b.LOAD), (SELECT count(DISTINCT P) FROM b x WHERE x.LOAD <= b.LOAD)
+        FROM b GROUP BY LOAD ORDER BY LOAD""").fetchall()
+    got = sorted(map(tuple, key_counts_by_load(spark, sf001).collect()))
+    assert [(r[0], r[1]) for r in got] == [(r[0], r[1]) for r in exact]
+    for one, other in zip(got, exact):
+        assert one[2:] == pytest.approx(other[2:], rel=0.03)
