@@ -1,201 +1,180 @@
-"""Fit thirteen distribution families per group and keep the best one.
-
-Parameters come from closed-form moment matching, computed as grouped
-aggregates over the values (no per-group Python): location and scale from
-the mean and deviation, shapes from skewness, kurtosis, the spread of
-|x - mean|, or the moments of log and reciprocal shifted values. Only the
-log-gamma function and the normal CDF, which Spark SQL lacks, run in a
-vectorized pandas UDF, and only on the small (group x family) parameter
-table. Each family's density is then evaluated in Spark SQL at the centres
-of the group's 100-bin density histogram, and the family with the least
-sum of squared errors wins (ties to the family name).
+"""Fit thirteen distribution families per group and keep the one that fits best.
+
+A group's values are first counted in a thousand equal intervals, where the rows lie,
+so what reaches one task is bounded however many values a team has; figures that are
+whole numbers or rounded lose nothing by it, very long tails some detail at the other
+end. Each family's parameters then climb to
+the greatest likelihood by damped Newton steps. The family whose density comes closest
+to the group's histogram of a hundred bins wins.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.window import Window
 
-from hoopframe.operators.distributions import density_histogram
-
-# The families tried, as named in the scientific Python convention.
-FAMILIES = ["norm", "t", "f", "chi", "cosine", "alpha", "beta", "gamma", "dgamma",
-            "dweibull", "maxwell", "pareto", "fisk"]
-
 _KEYS = ["TEAM_ID", "FEATURE"]
 _LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
-
-
-@pandas_udf(T.DoubleType())
-def _lgamma(x: pd.Series) -> pd.Series:
-    vals = x.to_numpy(dtype="float64", na_value=np.nan)
-    out = np.full(vals.shape, np.nan)
-    ok = np.isfinite(vals) & (vals > 0)
-    out[ok] = [math.lgamma(v) for v in vals[ok]]
-    return pd.Series(out)
-
-
-@pandas_udf(T.DoubleType())
-def _log_norm_cdf(x: pd.Series) -> pd.Series:
-    vals = x.to_numpy(dtype="float64", na_value=np.nan)
-    out = np.full(vals.shape, np.nan)
-    ok = np.isfinite(vals)
-    out[ok] = [math.log(max(0.5 * math.erfc(-v / math.sqrt(2.0)), 1e-300)) for v in vals[ok]]
-    return pd.Series(out)
-
-
-def _moments(values: DataFrame) -> DataFrame:
-    """Two aggregation passes: plain moments, then moments of derived values."""
-    s1 = values.groupBy(*_KEYS).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("VALUE").alias("mean"),
-        F.stddev_pop("VALUE").alias("std"), F.min("VALUE").alias("lo"),
-        F.max("VALUE").alias("hi"), F.skewness("VALUE").alias("skew"),
-        F.kurtosis("VALUE").alias("kurt"))
-    s1 = s1.where((F.col("hi") > F.col("lo")) & (F.col("n") >= 2)).withColumn(
-        "delta", (F.col("hi") - F.col("lo")) / 100.0)
-    x = F.col("VALUE")
-    shifted = x - F.col("lo") + F.col("delta")
-    derived = values.join(s1, _KEYS).select(
-        *_KEYS, F.abs(x - F.col("mean")).alias("dev"), F.log(shifted).alias("lx"),
-        F.log(shifted / F.col("delta")).alias("lp"), (F.lit(1.0) / shifted).alias("w"))
-    s2 = derived.groupBy(*_KEYS).agg(
-        F.avg("dev").alias("m_abs"), F.var_pop("dev").alias("v_abs"),
-        F.avg("lx").alias("l_mean"), F.stddev_pop("lx").alias("l_std"),
-        F.avg("lp").alias("p_mean"), F.avg("w").alias("w_mean"), F.stddev_pop("w").alias("w_std"))
-    return s1.join(s2, _KEYS)
-
-
-def _param_rows(m: DataFrame) -> DataFrame:
-    """One row per group and family: FAMILY, shape parameters A and B, LOC, SCALE.
-
-    A family whose parameters the moments don't give (a divisor is zero, or
-    skewness has the wrong sign) is left out for that group.
+_INTERVALS = 1000
+
+
+def _beta(a: float, b: float) -> float:
+    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+
+#: Log density of each family in standard form, by y and up to two shapes, named as in
+#: the scientific Python convention. Outside the support the result isn't finite.
+LOG_DENSITY: dict[str, Callable[[np.ndarray, float, float], np.ndarray]] = {
+    "norm": lambda y, a, b: -y * y / 2 - _LOG_SQRT_2PI,
+    "t": lambda y, a, b: (math.lgamma((a + 1) / 2) - math.lgamma(a / 2) - 0.5 * math.log(a * math.pi)
+                          - (a + 1) / 2 * np.log1p(y * y / a)),
+    "f": lambda y, a, b: (a / 2 * math.log(a / b) - _beta(a / 2, b / 2) + (a / 2 - 1) * np.log(y)
+                          - (a + b) / 2 * np.log1p(a * y / b)),
+    "chi": lambda y, a, b: (a - 1) * np.log(y) - y * y / 2 - (a / 2 - 1) * math.log(2) - math.lgamma(a / 2),
+    "cosine": lambda y, a, b: np.where(np.abs(y) < math.pi, np.log1p(np.cos(y)), -np.inf) - math.log(2 * math.pi),
+    "alpha": lambda y, a, b: (np.where(y > 0, -(a - 1 / y) ** 2 / 2 - 2 * np.log(y), -np.inf) - _LOG_SQRT_2PI
+                              - math.log(0.5 * math.erfc(-a / math.sqrt(2)))),
+    "beta": lambda y, a, b: (a - 1) * np.log(y) + (b - 1) * np.log1p(-y) - _beta(a, b),
+    "gamma": lambda y, a, b: (a - 1) * np.log(y) - y - math.lgamma(a),
+    "dgamma": lambda y, a, b: (a - 1) * np.log(np.abs(y)) - np.abs(y) - math.lgamma(a) - math.log(2),
+    "dweibull": lambda y, a, b: (a - 1) * np.log(np.abs(y)) - np.abs(y) ** a + math.log(a / 2),
+    "maxwell": lambda y, a, b: 2 * np.log(y) - y * y / 2 + 0.5 * math.log(2 / math.pi),
+    "pareto": lambda y, a, b: np.where(y >= 1, math.log(a) - (a + 1) * np.log(y), -np.inf),
+    "fisk": lambda y, a, b: math.log(a) + (a - 1) * np.log(y) - 2 * np.log1p(y ** a),
+}
+FAMILIES = list(LOG_DENSITY)
+SHAPES = {"norm": 0, "cosine": 0, "maxwell": 0, "f": 2, "beta": 2}  # one shape elsewhere
+_CENTRED = {"norm", "t", "cosine"}   # any location
+_MIRRORED = {"dgamma", "dweibull"}   # around the mean; elsewhere values lie above the location
+
+
+def density(family: str, x: np.ndarray, a: float, b: float, loc: float, scale: float) -> np.ndarray:
+    """Density of a family at ``x``, 0 outside its support."""
+    with np.errstate(all="ignore"):
+        found = np.exp(LOG_DENSITY[family]((x - loc) / scale, a, b)) / scale
+    return np.where(np.isfinite(found), found, 0.0)
+
+
+def _climb(height: Callable[[np.ndarray], float], at: np.ndarray, steps: int = 60, width: float = 1e-3) -> np.ndarray:
+    """The parameters near ``at`` where ``height`` is greatest, by damped Newton steps."""
+    n, best, damping = len(at), height(at), 1e-3
+    moves = np.eye(n) * width
+    for _ in range(steps):
+        up, down = [height(at + m) for m in moves], [height(at - m) for m in moves]
+        slope = (np.array(up) - down) / (2 * width)
+        bend = np.diag((np.array(up) + down - 2 * best) / width ** 2)
+        for i in range(n):
+            for k in range(i):
+                both = height(at + moves[i] + moves[k]) - up[i] - up[k] + best
+                bend[i, k] = bend[k, i] = both / width ** 2
+        if not (np.isfinite(slope).all() and np.isfinite(bend).all()):
+            return at
+        curvature, axes = np.linalg.eigh(-bend)
+        while damping < 1e9:
+            step = axes @ ((axes.T @ slope) / (np.abs(curvature) + damping))
+            step *= min(1.0, 1.0 / max(np.abs(step).max(), 1e-300))
+            reached = height(at + step)
+            if reached > best:
+                break
+            damping *= 4
+        else:
+            return at
+        at, gain, best, damping = at + step, reached - best, reached, max(damping / 8, 1e-9)
+        if gain < 1e-10:
+            break
+    return at
+
+
+def fit_family(family: str, x: np.ndarray, weight: np.ndarray) -> tuple[float, float, float, float]:
+    """Shapes ``a`` and ``b``, location and scale of the greatest likelihood.
+
+    All but the location are searched as logarithms, so they stay positive. Where values
+    lie above the location, it is searched as their distance from it, which stays above half an
+    interval: nearer, some likelihoods grow without end.
     """
-    c = F.col
-
-    def d(name: str) -> Column:
-        """A divisor; zero counts as absent."""
-        return F.nullif(F.col(name), F.lit(0.0))
-
-    pi = math.pi
-    cv = F.nullif(c("std") / d("mean"), F.lit(0.0))
-    t_df = F.least(F.greatest(F.when(c("kurt") > 0, 4 + 6 / c("kurt")).otherwise(100.0), F.lit(2.1)),
-                   F.lit(100.0))
-    maxwell_a = c("std") / math.sqrt((3 * pi - 8) / pi)
-    chi_k = F.greatest(F.lit(1.0), F.lit(1.0) / (2 * cv * cv))
-    f_d = 4 + 4 / (cv * cv)
-    beta_loc = c("lo") - c("delta")
-    beta_scale = c("hi") - c("lo") + 2 * c("delta")
-    beta_width = F.nullif(beta_scale, F.lit(0.0))
-    my = (c("mean") - beta_loc) / beta_width
-    vy = F.nullif((c("std") / beta_width) ** 2, F.lit(0.0))
-    common = my * (1 - my) / vy - 1
-    dw_c = F.pow(F.sqrt(d("v_abs")) / d("m_abs"), F.lit(-1.086))
-    rows = [
-        ("norm", F.lit(None), F.lit(None), c("mean"), c("std")),
-        ("t", t_df, F.lit(None), c("mean"), c("std") * F.sqrt((t_df - 2) / t_df)),
-        ("f", f_d, f_d, F.lit(0.0), c("mean") * (f_d - 2) / f_d),
-        ("chi", chi_k, F.lit(None), F.lit(0.0), F.lit(None)),
-        ("cosine", F.lit(None), F.lit(None), c("mean"), c("std") / math.sqrt(pi * pi / 3 - 2)),
-        ("alpha", c("w_mean") / d("w_std"), F.lit(None), c("lo") - c("delta"), F.lit(1.0) / d("w_std")),
-        ("beta", my * common, (1 - my) * common, beta_loc, beta_scale),
-        ("gamma", F.when(c("skew") > 0.01, 4 / (d("skew") ** 2)), F.lit(None),
-         c("mean") - (4 / (d("skew") ** 2)) * (c("std") * c("skew") / 2), c("std") * c("skew") / 2),
-        ("dgamma", c("m_abs") ** 2 / d("v_abs"), F.lit(None), c("mean"), c("v_abs") / d("m_abs")),
-        ("dweibull", dw_c, F.lit(None), c("mean"), F.lit(None)),
-        ("maxwell", F.lit(None), F.lit(None), c("mean") - 2 * maxwell_a * math.sqrt(2 / pi), maxwell_a),
-        ("pareto", F.lit(1.0) / d("p_mean"), F.lit(None), c("lo") - 2 * c("delta"), c("delta")),
-        ("fisk", math.pi / (d("l_std") * math.sqrt(3.0)), F.lit(None), c("lo") - c("delta"),
-         F.exp(c("l_mean"))),
-    ]
-    structs = [F.struct(F.lit(f).alias("FAMILY"), a.cast("double").alias("A"),
-                        b.cast("double").alias("B"), lo.cast("double").alias("LOC"),
-                        sc.cast("double").alias("SCALE")) for f, a, b, lo, sc in rows]
-    out = m.select(*_KEYS, "n", "mean", "m_abs", F.inline(F.array(*structs)))
-    # Scales that need the gamma function: chi from the mean, dweibull from the mean |x - mean|.
-    chi_mu = F.sqrt(F.lit(2.0)) * F.exp(_lgamma((c("A") + 1) / 2) - _lgamma(c("A") / 2))
-    dw_scale = c("m_abs") / F.exp(_lgamma(1 + 1 / c("A")))
-    out = out.withColumn("SCALE", F.when(c("FAMILY") == "chi", c("mean") / chi_mu)
-                         .when(c("FAMILY") == "dweibull", dw_scale).otherwise(c("SCALE")))
-    shapeless = c("FAMILY").isin("norm", "cosine", "maxwell")
-    valid = (c("SCALE") > 0) & ~F.isnan("SCALE") & c("LOC").isNotNull() \
-        & (shapeless | ((c("A") > 0) & ~F.isnan("A"))) \
-        & (F.col("B").isNull() | ((c("B") > 0) & ~F.isnan("B")))
-    return out.where(valid).select(*_KEYS, "n", "FAMILY", "A", "B", "LOC", "SCALE")
-
-
-def _with_log_norm(p: DataFrame) -> DataFrame:
-    """Log normalizing constant of each family's standard density."""
-    c = F.col
-    a, b = c("A"), c("B")
-    lg = _lgamma
-    norm = (F.when(c("FAMILY") == "norm", F.lit(-_LOG_SQRT_2PI))
-            .when(c("FAMILY") == "t", lg((a + 1) / 2) - lg(a / 2) - 0.5 * F.log(a * math.pi))
-            .when(c("FAMILY") == "f", (a / 2) * F.log(a / b) - (lg(a / 2) + lg(b / 2) - lg((a + b) / 2)))
-            .when(c("FAMILY") == "chi", -((a / 2 - 1) * math.log(2.0) + lg(a / 2)))
-            .when(c("FAMILY") == "cosine", F.lit(-math.log(2 * math.pi)))
-            .when(c("FAMILY") == "alpha", -_LOG_SQRT_2PI - _log_norm_cdf(a))
-            .when(c("FAMILY") == "beta", lg(a + b) - lg(a) - lg(b))
-            .when(c("FAMILY") == "gamma", -lg(a))
-            .when(c("FAMILY") == "dgamma", -lg(a) - math.log(2.0))
-            .when(c("FAMILY") == "dweibull", F.log(a / 2))
-            .when(c("FAMILY") == "maxwell", F.lit(0.5 * math.log(2 / math.pi)))
-            .when(c("FAMILY") == "pareto", F.log(a))
-            .when(c("FAMILY") == "fisk", F.log(a)))
-    return p.withColumn("LOGNORM", norm)
-
-
-def _log_shape(y: Column) -> Column:
-    """Log of each family's unnormalized standard density at y (null outside support)."""
-    c = F.col
-    a, b = c("A"), c("B")
-    ay = F.abs(y)
-    pos = y > 0
-    return (F.when(c("FAMILY") == "norm", -y * y / 2)
-            .when(c("FAMILY") == "t", -(a + 1) / 2 * F.log1p(y * y / a))
-            .when((c("FAMILY") == "f") & pos, (a / 2 - 1) * F.log(y) - (a + b) / 2 * F.log1p(a * y / b))
-            .when((c("FAMILY") == "chi") & pos, (a - 1) * F.log(y) - y * y / 2)
-            .when((c("FAMILY") == "cosine") & (ay <= math.pi), F.log(1 + F.cos(y)))
-            .when((c("FAMILY") == "alpha") & pos, -((a - 1 / y) ** 2) / 2 - 2 * F.log(y))
-            .when((c("FAMILY") == "beta") & pos & (y < 1), (a - 1) * F.log(y) + (b - 1) * F.log1p(-y))
-            .when((c("FAMILY") == "gamma") & pos, (a - 1) * F.log(y) - y)
-            .when((c("FAMILY") == "dgamma") & (ay > 0), (a - 1) * F.log(ay) - ay)
-            .when((c("FAMILY") == "dweibull") & (ay > 0), (a - 1) * F.log(ay) - F.pow(ay, a))
-            .when((c("FAMILY") == "maxwell") & pos, 2 * F.log(y) - y * y / 2)
-            .when((c("FAMILY") == "pareto") & (y >= 1), -(a + 1) * F.log(y))
-            .when((c("FAMILY") == "fisk") & pos, (a - 1) * F.log(y) - 2 * F.log1p(F.pow(y, a))))
+    low, high, mean = x.min(), x.max(), np.average(x, weights=weight)
+    spread, share = math.sqrt(np.average((x - mean) ** 2, weights=weight)), weight / weight.sum()
+    nearest, shapes = (high - low) / (2 * _INTERVALS), SHAPES.get(family, 1)
+
+    def parameters(p: np.ndarray) -> tuple[float, float, float, float]:
+        a, b = [*np.exp(p[:shapes]), 1.0, 1.0][:2]
+        if family in _CENTRED:
+            return a, b, mean + spread * p[-2], spread * math.exp(p[-1])
+        if family in _MIRRORED:
+            return a, b, mean, spread * math.exp(p[-1])
+        below = nearest + spread * math.exp(p[-2])
+        if family == "pareto":  # its density is greatest where values begin
+            return a, b, low - below, below
+        if family == "beta":
+            return a, b, low - below, high - low + below + nearest + spread * math.exp(p[-1])
+        return a, b, low - below, spread * math.exp(p[-1])
+
+    def height(p: np.ndarray) -> float:
+        if np.abs(p).max() > 20:
+            return -math.inf
+        a, b, loc, scale = parameters(p)
+        y = (x - loc) / scale
+        if family in _MIRRORED:  # a value at the centre itself counts as half an interval off
+            y = np.maximum(np.abs(y), nearest / scale)
+        found = float(share @ LOG_DENSITY[family](y, a, b)) - math.log(scale)
+        return found if math.isfinite(found) else -math.inf
+
+    starts = [[1.0] * shapes + [0.0, s] for s in (0.0, 1.0, -1.0)]
+    if family not in _CENTRED | _MIRRORED:
+        starts += [[2.0] * shapes + [1.0, s] for s in (0.0, -1.0)]
+    with np.errstate(all="ignore"):
+        start = max((np.array(s) for s in starts), key=height)
+        return parameters(_climb(height, start))
+
+
+def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """All families fitted to one group's counted intervals."""
+    x, n, place = rows["x"].to_numpy(), rows["n"].to_numpy("f8"), rows["place"].to_numpy()
+    low, high = rows["lo"].iloc[0], rows["hi"].iloc[0]
+    bins = np.bincount(place * 100 // _INTERVALS, n, 100) / (n.sum() * (high - low) / 100)
+    centres = low + (np.arange(100) + 0.5) * (high - low) / 100
+    out = []
+    for family in FAMILIES:
+        a, b, loc, scale = fit_family(family, x, n)
+        sse = float(((density(family, centres, a, b, loc, scale) - bins) ** 2).sum())
+        shapes = SHAPES.get(family, 1)
+        out.append((family, int(n.sum()), sse, a if shapes else None, b if shapes > 1 else None, loc, scale))
+    found = pd.DataFrame(out, columns=["FAMILY", "N", "SSE", "A", "B", "LOC", "SCALE"]).astype({"A": "f8", "B": "f8"})
+    return pd.concat([rows[_KEYS].iloc[[0] * len(out)].reset_index(drop=True), found], axis=1)
 
 
 def fit_families(values: DataFrame) -> DataFrame:
-    """Moment-matched parameters of every family per (team, feature) group."""
-    return _with_log_norm(_param_rows(_moments(values)))
+    """Greatest-likelihood parameters of every family per team and feature, with the
+    squared error of its density against the 100-bin histogram.
+
+    Groups whose values are all equal have no density and are left out.
+    """
+    ends = (values.groupBy(*_KEYS).agg(F.min("VALUE").alias("lo"), F.max("VALUE").alias("hi"))
+            .where(F.col("hi") > F.col("lo")))
+    place = F.least(F.floor((F.col("VALUE") - F.col("lo")) / (F.col("hi") - F.col("lo")) * _INTERVALS), F.lit(_INTERVALS - 1))
+    counted = (values.join(ends, _KEYS).groupBy(*_KEYS, "lo", "hi", place.cast("int").alias("place"))
+               .agg(F.count("VALUE").alias("n"), F.avg("VALUE").alias("x")).where(F.col("n") > 0))
+    group = ", ".join(f"{c} {values.schema[c].dataType.simpleString()}" for c in _KEYS)
+    return counted.groupBy(*_KEYS).applyInPandas(
+        _fit_group, f"{group}, FAMILY string, N long, SSE double, A double, B double, LOC double, SCALE double")
 
 
-def best_fit(values: DataFrame, bins: int = 100) -> DataFrame:
+def best_fit(values: DataFrame) -> DataFrame:
     """Per group, the family whose density best matches the density histogram.
 
     Output: TEAM_ID, FEATURE, FAMILY, N, SSE and PARAMS (a map of the
-    family's shape parameters, loc and scale).
+    family's shape parameters, loc and scale). Equal errors go to the family name.
     """
-    fits = fit_families(values)
-    hist = density_histogram(values, bins).select(
-        *_KEYS, ((F.col("LOW") + F.col("HIGH")) / 2).alias("x"), "DENSITY")
-    y = (F.col("x") - F.col("LOC")) / F.col("SCALE")
-    pdf = F.coalesce(F.exp(F.col("LOGNORM") + _log_shape(y)) / F.col("SCALE"), F.lit(0.0))
-    err = (hist.join(fits, _KEYS)
-           .groupBy(*_KEYS, "FAMILY", "n", "A", "B", "LOC", "SCALE")
-           .agg(F.sum((F.col("DENSITY") - pdf) ** 2).alias("SSE")))
-    err = err.where(~F.isnan("SSE"))
     w = Window.partitionBy(*_KEYS).orderBy("SSE", "FAMILY")
-    best = err.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    params = F.map_filter(F.create_map(F.lit("a"), F.col("A"), F.lit("b"), F.col("B"),
+    best = (fit_families(values).where(~F.isnan("SSE"))
+            .withColumn("_r", F.row_number().over(w)).where("_r = 1"))
+    params = F.map_filter(F.create_map(F.lit("a"), F.nanvl("A", F.lit(None).cast("double")), F.lit("b"), F.nanvl("B", F.lit(None).cast("double")),
                                        F.lit("loc"), F.col("LOC"), F.lit("scale"), F.col("SCALE")),
                           lambda k, v: v.isNotNull())
-    return best.select(*_KEYS, "FAMILY", F.col("n").alias("N"), "SSE", params.alias("PARAMS"))
+    return best.select(*_KEYS, "FAMILY", "N", "SSE", params.alias("PARAMS"))

@@ -3,11 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hoopframe.operators.distributions import density_histogram, fit_normal, sample_normal_rows
-from hoopframe.operators.fitting import FAMILIES, _log_shape, best_fit, fit_families
+from hoopframe.operators.fitting import FAMILIES, best_fit, density, fit_families, fit_family
 
 
 def values(spark, n=400, seed=2):
@@ -19,19 +20,34 @@ def values(spark, n=400, seed=2):
     return spark.createDataFrame(rows, "TEAM_ID long, FEATURE string, VALUE double")
 
 
-def test_every_family_density_integrates_to_one(spark):
-    fits = fit_families(values(spark)).where("TEAM_ID = 1 AND FEATURE = 'AST'")
-    grid = spark.range(-40000, 160000).select((F.col("id") / 1000.0).alias("x"))
-    y = (F.col("x") - F.col("LOC")) / F.col("SCALE")
-    pdf = F.coalesce(F.exp(F.col("LOGNORM") + _log_shape(y)) / F.col("SCALE"), F.lit(0.0))
-    areas = {r["FAMILY"]: r["area"] for r in
-             fits.join(grid).groupBy("FAMILY").agg((F.sum(pdf) * 0.001).alias("area")).collect()}
-    assert set(areas) <= set(FAMILIES) and len(areas) >= 11
-    for fam, area in areas.items():
-        if fam in ("pareto", "alpha"):       # heavy right tails extend past the grid
-            assert 0.5 < area <= 1.0001, fam
-        else:
-            assert area == pytest.approx(1.0, abs=2e-3), fam
+PLANTED = {"norm": (1, 1, 24, 4), "t": (4, 1, 3, 2), "f": (8, 12, 0, 3), "chi": (5, 1, 1, 2), "cosine": (1, 1, 10, 2),
+           "alpha": (3, 1, 0, 5), "beta": (4, 6, 0, 1), "gamma": (5, 1, 2, 2), "dgamma": (3, 1, 10, 1),
+           "dweibull": (2.5, 1, 10, 2), "maxwell": (1, 1, 3, 2), "pareto": (3, 1, -1, 2), "fisk": (4, 1, 1, 3)}
+
+
+def drawn(family, n=20_000):
+    """Values of a family, by inverting its summed density on a fine grid."""
+    a, b, loc, scale = PLANTED[family]
+    x = loc + scale * np.concatenate([np.linspace(-30, 30, 120_001), np.geomspace(30.001, 3000, 20_000)])
+    mass = np.cumsum(density(family, x, a, b, loc, scale) * np.gradient(x))
+    assert mass[-1] == pytest.approx(1.0, abs=0.01), family
+    return np.interp((np.arange(n) + 0.5) / n, mass / mass[-1], x)
+
+
+@pytest.mark.parametrize("family", FAMILIES)
+def test_densities_sum_to_one_and_planted_parameters_are_found(family):
+    x = drawn(family)
+    x = x[x <= np.quantile(x, 0.9999)]
+    low, high = x.min(), x.max()
+    place = np.minimum((x - low) / (high - low) * 1000, 999).astype(int)
+    n, total = np.bincount(place, minlength=1000), np.bincount(place, x, 1000)
+    found = fit_family(family, total[n > 0] / n[n > 0], n[n > 0].astype(float))
+    grid = np.linspace(low, high, 20_001)
+    apart = np.abs(density(family, grid, *found) - density(family, grid, *PLANTED[family])).sum() * (grid[1] - grid[0]) / 2
+    assert apart < 0.05
+    if family not in ("alpha", "pareto", "f"):  # much the same density from other shapes and locations
+        assert found[3] == pytest.approx(PLANTED[family][3], rel=0.1)
+        assert found[0] == pytest.approx(PLANTED[family][0], rel=0.15)
 
 
 def test_best_fit_picks_a_fitted_family(spark):
@@ -41,6 +57,13 @@ def test_best_fit_picks_a_fitted_family(spark):
     assert set(best[(1, "AST")]["PARAMS"]) >= {"loc", "scale"}
 
 
+def test_every_family_is_fitted_to_every_group_that_varies(spark):
+    fits = fit_families(values(spark)).collect()
+    assert sorted((r["TEAM_ID"], r["FEATURE"], r["FAMILY"]) for r in fits) == sorted(
+        (*group, family) for group in ((1, "AST"), (1, "FG_PCT"), (2, "AST")) for family in FAMILIES)
+    assert all(r["SCALE"] > 0 and math.isfinite(r["SSE"]) and r["N"] == 400 for r in fits)
+
+
 def test_histogram_law(spark):
     h = density_histogram(values(spark))
     sums = h.groupBy("TEAM_ID", "FEATURE").agg(
