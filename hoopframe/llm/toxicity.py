@@ -11,6 +11,7 @@ worst sentence.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,11 @@ from hoopframe.llm.tables import bounded_sample, corpus_table, short_batches, wh
 
 SENTENCE_END = re.compile(r"[.!?;:]*\s*\n\s*|[.!?]+\s+")
 _INSERTED = str.maketrans("", "", "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+_BETWEEN = re.compile(r"[!-/:-@\[-`{-~]+")
+#: Characters of the longest run that is one word, and of the windows that longer ones are cut into.
+LONGEST_WORD = 40
+WINDOW = 12
+WINDOW_STEP = 3
 GAP_DISCOUNT = 0.6
 #: Offsets of the second and third character of a subsequence, and its weight.
 SHAPES = [(j, k, GAP_DISCOUNT ** (k - 2)) for k in range(2, 4) for j in range(1, k)]
@@ -35,18 +42,37 @@ SLOTS = 1 << 14
 CERTAIN = 4.5
 
 
+def _windows(run: str) -> list[list[str]]:
+    """Overlapping windows of a long run, each a sentence of its own."""
+    cut = dict.fromkeys(run[i:i + WINDOW] for i in range(0, len(run) - WINDOW + WINDOW_STEP, WINDOW_STEP))
+    return [[part] for part in cut]
+
+
 def sentences(text: str) -> list[list[str]]:
-    """The distinct words of each sentence, without punctuation; letters written apart are also joined to a word."""
+    """The distinct words of each sentence, without punctuation; letters written apart are also joined to a word.
+
+    Runs of over ``LONGEST_WORD`` characters are cut up. Their windows are sentences of
+    their own, so that an insult counts wherever it stands and a long run adds up to nothing.
+    """
     found = []
     for part in SENTENCE_END.split(text.lower()):
         words = part.translate(_INSERTED).split()
+        if words and max(map(len, words)) > LONGEST_WORD:
+            # What punctuation joins to a long run are words; elsewhere it is taken for a disguise.
+            pieces = [p for run in part.split() for p in (
+                [run] if len(run.translate(_INSERTED)) <= LONGEST_WORD else _BETWEEN.split(run))]
+            plain = [p for p in (p.translate(_INSERTED) for p in pieces) if p]
+            words = [p for p in plain if len(p) <= LONGEST_WORD]
+            found += [window for p in plain if len(p) > LONGEST_WORD for window in _windows(p)]
         if len(words) > 2:
             run: list[str] = []
             for word in [*words, "  "]:
                 if len(word) == 1:
                     run.append(word)
                 elif run:
-                    if len(run) > 2:
+                    if len(run) > LONGEST_WORD:
+                        found += _windows("".join(run))
+                    elif len(run) > 2:
                         words.append("".join(run))
                     run = []
         if words:
@@ -56,7 +82,7 @@ def sentences(text: str) -> list[list[str]]:
 
 def subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Slots and weights of every word's character subsequences, one row for each word."""
-    width = min(40, max(map(len, words), default=0)) + 2
+    width = min(LONGEST_WORD, max(map(len, words), default=0)) + 2
     codes = np.zeros((len(words), width + 4), np.int64)
     for i, word in enumerate(words):
         chars = ("^" + word[:width - 2] + "$").encode("utf-32-le")
@@ -183,25 +209,29 @@ def train(texts: Sequence[str], toxic: np.ndarray, landmarks: int = 64, rounds:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` toxic and as many clean labelled documents, chosen by the hash of their ids."""
+    """Fit on at most ``sample_rows`` toxic and as many clean labelled documents, chosen by the hash of their ids.
+
+    Absent texts count as empty, absent labels not at all; a document labelled more than
+    once is toxic if any label says so, and of a repeated one each row is learned.
+    """
     seen = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     ids = bounded_sample(seen.where("toxic = 1"), "doc_id", sample_rows).unionByName(
         bounded_sample(seen.where("toxic = 0"), "doc_id", sample_rows))
     # Twice sample_rows ids at most: small enough to send to every task.
-    rows = docs.join(F.broadcast(ids), "doc_id").select("doc_id", whole_text().alias("text"), "toxic").toPandas()
+    rows = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(ids), "doc_id").toPandas()
     rows = rows.sort_values(["doc_id", "text"], kind="stable")
     return train(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
-#: The model this Python worker used last, by its broadcast's id, with the words it has met.
-_held: dict[int, ToxicityModel] = {}
+#: The model this Python worker used last, by its digest, with the words it has met.
+_held: dict[str, ToxicityModel] = {}
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
     """Probability that a text is toxic; an absent one counts as empty."""
     short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
-    key = id(shared)
+    key = xxhash.xxh3_128_hexdigest(pickle.dumps(model))
 
     @F.pandas_udf(T.DoubleType())
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
