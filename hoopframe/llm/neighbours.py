@@ -6,6 +6,11 @@ query also visits perturbed buckets, those first whose borders it is closest to.
 The candidates of all tables are merged and ranked by the exact inner product of
 the original vectors. The index is built within blocks of rows, which bounds it
 however many rows share a bucket.
+
+Buckets follow directions, nearness is the inner product. So that long vectors are met
+as often as their products deserve, rows get one more component that brings all of a
+block to the same length; queries have none there. A query that meets fewer rows of a block than it asks
+for is compared with all of them.
 """
 
 from __future__ import annotations
@@ -30,7 +35,8 @@ PROBES = 120
 def directions(width: int) -> tuple[np.ndarray, np.ndarray]:
     """Random directions and offsets of all tables, the same in every task."""
     draw = np.random.default_rng(11)
-    return draw.standard_normal((TABLES, HASHES, width)) / SLOT_WIDTH, draw.random((TABLES, HASHES))
+    planes, offsets = draw.standard_normal((TABLES, HASHES, width)), draw.random((TABLES, HASHES))
+    return np.concatenate([planes, draw.standard_normal((TABLES, HASHES, 1))], axis=2) / SLOT_WIDTH, offsets
 
 
 @lru_cache(maxsize=1)
@@ -60,8 +66,10 @@ def probed(k: int):
 
     def find(own: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> tuple:
         planes, offsets = directions(rows.shape[1])
-        unit = lambda x: x / np.sqrt((x ** 2).sum(1, keepdims=True))
-        near_rows, near_queries = unit(rows), unit(queries)
+        lengths, sizes = (np.sqrt((x ** 2).sum(1, keepdims=True)) for x in (rows, queries))
+        longest = lengths.max()
+        near_rows = np.hstack([rows, np.sqrt(np.maximum(longest ** 2 - lengths ** 2, 0.0))]) / longest
+        near_queries = np.hstack([queries / sizes, np.zeros_like(sizes)])
         candidate = np.zeros((len(queries), len(rows)), bool)
         for plane, offset in zip(planes, offsets):
             buckets, of_row = np.unique(_bucket(np.floor(near_rows @ plane.T + offset).astype(np.int64)), return_inverse=True)
@@ -80,7 +88,10 @@ def probed(k: int):
                 met = np.flatnonzero(buckets[at] == wanted)
                 visited[met, at[met]] = True
             candidate |= visited[:, of_row]
-        candidate &= own[:, None] != ids
+        others = own[:, None] != ids
+        candidate &= others
+        short = candidate.sum(1) < k
+        candidate[short] = others[short]
         # One product serves all candidates; those near the k-th place are then summed alike, so that equal vectors tie.
         products = np.where(candidate, queries @ rows.T, -np.inf)
         last = max(0, len(rows) - k)
@@ -99,7 +110,8 @@ def probed(k: int):
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
-    """For each query row about its ``k`` largest inner products with other rows.
+    """For each query row about its ``k`` largest inner products with other rows, always
+    ``k`` of them, or all rows if there are fewer.
 
     Vectors that are absent, empty, zero or hold a component that is absent or
     not finite take no part.
