@@ -11,10 +11,12 @@ the past steps, so no rates are stored or joined while the solution is sought.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -125,10 +127,17 @@ def solve_rates(members: DataFrame, weights: list[float], total_tokens: float |
     ``weights`` are the target shares, which together make up ``total_tokens``
     (by default as many as there are). With a ``least_rate`` of 1 the total is
     raised until no domain has to give anything up. Steps end when every total
-    is within ``tolerance`` of its target, or when they bring no more.
+    is within ``tolerance`` of its target, or when they bring no more. Should neither
+    happen within ``most_steps``, a warning says how far off the totals are.
     """
     mixture, whole = Mixture(least_rate), sum(weights)
     start: list[float] = []
+    sizes = range(len(weights))
+    # How much the total of one domain moves with a step for another: they share documents.
+    shared = [F.coalesce(F.sum(F.col("tokens") * F.col("domains")[i] * F.col("domains")[k]), F.lit(0.0)) for i in sizes for k in sizes]
+    answer = np.array(members.agg(*shared).first(), float).reshape(len(weights), -1)
+    # The targets may pull a document both ways; directions that hardly move anything are left out.
+    inverse, part, least_gap = np.linalg.pinv(answer, rcond=1e-6, hermitian=True), 1.0, float("inf")
     for _ in range(most_steps + 1):
         used = F.col("tokens") * mixture.rate()
         sums = members.agg(*[F.coalesce(F.sum(used * F.col("domains")[k]), F.lit(0.0)) for k in range(len(weights))]).first()
@@ -140,11 +149,16 @@ def solve_rates(members: DataFrame, weights: list[float], total_tokens: float |
                 total = max([total, *(have * whole / w for have, w in zip(start, weights) if w > 0)])
             mixture.targets = [total * w / whole for w in weights]
         off = [(now - aim) for now, aim in zip(mixture.totals, mixture.targets)]
-        # Scaled by what a domain holds, the totals answer to a step of one almost independently.
-        step = [o / s if s > 0 else 0.0 for o, s in zip(off, start)]
+        # A step that overshoots, because rates end at the least one, is followed by shorter ones.
+        gap = float(np.abs(off).sum())
+        part, least_gap = (part / 2 if gap > least_gap else part), min(gap, least_gap)
+        step = (part * inverse @ np.array(off)).tolist()
         close = all(abs(o) <= tolerance * max(aim, 1.0) for o, aim in zip(off, mixture.targets))
         still = before and all(abs(a - b) <= tolerance / 10 * max(b, 1.0) for a, b in zip(before, mixture.totals))
-        if close or still or len(mixture.steps) >= most_steps:
+        if close or still:
+            break
+        if len(mixture.steps) >= most_steps:
+            warnings.warn(f"token totals are still {gap / max(sum(mixture.targets), 1.0):.1%} off their targets", stacklevel=2)
             break
         mixture.steps.append(step)
     return mixture
@@ -181,7 +195,10 @@ def mixed(docs: DataFrame) -> DataFrame:
     # An array of no elements drops its row, without a filter that would repeat the rate's computation.
     extra = (F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)) < F.col("rate") - F.floor("rate")
     times = F.floor("rate").cast("int") + extra.cast("int")
-    return rated(docs).select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("_time")).drop("_time")
+    # Columns of the documents that are named like a result keep their values.
+    aside = {c: f"_own_{c}" for c in ("tokens", "domains", "rate") if c in docs.columns}
+    own = [F.col(aside.get(c, c)).alias(c) for c in docs.columns]
+    return rated(docs.withColumnsRenamed(aside)).select(*own, F.explode(F.array_repeat(F.lit(1), times)).alias("_time")).drop("_time")
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -136,7 +136,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -
         return pd.DataFrame({"text": list(text), "page": list(page)})
 
     # At most twice sample_rows ids: small enough to send to every task.
-    rows = (docs.join(F.broadcast(ids), "doc_id")
+    rows = (docs.select("doc_id", "text", *PAGE_COLUMNS).join(F.broadcast(ids), "doc_id")
             .select("doc_id", "quality", views("text", *PAGE_COLUMNS).alias("views"))
             .select("doc_id", "quality", "views.*").toPandas().sort_values("doc_id", kind="stable"))
     if rows.empty:
