@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.operators.form import id_prefix_block, pregame_form
+from hoopframe.operators.form import FORM_OUTPUT, id_prefix_block, pregame_form
+from hoopframe.operators.games import build_games
 from hoopframe.operators.similar import similar_earlier
 from hoopframe.operators.stats import (
     apply_zscore, column_moments, feature_gram, moments_of, zscore,
 )
-from hoopframe.plans.common import save_table
+from hoopframe.plans.common import feed, save_table
 from hoopframe.plans.games import GAMES_SQL_CTE, TEAM_ROWS_SQL_CTE, load_games, regular_season
 from hoopframe.schemas import FORM19, FORM_FEATURES
+from hoopframe.session import run_folder
+from hoopframe.sources.sinks import load_seasons, path_exists, write_partitioned
+from hoopframe.sources.tables import written_once
 
 
 def _form_sql(order: str, partition: str, month_filter: bool) -> str:
@@ -85,6 +91,68 @@ def zscore_features(spark: SparkSession, root: str) -> DataFrame:
     return zscore(save_table(spark, form, "form"), FORM_FEATURES)
 
 
+def refresh_form(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Bring the form table stored at ``path`` up to date with ``log``; returns what changed.
+
+    One row per game that was added, removed or has other values: GAME_ID, GAME_DATE,
+    CHANGE and COLUMNS_CHANGED. A correction also moves later games of its team. Figures
+    count as equal within 1e-9. Only seasons with changes are written again, so a second
+    run changes nothing.
+    """
+    new = written_once(pregame_form(regular_season(build_games(log)), keep_season=True), "form")
+    columns = [c for c in FORM_OUTPUT if c != "GAME_ID"]
+    if not path_exists(spark, path):
+        write_partitioned(new.limit(0), path, ["SEASON"])
+    old = spark.read.schema(new.schema).parquet(path)
+    both = old.withColumn("_old", F.lit(True)).alias("o").join(new.withColumn("_new", F.lit(True)).alias("n"), "GAME_ID", "full")
+
+    def differs(c: str) -> Column:
+        o, n = F.col(f"o.{c}"), F.col(f"n.{c}")
+        if new.schema[c].dataType.typeName() == "double":
+            return ~(o.eqNullSafe(n) | F.coalesce(F.abs(o - n) <= 1e-9, F.lit(False)))
+        return ~o.eqNullSafe(n)
+
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    changed = both.select(
+        "GAME_ID", F.coalesce("n.GAME_DATE", "o.GAME_DATE").alias("GAME_DATE"), change.alias("CHANGE"),
+        F.array("o.SEASON", "n.SEASON").alias("SEASONS"), sum((differs(c).cast("int") for c in columns), F.lit(0)).alias("COLUMNS_CHANGED"))
+    changed = written_once(changed.where(F.col("COLUMNS_CHANGED") > 0), "form_changes")
+    years = [r[0] for r in changed.select(F.explode("SEASONS")).where("col is not null").distinct().collect()]
+    if years:
+        load_seasons(spark, new, path, years)
+    counted = F.when(F.col("CHANGE") == "changed", F.col("COLUMNS_CHANGED"))
+    return changed.select("GAME_ID", "GAME_DATE", "CHANGE", counted.alias("COLUMNS_CHANGED"))
+
+
+CORRECTED_SINCE = datetime.datetime(2021, 1, 1)
+
+
+def refresh_corrected_form(spark: SparkSession, root: str, loaded: datetime.datetime = CORRECTED_SINCE) -> DataFrame:
+    """Store the form table as it was at the load time ``loaded``, refresh it from all rows
+    received since, and list the games played before then whose form or label changed."""
+    log, path = feed(spark, root, "team_game_log"), run_folder(spark, "stored_form")
+    refresh_form(spark, log.where(F.col("ingested_at") < F.lit(loaded).cast("timestamp")), path)
+    return refresh_form(spark, log, path).where(F.col("GAME_DATE") < F.lit(loaded.date()))
+
+
+def _refresh_sql() -> str:
+    then = PREGAME_FORM_SQL.replace("FROM team_game_log)", f"FROM team_game_log WHERE ingested_at < TIMESTAMP '{CORRECTED_SINCE}')")
+    differ = " + ".join(
+        f"CAST(NOT (o.{c} IS NOT DISTINCT FROM n.{c}{' OR coalesce(abs(o.' + c + ' - n.' + c + ') <= 1e-9, false)' if c in FORM_FEATURES else ''}) AS INTEGER)"
+        for c in FORM_OUTPUT if c != "GAME_ID")
+    return f"""
+WITH o AS ({then}), n AS ({PREGAME_FORM_SQL}),
+d AS (SELECT coalesce(n.GAME_ID, o.GAME_ID) AS GAME_ID, coalesce(n.GAME_DATE, o.GAME_DATE) AS GAME_DATE,
+             CASE WHEN o.GAME_ID IS NULL THEN 'added' WHEN n.GAME_ID IS NULL THEN 'removed' ELSE 'changed' END AS CHANGE,
+             {differ} AS N FROM o FULL JOIN n ON o.GAME_ID = n.GAME_ID)
+SELECT GAME_ID, GAME_DATE, CHANGE, CASE WHEN CHANGE = 'changed' THEN CAST(N AS INTEGER) END AS COLUMNS_CHANGED
+FROM d WHERE N > 0 AND GAME_DATE < DATE '{CORRECTED_SINCE.date()}'"""
+
+
+# Past games whose form or label changed after the stored table was loaded.
+REFRESH_CORRECTED_FORM_SQL = _refresh_sql()
+
+
 def similar_past_games(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For every game the ``k`` earlier games whose teams came in with the most similar
     form, and who won them.

@@ -2,12 +2,15 @@
 
 import datetime
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopframe.operators.form import id_prefix_block, prior_means, pregame_form, team_averages
 from hoopframe.operators.games import build_games
+from hoopframe.plans.form import refresh_form
+from hoopframe.plans.games import regular_season
 from tests.builders import game, log_df
 
 A, B, C = (1, "AAA"), (2, "BBB"), (3, "CCC")
@@ -128,3 +131,24 @@ def test_the_games_are_built_once(spark):
     form = pregame_form(hand_games(spark), months=None)
     files = {f.rsplit("/", 2)[1].split("-")[0] for f in form.inputFiles()}
     assert files == {"game_sides"}
+
+
+def test_a_refresh_lists_corrected_games_and_those_after_them_once(spark):
+    """Made-up corrections: one game's figures, one game withdrawn, one added."""
+    a, b, c, d = (1, "A"), (2, "B"), (3, "C"), (4, "D")
+    day = lambda n: datetime.date(2022, 1, n)
+    later = datetime.datetime(2022, 6, 1)
+    old = (game("0022100001", day(1), a, b) + game("0022100002", day(2), a, b) + game("0022100003", day(3), c, d)
+           + game("0022100004", day(4), a, c))
+    new = (old + game("0022100001", day(1), a, b, {"AST": 31}, ingested=later)
+           + game("0022100003", day(3), c, d, ingested=later, season_type="Pre Season") + game("0022100005", day(5), b, d))
+    path = tempfile.mkdtemp(prefix="form-") + "/t"
+    first = refresh_form(spark, log_df(spark, old), path)
+    assert sorted((r["GAME_ID"][-1], r["CHANGE"]) for r in first.collect()) == [(i, "added") for i in "1234"]
+    found = {r["GAME_ID"][-1]: r for r in refresh_form(spark, log_df(spark, new + new[:3]), path).collect()}
+    # The corrected game's own row holds what came before it, so it doesn't change.
+    assert {i: r["CHANGE"] for i, r in found.items()} == {"2": "changed", "3": "removed", "4": "changed", "5": "added"}
+    assert found["2"]["COLUMNS_CHANGED"] == 3 and found["3"]["COLUMNS_CHANGED"] is None   # AST, AST_PCT and AST_TO at home
+    assert refresh_form(spark, log_df(spark, new), path).count() == 0
+    want = pregame_form(regular_season(build_games(log_df(spark, new))))
+    assert sorted(spark.read.parquet(path).select(*want.columns).collect()) == sorted(want.collect())
