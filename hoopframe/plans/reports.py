@@ -68,21 +68,36 @@ def team_game_history(games: DataFrame, team: int, opponent: int | None = None)
             .orderBy("GAME_DATE", "GAME_ID"))
 
 
-def busiest_team(games: DataFrame) -> int:
-    """The team appearing in the most games (ties to the smaller id)."""
-    sides = games.select(F.explode(F.array("HOME_TEAM_ID", "AWAY_TEAM_ID")).alias("TEAM_ID"))
-    row = (sides.groupBy("TEAM_ID").count()
-           .orderBy(F.desc("count"), F.asc("TEAM_ID")).first())
-    return int(row["TEAM_ID"])
+HISTORY_COLUMNS = ["GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID", "HOME_TEAM_WIN", "HOME_PTS", "AWAY_PTS"]
+
+
+def store_by_team(games: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """Store every game under both of its teams, files sorted by team and date.
+
+    A file holds a narrow range of teams, or a stretch of a busy team's games, and says so
+    in its Parquet statistics: reading with a filter on ``TEAM_ID`` opens just the parts
+    that can hold the team. ``files`` defaults to the session's shuffle partitions.
+    """
+    both = games.select(F.explode(F.array("HOME_TEAM_ID", "AWAY_TEAM_ID")).alias("TEAM_ID"), *HISTORY_COLUMNS)
+    order = ["TEAM_ID", "GAME_DATE", "GAME_ID"]
+    dealt = both.repartitionByRange(*([files] if files else []), *order)
+    dealt.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    return games.sparkSession.read.schema(both.schema).parquet(path)
+
+
+def busiest_team(by_team: DataFrame) -> int:
+    """The team with the most games stored under it (ties to the smaller id)."""
+    row = by_team.groupBy("TEAM_ID").count().orderBy(F.desc("count"), F.asc("TEAM_ID")).first()
+    return row["TEAM_ID"]
 
 
 def team_game_history_job(spark: SparkSession, root: str, team: int | None = None,
                           opponent: int | None = None) -> DataFrame:
-    """Games of one team (by default the busiest one), optionally against one opponent."""
-    games = load_games(spark, root)
-    if team is None:
-        team = busiest_team(games)
-    return team_game_history(games, team, opponent)
+    """Games of one team (by default the busiest one), optionally against one opponent,
+    read from a table sorted by team."""
+    by_team = store_by_team(load_games(spark, root), run_folder(spark, "games_by_team"))
+    team = busiest_team(by_team) if team is None else team
+    return team_game_history(by_team.where(F.col("TEAM_ID") == team), team, opponent)
 
 
 # Games of the busiest team.

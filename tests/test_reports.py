@@ -1,15 +1,19 @@
 """Season records and load-by-load key counts: hand-worked cases and reference SQL on feed copies."""
 
 import datetime
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hoopframe.operators.cleaning import current_team_rows
 from hoopframe.operators.games import pair_sides, team_season_records
+from hoopframe.plans.games import load_games
 from hoopframe.plans.reports import (
-    TEAM_SEASON_RECORDS_SQL, add_monthly_loads, key_counts_by_load, team_season_records_job,
+    TEAM_SEASON_RECORDS_SQL, add_monthly_loads, busiest_team, key_counts_by_load, store_by_team, team_game_history,
+    team_season_records_job,
 )
 from hoopframe.schemas import PLAYER_BOX
 from tests.builders import game, log_df, team_row
@@ -80,3 +84,16 @@ def test_load_counts_are_close_to_exact_ones(spark, sf001):
     assert [(r[0], r[1]) for r in got] == [(r[0], r[1]) for r in exact]
     for one, other in zip(got, exact):
         assert one[2:] == pytest.approx(other[2:], rel=0.03)
+
+
+def test_one_teams_history_opens_few_files(spark, sf001):
+    path = tempfile.mkdtemp(prefix="teams-") + "/t"
+    games = load_games(spark, sf001)
+    stored = store_by_team(games, path, files=16)
+    team = busiest_team(stored)
+    one = stored.where(F.col("TEAM_ID") == team)
+    assert f"EqualTo(TEAM_ID,{team})" in one._jdf.queryExecution().executedPlan().toString()
+    ranges = [pq.ParquetFile(f).metadata.row_group(0).column(0).statistics for f in glob.glob(f"{path}/*.parquet")]
+    opened = sum(r.min <= team <= r.max for r in ranges)
+    assert len(ranges) == 16 and opened <= 5
+    assert sorted(team_game_history(one, team).collect()) == sorted(team_game_history(games, team).collect())
