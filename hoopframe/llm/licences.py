@@ -8,6 +8,8 @@ it for a whole document, and another for every paragraph and line in it.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,34 +19,19 @@ from hoopframe.llm.tables import corpus_table, stored, whole_text
 SPELLINGS = {"licence": "license", "licenced": "licensed", "organisation": "organization", "authorised": "authorized",
              "merchantibility": "merchantability", "sub license": "sublicense", "https": "http", "ver": "version", "v": "version"}
 
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
-whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted"""
-_ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
-ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
-SOFTWARE."""
-
-#: Known texts by licence: full texts, and the notices that stand for them.
-KNOWN_TEXTS = [
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n\n" + _MIT),
+#: Headings under which the texts without one of their own are found.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"],
+}
+
+#: Notices that stand for a licence.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("ISC", _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n" + _ISC_WARRANTY),
-    ("0BSD", _ISC_GRANT + ".\n" + _ISC_WARRANTY),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -53,11 +40,24 @@ KNOWN_TEXTS = [
 ]
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """``(licence, text)`` of all notices and of the full texts in ``licence_texts``, also under their headings."""
+    full = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    headed = [(name, f"{heading}\n\n{full[name]}") for name, headings in HEADINGS.items() for heading in [*headings, "All rights reserved."]]
+    return [*full.items(), *headed, *NOTICES]
+
+
+_GOES_ON = r"\b(?:permission\s+(?:is|to)|redistribution\s+and|everyone\s+is|(?:licensed|released)\s+under|this\s+(?:is\s+free|file|library|program|software|work))\b"
+#: What names an owner: the sign or word with a year or a place for one. It ends before words
+#: that licences go on with, if they follow in the same paragraph, or else with its line.
+_OWNER = (r"(?:copyright\s*(?:\(c\)|©|\d{4}|[\[{<]y)|(?:\(c\)|©)\s*(?:copyright\s*)?\d{4})"
+          rf"(?:[^\n]{{0,200}}?\ball rights reserved\b|(?:(?!\n\s*\n)[\s\S]){{0,200}}?(?={_GOES_ON})|[^\n]*)")
+
+
 def canonical_lines(text: Column) -> Column:
-    """Lower case words in one spelling, without punctuation and copyright lines; only line breaks are kept."""
+    """Lower case words in one spelling, without punctuation and owners' notices; only line breaks are kept."""
     low = F.lower(text)
-    unnamed = F.regexp_replace(low, r"(?m)^\W*(?:copyright\b|\(c\)|©)(?!\s+(?:notice|holder)).*$", " ")
-    named = F.when(low.contains("copyright") | low.contains("(c)") | low.contains("©"), unnamed).otherwise(low)
+    named = F.when(low.contains("copyright") | low.contains("(c)") | low.contains("©"), F.regexp_replace(low, _OWNER, " ")).otherwise(low)
     return F.regexp_replace(named, r"[^\p{L}\p{N}\n]+", " ")
 
 
@@ -73,10 +73,12 @@ def one_line(words: Column) -> Column:
 
 
 def licence_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``digest, licence`` of the known texts; a digest that several licences share gets the first by name."""
-    texts = spark.createDataFrame(known or KNOWN_TEXTS, "licence string, text string")
+    """``digest, licence`` of the known texts (by default ``known_texts``); a digest that several licences share gets the first by name."""
+    texts = spark.createDataFrame(known or known_texts(), "licence string, text string")
     whole = one_line(one_spelling(canonical_lines(F.col("text"))))
-    return texts.groupBy(F.sha2(whole, 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    digests = texts.groupBy(F.sha2(whole, 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    # The texts came from here; what the scan needs of them is a short line each.
+    return spark.createDataFrame(digests.collect(), digests.schema)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -96,7 +98,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     each = scanned.select("doc_id", F.col("digest").alias("whole"), F.explode("parts").alias("part"))
     notices = (each.select("doc_id", "whole", F.lower(F.hex("part")).alias("digest")).join(known, "digest")
                .groupBy("doc_id", F.col("whole").alias("digest")).agg(F.array_sort(F.collect_set("licence")).alias("notices")))
-    return (scanned.select("doc_id", "digest").join(known, "digest", "left").join(notices, ["doc_id", "digest"], "left")
+    noted = notices.select(F.col("doc_id").alias("noted_id"), F.col("digest").alias("noted_digest"), "notices")
+    same = F.col("doc_id").eqNullSafe(F.col("noted_id")) & (F.col("digest") == F.col("noted_digest"))
+    return (scanned.select("doc_id", "digest").join(noted, same, "left").join(known, "digest", "left")
             .select("doc_id", "digest", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
 
 
