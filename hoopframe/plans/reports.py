@@ -85,10 +85,10 @@ def store_by_team(games: DataFrame, path: str, files: int | None = None) -> Data
     return games.sparkSession.read.schema(both.schema).parquet(path)
 
 
-def busiest_team(by_team: DataFrame) -> int:
-    """The team with the most games stored under it (ties to the smaller id)."""
+def busiest_team(by_team: DataFrame) -> int | None:
+    """The team with the most games stored under it (ties to the smaller id); none without games."""
     row = by_team.groupBy("TEAM_ID").count().orderBy(F.desc("count"), F.asc("TEAM_ID")).first()
-    return row["TEAM_ID"]
+    return row["TEAM_ID"] if row else None
 
 
 def team_game_history_job(spark: SparkSession, root: str, team: int | None = None,
