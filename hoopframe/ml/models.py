@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
+    LinearSVC, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.ml.network import fit_perceptron
 from hoopframe.ml.scaling import fit_population_scaler
 
 FOREST_TREES = 100
@@ -55,10 +56,9 @@ def fit_network(train: DataFrame, cols: Sequence[str], label: str = "LABEL",
                 hidden: Sequence[int] = NET_HIDDEN, iterations: int = NET_ITERATIONS,
                 seed: int = 42) -> PipelineModel:
     """Feed-forward network with the given hidden layers and a 2-way output."""
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label,
-                                         layers=[len(cols), *hidden, 2], maxIter=iterations,
-                                         blockSize=128, seed=seed)
-    return Pipeline(stages=_stages(train, cols) + [mlp]).fit(train)
+    prepare = PipelineModel(stages=_stages(train, cols))
+    network = fit_perceptron(prepare.transform(train), [len(cols), *hidden, 2], label, iterations, seed)
+    return PipelineModel(stages=[*prepare.stages, network])
 
 
 def fit_linear_svm(train: DataFrame, cols: Sequence[str], c: float, label: str = "LABEL",
