@@ -7,8 +7,11 @@ each record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
 from hoopframe.functions import canonical_game_id, season_from_id
 from hoopframe.sources.sinks import newest_values
@@ -43,15 +46,32 @@ def current_team_rows(log: DataFrame) -> DataFrame:
     return newest_values(rows, ["GAME_ID", "TEAM_ID"], "ingested_at")
 
 
-def distinct_player_rows(box: DataFrame, require_player: bool = True) -> DataFrame:
-    """Player box rows with canonical ids, exact repeats once.
+def row_digest(df: DataFrame) -> Column:
+    """16 bytes that are equal for rows of ``df`` that are equal in every column, nulls included."""
+    def text(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        elif isinstance(field.dataType, TimestampType):
+            value = F.unix_micros(value)
+        value = value.cast("string")
+        # Lengths keep apart what would read the same when joined.
+        return F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+    return F.unhex(F.md5(F.concat(*[text(field) for field in df.schema]).cast("binary")))
+
+
+def distinct_player_rows(box: DataFrame, cols: Sequence[str], require_player: bool = True) -> DataFrame:
+    """The columns ``cols`` of player box rows with canonical ids, exact repeats once.
 
-    With ``require_player`` rows without a ``PLAYER_ID`` are dropped.
+    Rows that differ in any other column stay apart. They are told apart by a digest, so
+    only ``cols`` and 16 bytes of each row are shuffled. With ``require_player`` rows
+    without a ``PLAYER_ID`` are dropped.
     """
     rows = box.withColumn("GAME_ID", canonical_game_id("GAME_ID"))
     if require_player:
         rows = rows.where(F.col("PLAYER_ID").isNotNull())
-    return rows.dropDuplicates()
+    return rows.select(*cols, row_digest(rows).alias("_digest")).dropDuplicates().select(*cols)
 
 
 def extra_copies(df: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:

@@ -26,7 +26,7 @@ CORE_ATTRIBUTES = ["MIN", "FGA", "FG_PCT", "FG3A", "FG3_PCT", "FTA", "FT_PCT", "
 
 def player_minutes(box: DataFrame) -> DataFrame:
     """Distinct player rows with clock minutes as a decimal and a took-part flag."""
-    rows = distinct_player_rows(box)
+    rows = distinct_player_rows(box, ["GAME_ID", "TEAM_ID", "PLAYER_ID", "MIN", "COMMENT"])
     did_play = F.col("COMMENT").isNull() | (F.trim("COMMENT") == "")
     return rows.select("GAME_ID", "TEAM_ID", "PLAYER_ID", F.col("MIN").alias("MIN_TEXT"),
                        clock_minutes("MIN").alias("MINUTES"), did_play.alias("DID_PLAY"))
@@ -46,7 +46,7 @@ def most_minutes(rows: DataFrame, k: int) -> DataFrame:
 
 def top_k_players(box: DataFrame, k: int) -> DataFrame:
     """The ``k`` players with most minutes per game and team."""
-    rows = distinct_player_rows(box).withColumn("MINUTES", clock_minutes("MIN"))
+    rows = distinct_player_rows(box, ["GAME_ID", "TEAM_ID", "PLAYER_ID", "MIN"]).withColumn("MINUTES", clock_minutes("MIN"))
     return most_minutes(rows, k).select("GAME_ID", "TEAM_ID", "PLAYER_ID", "RANK", "MINUTES")
 
 
@@ -137,7 +137,7 @@ def player_game_sides(games: DataFrame, box: DataFrame) -> DataFrame:
 
     Any team other than the home team, a missing one included, counts as away.
     """
-    rows = distinct_player_rows(box)
+    rows = distinct_player_rows(box, ["GAME_ID", "TEAM_ID", "PLAYER_ID", "MIN"])
     g = games.select("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "HOME_TEAM_WIN")
     side = F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), "HOME").otherwise("AWAY")
     return rows.join(g, "GAME_ID").select("GAME_ID", "PLAYER_ID", "TEAM_ID", side.alias("SIDE"),
@@ -173,7 +173,7 @@ def vocabularies(games: DataFrame, box: DataFrame) -> DataFrame:
         F.struct(F.lit("HOME_TEAM").alias("KIND"), F.col("HOME_TEAM_ID").alias("KEY_ID")),
         F.struct(F.lit("AWAY_TEAM").alias("KIND"), F.col("AWAY_TEAM_ID").alias("KEY_ID")))))
     teams = sides.groupBy("KIND", "KEY_ID").agg(F.count(F.lit(1)).alias("ROWS"))
-    players = (distinct_player_rows(box).groupBy(F.col("PLAYER_ID").alias("KEY_ID"))
+    players = (distinct_player_rows(box, ["PLAYER_ID"]).groupBy(F.col("PLAYER_ID").alias("KEY_ID"))
                .agg(F.count(F.lit(1)).alias("ROWS")).withColumn("KIND", F.lit("PLAYER")))
     allk = teams.unionByName(players)
     return positions(allk, ["KIND"], "KEY_ID").select(

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from hoopframe.functions import (
     canonical_game_id, lookback_bounds, season_label, season_window_year,
 )
-from hoopframe.operators.cleaning import current_team_rows
+from hoopframe.operators.cleaning import current_team_rows, distinct_player_rows
 from hoopframe.operators.games import is_away, is_home, pair_sides, team_season_records
 from hoopframe.plans.common import feed
 from hoopframe.plans.games import GAMES_SQL_CTE, load_games, regular_season
@@ -293,7 +293,7 @@ def unpaired_games(current: DataFrame, box: DataFrame) -> DataFrame:
         F.count_if(is_home()).alias("_home"),
         F.count_if(is_away()).alias("_away"),
         F.min("GAME_DATE").alias("GAME_DATE"))
-    boxes = (box.withColumn("GAME_ID", canonical_game_id("GAME_ID")).dropDuplicates()
+    boxes = (distinct_player_rows(box, ["GAME_ID"], require_player=False)
              .groupBy("GAME_ID").agg(F.count(F.lit(1)).alias("BOX_ROWS")))
     j = log.join(boxes, "GAME_ID", "full")
     reason = (F.when(F.col("LOG_ROWS").isNull(), "NO_LOG")

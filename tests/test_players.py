@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from hoopframe.operators import players as P
+from hoopframe.operators.cleaning import distinct_player_rows
 from hoopframe.schemas import PLAYER_BIO, PLAYER_BOX, PLAYER_CAREER
 
 TS = datetime.datetime(2022, 1, 1)
@@ -82,3 +83,16 @@ def test_side_lists_keep_nulls_aligned(spark):
     assert list(r["PTS"]) == [12, 8, None]
     assert list(r["MIN"]) == [None, 25.0, 30.0]
     assert list(r["HEIGHT_CM"]) == [None, 190.0, 200.0]
+
+
+def test_distinct_rows_compare_every_column_but_shuffle_few(spark):
+    """Null and zero, joined texts and a column that isn't asked for keep rows apart; repeats and -0.0 don't."""
+    moment = datetime.datetime(2021, 1, 1)
+    rows = [("21", 1, None, 5, "a", "bc", 0.0, moment), ("0000000021", 1, None, 5, "a", "bc", -0.0, moment),
+            ("21", 1, 5, None, "a", "bc", 0.0, moment), ("21", 1, None, 5, "ab", "c", 0.0, moment), ("21", 1, None, 5, None, "bc", 0.0, moment),
+            ("21", 1, None, 5, "", "bc", 0.0, moment), ("21", 1, None, 5, "a", "bc", 0.0, moment + datetime.timedelta(microseconds=1))]
+    box = spark.createDataFrame(rows, "GAME_ID string, PLAYER_ID long, A long, B long, C string, D string, E double, F timestamp")
+    found = distinct_player_rows(box, ["GAME_ID", "PLAYER_ID"])
+    assert [tuple(r) for r in found.collect()] == [("0000000021", 1)] * 6
+    grouped = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1].split("\n")[0]
+    assert "_digest" in grouped and " D#" not in grouped
