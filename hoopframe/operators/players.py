@@ -15,6 +15,7 @@ from hoopframe.functions import (
 from hoopframe.operators.cleaning import distinct_player_rows
 from hoopframe.operators.ranking import positions
 from hoopframe.sources.sinks import latest_per_key, newest_values
+from hoopframe.sources.tables import written_once
 
 CAREER_STATS = ["PLAYER_AGE", "MIN", "FGM", "FGA", "FG_PCT", "FG3M", "FG3A", "FG3_PCT", "FTM",
                 "FTA", "FT_PCT", "OREB", "DREB", "REB", "AST", "STL", "BLK", "TOV", "PF", "PTS"]
@@ -175,7 +176,8 @@ def vocabularies(games: DataFrame, box: DataFrame) -> DataFrame:
     teams = sides.groupBy("KIND", "KEY_ID").agg(F.count(F.lit(1)).alias("ROWS"))
     players = (distinct_player_rows(box, ["PLAYER_ID"]).groupBy(F.col("PLAYER_ID").alias("KEY_ID"))
                .agg(F.count(F.lit(1)).alias("ROWS")).withColumn("KIND", F.lit("PLAYER")))
-    allk = teams.unionByName(players)
+    # Positions need several passes over the counts, which are few beside the rows behind them.
+    allk = written_once(teams.unionByName(players), "vocabulary_counts")
     return positions(allk, ["KIND"], "KEY_ID").select(
         "KIND", "KEY_ID", F.col("POSITION").cast("int").alias("POSITION"), "ROWS")
 
