@@ -93,19 +93,17 @@ def _examples(candidates: DataFrame) -> DataFrame:
             .withColumn("span", F.when(F.col("strict") == 1, F.col("span").withField("value", loose)).otherwise(F.col("span"))))
 
 
-def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFrame | None:
+def _select(candidates: DataFrame, precision: float) -> DataFrame | None:
     """Candidates that the trees select; nothing if there are too few of either kind to learn from."""
-    examples = _examples(candidates)
-    each = [examples.where(F.col("wanted") == k).orderBy(F.xxhash64("row", "span.start"), "row").limit(sample_rows // 2) for k in (0, 1)]
-    sample = stored(candidates.sparkSession, _with_features(each[0].unionByName(each[1])), "pii-sample")
+    examples = stored(candidates.sparkSession, _with_features(_examples(candidates)), "pii-examples")
     apart = F.pmod(F.xxhash64("span.value"), F.lit(4)) == 0
-    sizes = sample.groupBy("wanted").agg(F.count_if(apart).alias("apart"), F.count_if(~apart).alias("learned")).collect()
+    sizes = examples.groupBy("wanted").agg(F.count_if(apart).alias("apart"), F.count_if(~apart).alias("learned")).collect()
     if len(sizes) < 2 or min(min(r["apart"], r["learned"]) for r in sizes) < 10:
         return None
     pack = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(labelCol="wanted", maxIter=10, maxDepth=3, seed=5).fit(pack.transform(sample.where(~apart)))
+    model = GBTClassifier(labelCol="wanted", maxIter=10, maxDepth=3, seed=5).fit(pack.transform(examples.where(~apart)))
     chance = lambda rows: model.transform(pack.transform(rows)).withColumn("chance", F.round(vector_to_array("probability")[1], 3))
-    steps = chance(sample.where(apart)).groupBy("chance").agg(F.sum("wanted").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("chance")).collect()
+    steps = chance(examples.where(apart)).groupBy("chance").agg(F.sum("wanted").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("chance")).collect()
     threshold = None
     for step in steps:
         if step["right"] < precision * step["all"]:
@@ -114,11 +112,11 @@ def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFr
     return None if threshold is None else chance(_with_features(candidates.where("strict = 0"))).where(F.col("chance") >= threshold)
 
 
-def find_personal(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.9) -> DataFrame:
+def find_personal(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """``doc_id, base, spans`` for every row of ``docs``.
 
     ``base`` holds data in a strict form; ``spans`` adds the proposals that the
-    trees select, learned from at most ``sample_rows`` examples, half of either kind. Added spans may
+    trees select, learned from all examples in ``docs``. Added spans may
     overlap others, but not a strict one. An absent text is empty and has no
     spans; repeated rows are each reported. Only proposals are shuffled, never texts.
     """
@@ -132,7 +130,7 @@ def find_personal(docs: DataFrame, sample_rows: int = 20_000, precision: float =
     scanned = stored(docs.sparkSession, scanned, "pii-candidates")
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"]))
     each = scanned.select("row", "base", F.inline("proposed")).select("row", "span", "before", overlaps.cast("double").alias("strict"))
-    selected = _select(each, sample_rows, precision)
+    selected = _select(each, precision)
     if selected is None:
         return scanned.select("doc_id", "base", F.col("base").alias("spans"))
     added = selected.groupBy("row").agg(F.collect_list("span").alias("added"))
