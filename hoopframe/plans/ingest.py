@@ -49,14 +49,17 @@ BOX_COLUMNS = ["GAME_ID", "SEASON", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID",
 
 def season_box_rows(box: DataFrame, log: DataFrame, years=None) -> DataFrame:
     """``ingest_box_scores`` with each row's arrival time, the form in which
-    the per-season table takes later corrections."""
+    the per-season table takes later corrections.
+
+    Rows are moved once, to their game's season, and versions are resolved there.
+    """
     seasons = log.select(canonical_game_id("GAME_ID").alias("GAME_ID"),
                          season_from_id("SEASON_ID").alias("SEASON"))
     if years is not None:
         seasons = seasons.where(F.col("SEASON").isin(list(years)))
     rows = (box.where(F.col("PLAYER_ID").isNotNull())
             .withColumn("GAME_ID", canonical_game_id("GAME_ID"))
-            .join(seasons.where(F.col("SEASON").isNotNull()).distinct(), "GAME_ID")
+            .join(seasons.where(F.col("SEASON").isNotNull()).distinct().hint("shuffle_hash"), "GAME_ID")
             .select(*[c for c in BOX_COLUMNS if c != "MINUTES"], "ingested_at"))
     return (newest_values(rows, ["GAME_ID", "SEASON", "PLAYER_ID"], "ingested_at")
             .withColumn("MINUTES", clock_minutes("MIN")).select(*BOX_COLUMNS, "ingested_at"))

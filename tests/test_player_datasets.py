@@ -14,6 +14,7 @@ from hoopframe.plans import ingest, players
 from hoopframe.plans.models import walk_forward_predictions
 from hoopframe.schemas import FORM_FEATURES, PLAYER_BOX
 from hoopframe.sources.sinks import merge_latest, newest_values, read_seasons, write_partitioned
+from hoopframe.streaming import jobs
 from tests.builders import game, log_df
 from tests.oracle import assert_same
 
@@ -99,6 +100,19 @@ def test_merged_corrections_equal_one_load_in_any_order(spark, tmp_path):
     assert "PartitionFilters: [SEASON" in one._jdf.queryExecution().toString()
 
 
+def test_arriving_player_rows_leave_stored_files_alone(spark, tmp_path):
+    log, landing, work = three_games(spark), str(tmp_path / "landing"), str(tmp_path / "work")
+    first = box(spark, ("0022100001", 1, 10, "10:00", 4, 0), ("0022100001", 1, 11, None, None, 0))
+    later = box(spark, ("22100001", 1, 10, "12:00", 5, 1), ("0022100001", 1, 11, None, None, 0))
+    first.write.parquet(landing)
+    jobs.stream_box_scores(spark, landing, log, work, 10)
+    stored = list((tmp_path / "work" / "player_box").rglob("SEASON=2021/*.parquet"))
+    later.write.mode("append").parquet(landing)
+    found = jobs.stream_box_scores(spark, landing, log, work, 10)
+    assert stored and all(f.exists() for f in stored)
+    assert sorted(found.collect(), key=str) == sorted(ingest.ingest_box_scores(first.unionByName(later), log).collect(), key=str)
+
+
 def test_an_empty_table_takes_a_first_batch(spark, tmp_path):
     rows = ingest.season_box_rows(box(spark, ("0022000001", 1, 10, "10:00", 4, 0)), three_games(spark))
     write_partitioned(rows.limit(0), str(tmp_path / "t"), ["SEASON"])
