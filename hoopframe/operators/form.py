@@ -192,23 +192,31 @@ PLAYER_FORM = ["MIN", "FGA", "FG_PCT", "FG3A", "FG3_PCT", "FTA", "FT_PCT", "OREB
                "STL", "BLK", "TOV", "PF", "PTS"]
 
 
-def player_form(games: DataFrame, box: DataFrame) -> DataFrame:
-    """For every player listed in ``games``: games played and 15 means over
-    their strictly earlier games, for any team and season.
+def player_sides(games: DataFrame, box: DataFrame) -> DataFrame:
+    """The newest row of every player listed in ``games``, with side, date and label.
 
-    Games in which a player has no points on record (they didn't play) don't
-    count as played. ``MIN`` is in decimal minutes. The rows are resolved once and
-    written to the work folder when this is called.
+    Player rows are moved once, to their game, and versions are resolved there.
     """
     g = games.select("GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "HOME_TEAM_WIN")
     figures = [c if c != "TOV" else "TO" for c in PLAYER_FORM]
     rows = (box.where(F.col("PLAYER_ID").isNotNull())
             .withColumn("GAME_ID", canonical_game_id("GAME_ID"))
-            .select("GAME_ID", "PLAYER_ID", "TEAM_ID", *figures, "ingested_at"))
-    rows = (newest_values(rows, ["GAME_ID", "PLAYER_ID"], "ingested_at").join(g, "GAME_ID")
+            .select("GAME_ID", "PLAYER_ID", "TEAM_ID", *figures, "ingested_at")
+            .join(g.hint("shuffle_hash"), "GAME_ID"))
+    return (newest_values(rows, [*g.columns, "PLAYER_ID"], "ingested_at")
             .withColumnRenamed("TO", "TOV").withColumn("MIN", clock_minutes("MIN"))
             .withColumn("SIDE", F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), "HOME").otherwise("AWAY")))
-    rows = written_once(rows, "player_sides")
+
+
+def player_form(games: DataFrame, box: DataFrame) -> DataFrame:
+    """For every player listed in ``games``: games played and 15 means over
+    their strictly earlier games, for any team and season.
+
+    Games in which a player has no points on record (they didn't play) don't
+    count as played. ``MIN`` is in decimal minutes. The rows are resolved once and
+    written to the work folder when this is called.
+    """
+    rows = written_once(player_sides(games, box), "player_sides")
     form = prior_means(rows, ["PLAYER_ID"], ["GAME_DATE", "GAME_ID"], PLAYER_FORM,
                        block=month_block("GAME_DATE"), counted="PTS")
     return form.select("GAME_ID", "PLAYER_ID", "TEAM_ID", "SIDE", "GAME_DATE", "HOME_TEAM_WIN",

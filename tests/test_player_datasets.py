@@ -8,7 +8,7 @@ import datetime
 import pytest
 
 from hoopframe.operators import players as P
-from hoopframe.operators.form import player_form
+from hoopframe.operators.form import player_form, player_sides
 from hoopframe.operators.games import build_games
 from hoopframe.plans import ingest, players
 from hoopframe.plans.models import walk_forward_predictions
@@ -77,6 +77,14 @@ def test_player_form_looks_back_only_and_skips_games_not_played(spark):
         (0, 0.0, 0.0, "HOME"), (1, 4.0, 10.0, "HOME"), (1, 4.0, 10.0, "AWAY")]
 
 
+def test_player_rows_move_once_to_their_game(spark):
+    games = build_games(three_games(spark))
+    games = spark.createDataFrame(games.collect(), games.schema)
+    sides = player_sides(games, box(spark, ("0022000001", 1, 10, "10:00", 4, 0)))
+    assert sides._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+    assert sides._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_newest_values_take_the_greatest_of_equally_new_rows(spark):
     rows = spark.createDataFrame([(1, 1, 9, "z"), (1, 2, None, "b"), (1, 2, 3, "a"), (2, 1, None, None)], "K int, V int, N int, S string")
     assert sorted(newest_values(rows, ["K"], "V").collect()) == [(1, 2, 3, "b"), (2, 1, None, None)]
