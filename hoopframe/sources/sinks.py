@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopframe.sources.tables import written_once
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       replace_only_present: bool = True) -> None:
@@ -155,17 +157,22 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     batch twice changes nothing. With ``partition_cols`` only the partitions
     that hold rows of the batch or its keys are rewritten, and one that loses its last
     row to another is emptied. ``batch`` has the
-    table's columns; the table may still be empty. A merge that an earlier job
+    table's columns; the table may still be empty. Rows are gathered by the first of
+    ``keys``, which should have many values. A merge that an earlier job
     left unfinished is completed first. Returns the merged table, read back.
     """
     finish_replacement(spark, table_path, partition_cols)
-    stored = spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)
+    # Resolved first and written, as it is read several times and mostly far smaller than the table.
+    batch = written_once(newest_values(batch, keys, version_col), "merge_batch")
+    stored, touched = spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns), None
+    affected = stored
     if partition_cols:
         moved = stored.join(batch.select(*keys), list(keys), "left_semi").select(*partition_cols)
-        touched = batch.select(*partition_cols).unionByName(moved).distinct()
-        affected = stored.join(touched, list(partition_cols), "left_semi")
-        merged = newest_values(affected.unionByName(batch), keys, version_col)
-    else:
-        merged, moved = newest_values(stored.unionByName(batch), keys, version_col), None
-    replace_staged(spark, merged, table_path, partition_cols, moved)
+        # One row per partition at most.
+        touched = written_once(batch.select(*partition_cols).unionByName(moved).distinct(), "merge_partitions")
+        affected = stored.join(F.broadcast(touched), list(partition_cols), "left_semi")
+    # Both sides hold a key once, so rows move as they are, without a version beside every
+    # value. Those that share the first key stay side by side, which packs them well.
+    merged = newest_values(affected.unionByName(batch).repartition(keys[0]), keys, version_col)
+    replace_staged(spark, merged, table_path, partition_cols, touched)
     return spark.read.schema(batch.schema).parquet(table_path).select(*batch.columns)

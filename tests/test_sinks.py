@@ -124,6 +124,22 @@ def test_a_row_that_leaves_its_season_leaves_no_copy_there(spark):
         assert stored_rows(spark, path) == [(1, "a2", 2021), (2, "b", 2021)]
 
 
+def test_a_merge_moves_plain_rows(spark, monkeypatch):
+    day, plans = datetime.datetime(2021, 1, 1), []
+    path = season_table(spark, [(1, "a", 2020, day)])
+    replace = sinks.replace_staged
+
+    def seen(spark, rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(spark, rows, *rest)
+
+    monkeypatch.setattr(sinks, "replace_staged", seen)
+    merge_latest(spark, path, spark.createDataFrame([(1, "b", 2020, day)], SEASON_ROWS), ["K"], "TS", ["SEASON"])
+    assert stored_rows(spark, path) == [(1, "b", 2020)]
+    # Plans are printed from the result down: values are compared after the shuffle only.
+    assert plans[0].rindex("partial_max") < plans[0].index("Exchange hashpartitioning")
+
+
 def test_loading_again_replaces_only_the_seasons_asked_for(spark):
     day = datetime.datetime(2021, 1, 1)
     path = season_table(spark, [(k, "old", 2019 + k % 3, day) for k in range(6)])
