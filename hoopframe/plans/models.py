@@ -201,7 +201,9 @@ def svm_grid_search(t: DataFrame, cs=(0.1, 1.0, 10.0), folds: int = 5, seed: int
     Features are standardized once with the training moments and the folds
     are a column, so every candidate sees the same folds. The (penalty, fold)
     fits are independent Spark jobs and are submitted concurrently, which
-    hides the per-iteration scheduling latency of the optimizer. Returns the
+    hides the per-iteration scheduling latency of the optimizer. Rows lie in one
+    partition per core: every step of every fit starts a task for each and sends
+    its sum to the driver, so neither grows with the table. Returns the
     per-penalty mean scores, the best index (ties to the smaller penalty)
     and the best model refit on all training rows.
     """
@@ -210,7 +212,8 @@ def svm_grid_search(t: DataFrame, cs=(0.1, 1.0, 10.0), folds: int = 5, seed: int
     assembler = VectorAssembler(inputCols=[f"{c}_Z" for c in SVM_FEATURES], outputCol="features")
     prepared = assembler.transform(scaler.transform(stratified_folds(train, "GAME_ID", "LABEL",
                                                                      folds, seed)))
-    prepared = prepared.select("GAME_ID", "LABEL", "FOLD", "features").cache()
+    prepared = (prepared.select("LABEL", "FOLD", "features")
+                .repartition(t.sparkSession.sparkContext.defaultParallelism).cache())
     n = prepared.count()
     fold_rows = n * (folds - 1) / folds
 

@@ -79,6 +79,27 @@ def test_models_learn_planted_signal(spark, kind):
     assert acc > 0.8
 
 
+def test_penalty_search_has_one_task_per_core_however_the_rows_lie(spark, monkeypatch):
+    cores, seen, fit = spark.sparkContext.defaultParallelism, set(), models.LinearSVC.fit
+
+    def counted(self, rows):
+        seen.add(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr(models.LinearSVC, "fit", counted)
+    monkeypatch.setattr(models, "SVM_FEATURES", ["x1", "x2", "x3"])
+    monkeypatch.setattr(M, "SVM_ITERATIONS", 3)
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(kept, (str(3 * cores), "false")):
+            spark.conf.set(k, v)
+        models.svm_grid_search(planted(spark, n=100), cs=(1.0,), folds=2)
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert seen == {cores}
+
+
 def test_network_runs_and_scores_every_row(spark):
     t = planted(spark, n=400)
     model = M.fit_network(t.where("SPLIT = 'train'"), ["x1", "x2", "x3"], hidden=(8,), iterations=30)
