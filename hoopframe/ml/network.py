@@ -42,13 +42,20 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray,
 
 
 def loss_and_gradient(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
-    """Summed log loss of the classes ``y`` and its gradient: sigmoid hidden layers, softmax on top."""
-    layers, gradient = _layers(weights, sizes), np.zeros_like(weights)
+    """Summed log loss of the classes ``y`` and its gradient: sigmoid hidden layers, softmax on top.
+
+    Hidden outputs are the largest arrays by far, so they are changed in place.
+    """
+    layers, gradient = _layers(weights, sizes), np.empty_like(weights)
     outputs = [x]
-    for matrix, offsets in layers:
-        outputs.append(outputs[-1] @ matrix + offsets)
-        if len(outputs) < len(sizes):
-            outputs[-1] = 0.5 + 0.5 * np.tanh(0.5 * outputs[-1])
+    for matrix, offsets in layers[:-1]:
+        output = outputs[-1] @ (0.5 * matrix)
+        output += 0.5 * offsets
+        np.tanh(output, out=output)
+        output *= 0.5
+        output += 0.5
+        outputs.append(output)
+    outputs.append(outputs[-1] @ layers[-1][0] + layers[-1][1])
     scores = outputs[-1] - outputs[-1].max(axis=1, keepdims=True)
     chances = np.exp(scores)
     total = chances.sum(axis=1, keepdims=True)
@@ -58,9 +65,12 @@ def loss_and_gradient(weights: np.ndarray, sizes: Sequence[int], x: np.ndarray,
     error[each, y] -= 1
     for i in reversed(range(len(layers))):
         matrix, offsets = _layers(gradient, sizes)[i]
-        matrix[:], offsets[:] = outputs[i].T @ error, error.sum(axis=0)
+        np.matmul(outputs[i].T, error, out=matrix)
+        error.sum(axis=0, out=offsets)
         if i:
-            error = (error @ layers[i][0].T) * outputs[i] * (1 - outputs[i])
+            error = error @ layers[i][0].T
+            error *= outputs[i]
+            error *= np.subtract(1, outputs[i], out=outputs[i])
     return loss, gradient
 
 
@@ -117,7 +127,8 @@ def fit_perceptron(train: DataFrame, sizes: Sequence[int], label: str, iteration
             for batch in batches:
                 for x, y in zip(batch["x"], batch["y"]):
                     more = loss_and_gradient(sent.value, sizes, np.frombuffer(x, "f4").reshape(-1, sizes[0]), np.frombuffer(y, "i8"))
-                    loss, gradient = loss + more[0], gradient + more[1]
+                    loss += more[0]
+                    gradient += more[1]
             yield pd.DataFrame({"slice": range(_SLICES), "loss": [loss] + [0.0] * (_SLICES - 1),
                                 "gradient": [g.astype("f4").tobytes() for g in np.array_split(gradient, _SLICES)]})
 

@@ -1,5 +1,7 @@
 """Networks fitted over all rows."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
@@ -17,6 +19,17 @@ def test_gradient_is_the_slope_of_the_loss():
         assert abs(slope - gradient[i]) < 1e-5
 
 
+def test_gradient_keeps_few_copies_of_the_hidden_outputs():
+    draw, sizes = np.random.default_rng(4), [3, 500, 2]
+    weights = draw.normal(size=sum((a + 1) * b for a, b in zip(sizes, sizes[1:]))).astype("f4")
+    x, y = draw.normal(size=(2000, 3)).astype("f4"), draw.integers(0, 2, 2000)
+    tracemalloc.start()
+    loss_and_gradient(weights, sizes, x, y)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2.5 * 2000 * 500 * 4
+
+
 def test_learns_as_well_as_the_library_network_and_sends_little(spark):
     draw = np.random.default_rng(5)
     x = draw.normal(size=(3000, 2))
